@@ -58,6 +58,7 @@ def read_messages(
         reader = reader.option("startingOffsets", starting if streaming else "earliest")
         return reader.load()
     if streaming:
+        source = stream_source_path(spark, source)
         reader = spark.readStream.schema(MESSAGE_SCHEMA)
         if max_files_per_trigger is not None:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -65,6 +66,21 @@ def read_messages(
     return spark.read.parquet(source)
 
 
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts for ``path``.
+
+    The file source watches a folder or a glob; a single file is turned into
+    a glob that matches exactly that file.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        trimmed = path.rstrip("/")
+        return f"{trimmed[:-1]}[{trimmed[-1]}]"
+    return path
+
+
 def message_text(value: str | Column = "value") -> Column:
     """The message value as text (binary read as UTF-8)."""
     c = F.col(value) if isinstance(value, str) else value
@@ -97,7 +113,7 @@ def parse_trips(messages: DataFrame, *, keep: list[str] | None = None) -> DataFr
     return df.select(*cols, "kafka_timestamp", *[c for c in (keep or [])])
 
 
-def any_field_set(df: DataFrame) -> Column:
+def any_field_set(df: DataFrame | None = None) -> Column:
     """True when at least one of the 20 trip fields is non-null."""
     return F.greatest(*[F.col(n).isNotNull() for n in TRIP_FIELD_NAMES])
 
@@ -148,6 +164,22 @@ def encode_trips(trips: DataFrame, *, timestamp_format: str = "yyyy-MM-dd HH:mm:
     return trips.withColumns({"key": F.encode(key, "UTF-8"), "value": F.encode(value, "UTF-8")})
 
 
+def trip_messages_from_records(records: DataFrame, *, timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+    """Keyed JSON messages for trip-file rows, stamped with their arrival.
+
+    One message per row, repeats included; the delay of a stored-and-
+    forwarded trip is a hash of the row's own values.
+    """
+    seeds = list(records.columns)
+    stamped = records.withColumn(
+        "_arrival", arrival_time("tpep_dropoff_datetime", "store_and_fwd_flag", seeds)
+    )
+    renamed = [F.col(lower).alias(name) for lower, name in zip(RECORD_FIELD_NAMES, TRIP_FIELD_NAMES)]
+    trips = stamped.select(*renamed, "_arrival")
+    encoded = encode_trips(trips, timestamp_format=timestamp_format)
+    return encoded.select("key", "value", F.col("_arrival").alias("timestamp"))
+
+
 def publish_messages(
     messages: DataFrame,
     target: str,
