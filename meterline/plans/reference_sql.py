@@ -8,6 +8,7 @@ enrichment rules; per-job files read the CTE ``kept`` (enriched trips).
 
 from __future__ import annotations
 
+import re
 from functools import cache
 from pathlib import Path
 
@@ -23,9 +24,13 @@ def _strip_comments(sql: str) -> str:
     return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
 
 
-def with_kept_trips(query: str) -> str:
-    """Prefix ``query`` with the CTEs ``parsed_trips`` and ``kept``."""
-    parsed = _strip_comments(sql_file("parsed_trips"))
+def with_kept_trips(query: str, *, from_files: bool = False) -> str:
+    """Prefix ``query`` with the CTEs ``parsed_trips`` and ``kept``.
+
+    ``parsed_trips`` decodes the message topic, or with ``from_files`` takes
+    the month-filtered trip files (broker time = drop-off).
+    """
+    parsed = _strip_comments(sql_file("file_trips" if from_files else "parsed_trips"))
     enriched = _strip_comments(sql_file("enriched_trips"))
     return f"WITH parsed_trips AS (\n{parsed}\n),\nkept AS (\n{enriched}\n)\n{_strip_comments(query)}"
 
@@ -33,12 +38,12 @@ def with_kept_trips(query: str) -> str:
 def reference_sql(name: str) -> str:
     """Complete reference SQL of job ``name`` (its ``.sql`` file plus shared CTEs)."""
     body = sql_file(name)
-    if "FROM kept" in body or "JOIN kept" in body:
-        return with_kept_trips(body)
+    if re.search(r"\b(kept|parsed_trips)\b", _strip_comments(body)):
+        return with_kept_trips(body, from_files="-- reads: file trips" in body)
     return _strip_comments(body)
 
 
 def reference_names() -> list[str]:
     """Jobs that have reference SQL."""
-    shared = {"parsed_trips", "enriched_trips"}
+    shared = {"parsed_trips", "enriched_trips", "file_trips"}
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in shared)
