@@ -174,28 +174,34 @@ def late_trip_report(
     one by one in arrival order.
 
     A trip is late when its window end <= M - delay, where M is the largest
-    event time among trips whose broker time is strictly earlier. The running
-    maximum is computed without a global sort into one task: the trips are
-    range-partitioned on broker time (equal times share a partition), each
+    event time among trips whose broker time is strictly earlier.
+
+    Trips are first combined per (broker instant, window), keeping the count
+    and the largest event time, so a broker instant shared by a large part
+    of the input becomes a handful of rows before anything is partitioned by
+    arrival. The running maximum then runs over distinct instants without a
+    global sort into one task: the instants are range-partitioned, each
     partition's running maximum is a window over that partition only, and
     the maxima of earlier partitions come from a table with one row per
-    partition.
+    partition. Joining the maxima back onto the combined rows (a few per
+    instant) gives the late counts.
     """
     spark = trips.sparkSession
     checkpoint_dir(spark)
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    arrival = F.unix_micros("kafka_timestamp")
-    base = trips.select(
-        F.window("event_time", grain).end.alias("window_end"),
-        F.window("event_time", grain).start.alias("window_start"),
-        F.unix_micros("event_time").alias("event_us"),
-        arrival.alias("arrival_us"),
-    )
-    ranged = base.repartitionByRange(n, "arrival_us").withColumn("part", F.spark_partition_id())
+    w = F.window("event_time", grain)
+    pairs = trips.groupBy(
+        F.unix_micros("kafka_timestamp").alias("arrival_us"),
+        w.start.alias("window_start"),
+        F.unix_micros(w.end).alias("end_us"),
+    ).agg(F.count(F.lit(1)).alias("n"), F.max(F.unix_micros("event_time")).alias("event_us"))
+    instants = pairs.groupBy("arrival_us").agg(F.max("event_us").alias("event_us"))
+    ranged = instants.repartitionByRange(n, "arrival_us").withColumn("part", F.spark_partition_id())
     # Pin the partition assignment so both uses below see the same ranges.
     ranged = ranged.checkpoint(eager=True)
+    # One row per instant, so "rows before this one" is "strictly earlier".
     earlier_in_part = F.max("event_us").over(
-        Window.partitionBy("part").orderBy("arrival_us").rangeBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("part").orderBy("arrival_us").rowsBetween(Window.unboundedPreceding, -1)
     )
     within = ranged.withColumn("m_within", earlier_in_part)
     part_max = ranged.groupBy("part").agg(F.max("event_us").alias("part_max"))
@@ -203,16 +209,18 @@ def late_trip_report(
     before = part_max.withColumn(
         "m_before", F.max("part_max").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     ).select("part", "m_before")
-    joined = within.join(F.broadcast(before), "part", "left")
-    m = F.greatest("m_within", "m_before")
-    late = F.coalesce(F.unix_micros("window_end") <= m - F.lit(delay_seconds * 1_000_000), F.lit(False))
+    maxima = within.join(F.broadcast(before), "part", "left").select(
+        "arrival_us", F.greatest("m_within", "m_before").alias("m")
+    )
+    joined = pairs.join(maxima, "arrival_us", "left")
+    late = F.coalesce(F.col("end_us") <= F.col("m") - F.lit(delay_seconds * 1_000_000), F.lit(False))
     counts = joined.groupBy("window_start").agg(
-        F.count(F.lit(1)).alias("total_trips"), F.count_if(late).alias("late_trips")
+        F.sum("n").alias("total_trips"), F.sum(F.when(late, F.col("n")).otherwise(F.lit(0))).alias("late_trips")
     )
     return counts.select(
         "window_start",
-        "total_trips",
-        "late_trips",
+        F.col("total_trips").cast("bigint").alias("total_trips"),
+        F.col("late_trips").cast("bigint").alias("late_trips"),
         (F.col("late_trips") / F.col("total_trips")).alias("late_share"),
     )
 

@@ -14,6 +14,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterline import rules as R
 from meterline.operators import metrics as M
@@ -316,14 +317,28 @@ def payment_outage_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepare_month_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trip-file rows whose drop-off lies in the file's month, in drop-off order."""
-    return TS.order_by_dropoff(P.month_trips(spark, tables_dir))
+    """Trip-file rows whose drop-off lies in the file's month, in drop-off order.
+
+    Writes one prepared data set per month into a new run folder (a month
+    already there would be left as it is), then returns the prepared rows in
+    month and drop-off order.
+    """
+    use_utc(spark)
+    root = run_folder(spark, "prepared")
+    records = P.trip_records(spark, tables_dir)
+    TS.prepare_months(records, root)
+    schema = T.StructType(list(records.schema.fields) + [T.StructField("month", T.StringType(), True)])
+    return TS.read_prepared(spark, root, schema)
 
 
 def publish_trip_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Prepared trips encoded as keyed JSON messages stamped with arrival time."""
+    """Prepared trips encoded as keyed JSON messages stamped with arrival
+    time, appended to a topic folder in arrival order; returns the topic."""
+    use_utc(spark)
+    topic = run_folder(spark, "topic")
     prepared = P.month_trips(spark, tables_dir)
-    return MS.trip_messages_from_records(prepared)
+    MS.publish_messages(MS.trip_messages_from_records(prepared), topic, publish_id="trip-files")
+    return MS.read_published(spark, topic)
 
 
 def split_upload_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -347,8 +362,12 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill_slices(spark: SparkSession, tables_dir: str, slice_seconds: int = 3600) -> DataFrame:
-    """Messages tagged with their arrival-time slice."""
-    return MS.backfill_slices(P.messages(spark, tables_dir), slice_seconds)
+    """Messages tagged with their arrival-time slice, written one folder per
+    slice into a new run folder; returns the written slices."""
+    use_utc(spark)
+    target = run_folder(spark, "slices")
+    MS.write_slices(MS.backfill_slices(P.messages(spark, tables_dir), slice_seconds), target)
+    return MS.read_slices(spark, target)
 
 
 def page_trips(spark: SparkSession, tables_dir: str, offset: int = 0, size: int = 100) -> DataFrame:

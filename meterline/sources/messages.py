@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterline.functions.order import tie_breakers
 from meterline.schemas import (
     MESSAGE_SCHEMA,
     RECORD_FIELD_NAMES,
@@ -197,9 +198,10 @@ def publish_messages(
     if kafka_options is not None:
         out.write.format("kafka").options(**kafka_options).option("topic", target).save()
         return
+    order = [F.col("timestamp")] + tie_breakers(out)
     (
-        out.repartitionByRange("timestamp")
-        .sortWithinPartitions("timestamp")
+        out.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .parquet(f"{target.rstrip('/')}/publish_id={publish_id}")
     )
@@ -265,12 +267,24 @@ def backfill_slices(messages: DataFrame, slice_seconds: int = 3600) -> DataFrame
     return messages.withColumn("slice", sl)
 
 
+def read_slices(spark: SparkSession, target: str) -> DataFrame:
+    """Slices written by ``write_slices``: the broker's columns plus ``slice``."""
+    schema = T.StructType(list(MESSAGE_SCHEMA.fields) + [T.StructField("slice", T.LongType(), True)])
+    return spark.read.schema(schema).parquet(target)
+
+
+def read_published(spark: SparkSession, target: str) -> DataFrame:
+    """Messages appended by ``publish_messages`` (``key, value, timestamp``)."""
+    schema = "key binary, value binary, timestamp timestamp"
+    return spark.read.schema(schema).parquet(f"{target.rstrip('/')}/publish_id=*")
+
+
 def write_slices(sliced: DataFrame, target: str) -> None:
     """Write one folder per slice (``slice=N``), ready to be fed in order."""
-    # Range partitioning on (slice, timestamp) spreads a busy slice over
-    # several tasks instead of one.
+    # Range partitioning on (slice, timestamp, tie-breakers) spreads a busy
+    # slice, or a busy broker instant, over several tasks instead of one.
     (
-        sliced.repartitionByRange("slice", "timestamp")
+        sliced.repartitionByRange(F.col("slice"), F.col("timestamp"), *tie_breakers(sliced))
         .write.mode("overwrite")
         .partitionBy("slice")
         .parquet(target)

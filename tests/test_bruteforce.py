@@ -26,26 +26,34 @@ def _micros(series) -> np.ndarray:
     return (s - pd.Timestamp("1970-01-01", tz="UTC")) // pd.Timedelta(microseconds=1)
 
 
-def test_late_trip_report_matches_brute_force(spark, sf_medium):
-    kept = P.kept_trips(spark, sf_medium)
-    got = {r.window_start: (r.total_trips, r.late_trips) for r in Q.late_trip_report(kept).collect()}
-    pdf = kept.select(
-        F.unix_micros("event_time").alias("e"), F.unix_micros("kafka_timestamp").alias("a")
-    ).toPandas()
-    step = 1800 * 1_000_000
+def late_counts_by_brute_force(pdf: pd.DataFrame, step_seconds: int = 1800, delay_seconds: int = 7200) -> dict:
+    """Per window start (micros): (trips, late trips), from columns e (event
+    micros) and a (arrival micros)."""
+    step = step_seconds * 1_000_000
+    pdf = pdf.copy()
     pdf["wend"] = (pdf.e // step) * step + step
     # Largest event time among trips with a strictly earlier arrival.
     per_arrival = pdf.groupby("a").e.max().sort_index()
     prior = per_arrival.cummax().shift(1)
     pdf["m"] = pdf.a.map(prior)
-    pdf["late"] = pdf.wend <= pdf.m - 7200 * 1_000_000
+    pdf["late"] = pdf.wend <= pdf.m - delay_seconds * 1_000_000
     pdf["wstart"] = pdf.wend - step
     exp = pdf.groupby("wstart").agg(total=("e", "size"), late=("late", "sum"))
-    got_us = {
-        int(pd.Timestamp(k).tz_localize("UTC").value // 1000) if pd.Timestamp(k).tzinfo is None else int(pd.Timestamp(k).value // 1000): v
-        for k, v in got.items()
-    }
-    assert got_us == {int(k): (int(r.total), int(r.late)) for k, r in exp.iterrows()}
+    return {int(k): (int(r.total), int(r.late)) for k, r in exp.iterrows()}
+
+
+def report_by_micros(report) -> dict:
+    rows = report.select(F.unix_micros("window_start").alias("w"), "total_trips", "late_trips").collect()
+    return {r.w: (r.total_trips, r.late_trips) for r in rows}
+
+
+def test_late_trip_report_matches_brute_force(spark, sf_medium):
+    kept = P.kept_trips(spark, sf_medium)
+    got = report_by_micros(Q.late_trip_report(kept))
+    pdf = kept.select(
+        F.unix_micros("event_time").alias("e"), F.unix_micros("kafka_timestamp").alias("a")
+    ).toPandas()
+    assert got == late_counts_by_brute_force(pdf)
     assert sum(v[1] for v in got.values()) > 0
 
 
