@@ -23,14 +23,13 @@ from meterline.operators import summaries as Q
 from meterline.operators import trends as TR
 from meterline.operators.enrich import enrich_trips
 from meterline.plans import trips as P
-from meterline.schemas import ENRICHED_COLUMNS
 from meterline.session import run_folder, use_utc
 from meterline.sources import archive as A
 from meterline.sources import messages as MS
 from meterline.sources import trips as TS
 from meterline.sources import uploads as U
 from meterline.streaming import pipeline as SP
-from meterline.tables import table_path
+from meterline.tables import overwrite_partitions, table_path
 
 
 # ---------------------------------------------------------------- streams
@@ -120,11 +119,13 @@ def daily_payment_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stream_table(spark, tables_dir, "payment_analysis_1d", watermark=None)
 
 
-def _legacy_stream(spark: SparkSession, tables_dir: str, name: str, build, key) -> DataFrame:
+def _legacy_stream(
+    spark: SparkSession, tables_dir: str, name: str, build, key, rules: R.TripRules = R.LEGACY
+) -> DataFrame:
     use_utc(spark)
     root = run_folder(spark, name)
     enriched = SP.enriched_stream(
-        spark, table_path(tables_dir, "trip_messages"), P.zones(spark, tables_dir), R.LEGACY
+        spark, table_path(tables_dir, "trip_messages"), P.zones(spark, tables_dir), rules
     )
     query, table = SP.start_result_table(
         enriched, name, root, trigger={"availableNow": True}, build=build, key=key
@@ -214,13 +215,25 @@ def resume_stream_after_stop(spark: SparkSession, tables_dir: str, parts: int =
 
 
 def recompute_daily_from_trip_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One-day per-zone table recomputed from the monthly trip files."""
-    return M.zone_performance(P.file_trips_enriched(spark, tables_dir), "1 day")
+    """One-day per-zone table recomputed from the monthly trip files.
+
+    The rows are written to a date-partitioned table, replacing only the
+    recomputed dates, and read back.
+    """
+    use_utc(spark)
+    rows = M.zone_performance(P.file_trips_enriched(spark, tables_dir), "1 day")
+    path = f"{run_folder(spark, 'recompute')}/zone_performance_1d"
+    overwrite_partitions(rows.withColumn("event_date", F.to_date("window_start")), path, ["event_date"])
+    return spark.read.parquet(path).select(*rows.columns)
 
 
 def archive_from_trip_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enriched trips built from the monthly trip files (the archive rows)."""
-    return P.file_trips_enriched(spark, tables_dir).select(*ENRICHED_COLUMNS)
+    """Enriched trips built from the monthly trip files, written to the
+    date-partitioned archive (replacing only the dates rebuilt) and read back."""
+    use_utc(spark)
+    path = f"{run_folder(spark, 'archive')}/archive"
+    A.write_archive(P.file_trips_enriched(spark, tables_dir), path)
+    return A.read_archive(spark, path)
 
 
 def trip_total_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,8 +279,16 @@ def late_trip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sliding_zone_fare_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """1-hour windows sliding by 15 minutes: trips and mean fare per zone."""
-    return TR.sliding_zone_fare(P.kept_trips(spark, tables_dir))
+    """1-hour windows sliding by 15 minutes: trips and mean fare per zone,
+    kept current from the trip stream and upserted by zone and window."""
+    return _legacy_stream(
+        spark,
+        tables_dir,
+        "sliding_zone_fare_trend",
+        lambda t: TR.sliding_zone_fare(t),
+        ("pickup_zone", "window_start"),
+        rules=R.CURRENT,
+    )
 
 
 def passenger_trend_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -342,7 +363,10 @@ def publish_trip_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_upload_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One keyed trip message per element of every accepted upload."""
+    """One keyed trip message per element of every accepted upload; each is
+    also appended to a topic folder as its own message."""
+    use_utc(spark)
+    U.publish_uploads(P.upload_batches(spark, tables_dir), run_folder(spark, "upload-topic"), publish_id="uploads")
     return U.split_batches(P.upload_batches(spark, tables_dir))
 
 
@@ -357,8 +381,13 @@ def parse_trip_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages that cannot be read as a trip, with the reason."""
-    return MS.quarantine_messages(P.messages(spark, tables_dir))
+    """Messages that cannot be read as a trip, with the reason, written to
+    their own table (the readable trips go on to enrichment); returns the
+    quarantine table."""
+    use_utc(spark)
+    path = f"{run_folder(spark, 'quarantine')}/quarantine"
+    MS.set_aside_unreadable(P.messages(spark, tables_dir), path, run_id="messages")
+    return MS.read_quarantine(spark, path)
 
 
 def backfill_slices(spark: SparkSession, tables_dir: str, slice_seconds: int = 3600) -> DataFrame:
@@ -407,8 +436,17 @@ def null_counts_per_column(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_metric_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current rows of every metric table: per key, the last write wins."""
-    return S.current_rows(P.metric_updates(spark, tables_dir))
+    """Current rows of every metric table: per key, the last write wins.
+
+    The feed is stored one folder per batch id (a replayed batch replaces
+    its own folder), compacted into a snapshot so reads touch few files,
+    and the current rows are read from the stored table.
+    """
+    use_utc(spark)
+    table = S.feed_table(f"{run_folder(spark, 'metric-feed')}/metrics")
+    table.write_feed(P.metric_updates(spark, tables_dir))
+    table.compact(spark)
+    return S.stored_current_rows(spark, table)
 
 
 def _current(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:

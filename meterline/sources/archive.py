@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline import rules as R
+from meterline.functions.order import spread_key
 from meterline.operators.enrich import enrich_trips
 from meterline.schemas import ENRICHED_COLUMNS
 from meterline.streaming.keyed_table import path_exists
@@ -41,9 +42,11 @@ def write_archive(enriched: DataFrame, path: str) -> None:
     Dynamic partition overwrite rewrites exactly the ``event_date`` folders
     that the input holds and leaves all other dates untouched.
     """
+    rows = enriched.select(*ENRICHED_COLUMNS)
+    # Range partitioning on the date and a row hash: a busy date is written
+    # by several tasks, each task writes few dates.
     (
-        enriched.select(*ENRICHED_COLUMNS)
-        .repartition("event_date")
+        rows.repartitionByRange(*spread_key(rows, "event_date"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")

@@ -253,6 +253,33 @@ def quarantine_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+QUARANTINE_SCHEMA = "partition int, offset bigint, timestamp timestamp, value_text string, reason string"
+
+
+def set_aside_unreadable(messages: DataFrame, quarantine_path: str, *, run_id: str) -> DataFrame:
+    """Write the messages that cannot be read as a trip to their own table and
+    return the readable trips (the 20 fields and broker time).
+
+    The quarantined rows of one run go to ``quarantine_path/run_id=...``,
+    which a retry of the same run overwrites. The returned DataFrame is lazy:
+    the main flow decodes the messages again when it runs, which costs less
+    than holding every decoded message between the two uses.
+    """
+    classified = classify_messages(messages)
+    (
+        classified.filter(F.col("reason").isNotNull())
+        .select("partition", "offset", "timestamp", "value_text", "reason")
+        .write.mode("overwrite")
+        .parquet(f"{quarantine_path.rstrip('/')}/run_id={run_id}")
+    )
+    return classified.filter(F.col("reason").isNull()).select(*TRIP_FIELD_NAMES, "kafka_timestamp")
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """Every quarantined message written under ``quarantine_path``."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{quarantine_path.rstrip('/')}/run_id=*")
+
+
 def backfill_slices(messages: DataFrame, slice_seconds: int = 3600) -> DataFrame:
     """Tag each message with its arrival-time slice.
 

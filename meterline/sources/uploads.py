@@ -75,3 +75,13 @@ def split_batches(uploads: DataFrame) -> DataFrame:
         F.encode(value, "UTF-8").alias("value"),
         "received_at",
     )
+
+
+def publish_uploads(uploads: DataFrame, topic: str, *, publish_id: str) -> None:
+    """Append every element of every accepted upload to the trip topic as
+    its own message, stamped with the upload's arrival time. Rejected bodies
+    produce no message and do not stop the job."""
+    from meterline.sources.messages import publish_messages
+
+    messages = split_batches(uploads).select("key", "value", F.col("received_at").alias("timestamp"))
+    publish_messages(messages, topic, publish_id=publish_id)

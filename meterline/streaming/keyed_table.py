@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterline.functions.order import spread_key
+
 
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -84,6 +86,23 @@ class KeyedTable:
         finally:
             batch.unpersist()
 
+    def write_feed(self, feed: DataFrame, batch_col: str = "batch_id") -> None:
+        """Store a change feed that carries its own batch ids.
+
+        One folder per batch id, written in one pass; a batch id that is
+        written again replaces only its own folder (dynamic partition
+        overwrite), so replaying a batch changes nothing.
+        """
+        cols = [f.name for f in self.schema.fields]
+        rows = feed.select(*cols, F.col(batch_col).cast("bigint").alias("batch_id"))
+        (
+            rows.repartitionByRange(*spread_key(rows, "batch_id"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(self.changes_path)
+        )
+
     def _with_batch_id(self) -> T.StructType:
         return T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterline.functions.order import spread_key
 from meterline.session import use_utc
 
 
@@ -15,3 +16,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder`` (``<folder>/<name>.parquet``)."""
     use_utc(spark)
     return spark.read.parquet(table_path(folder, name))
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Write ``df`` partitioned by ``partition_cols``, replacing only the
+    partitions it holds (dynamic partition overwrite); others stay as they are."""
+    (
+        df.repartitionByRange(*spread_key(df, *partition_cols))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_cols)
+        .parquet(path)
+    )

@@ -124,3 +124,78 @@ def test_late_report_with_one_busy_broker_instant(spark):
     pdf = trips.select(F.unix_micros("event_time").alias("e"), F.unix_micros("kafka_timestamp").alias("a")).toPandas()
     assert got == late_counts_by_brute_force(pdf)
     assert sum(v[1] for v in got.values()) > 0
+
+
+def test_quarantine_and_readable_rows_cover_every_message(spark, sf_small):
+    from meterline.schemas import TRIP_FIELD_NAMES
+
+    messages = P.messages(spark, sf_small)
+    path = tempfile.mkdtemp(prefix="run-quarantine-") + "/quarantine"
+    readable = MS.set_aside_unreadable(messages, path, run_id="one")
+    MS.set_aside_unreadable(messages, path, run_id="one")
+    quarantined = MS.read_quarantine(spark, path)
+    assert quarantined.count() == MS.quarantine_messages(messages).count()
+    assert readable.count() + quarantined.count() == messages.count()
+    assert readable.columns == TRIP_FIELD_NAMES + ["kafka_timestamp"]
+
+
+def test_feed_table_replay_and_compaction_keep_the_current_rows(spark, sf_small):
+    from meterline.operators import serving as S
+
+    feed = P.metric_updates(spark, sf_small)
+    expected = sorted(map(tuple, S.current_rows(feed).select(*feed.columns).collect()), key=repr)
+    table = S.feed_table(tempfile.mkdtemp(prefix="run-feed-") + "/metrics")
+    table.write_feed(feed)
+    first_batch = feed.agg(F.min("batch_id")).first()[0]
+    table.write_feed(feed.filter(F.col("batch_id") == first_batch))
+    assert sorted(map(tuple, S.stored_current_rows(spark, table).collect()), key=repr) == expected
+    through = table.compact(spark)
+    assert through == feed.agg(F.max("batch_id")).first()[0]
+    assert sorted(map(tuple, S.stored_current_rows(spark, table).collect()), key=repr) == expected
+
+
+def test_overwrite_partitions_replaces_only_the_dates_written(spark):
+    from meterline.tables import overwrite_partitions
+
+    path = tempfile.mkdtemp(prefix="run-dates-") + "/daily"
+    first = spark.createDataFrame(
+        [("2025-08-01", "a", 1), ("2025-08-02", "a", 2), ("2025-08-02", "b", 3)], "d string, zone string, n int"
+    ).withColumn("event_date", F.to_date("d"))
+    overwrite_partitions(first, path, ["event_date"])
+    again = spark.createDataFrame([("2025-08-02", "c", 9)], "d string, zone string, n int").withColumn(
+        "event_date", F.to_date("d")
+    )
+    overwrite_partitions(again, path, ["event_date"])
+    rows = sorted((r.d, r.zone, r.n) for r in spark.read.parquet(path).collect())
+    assert rows == [("2025-08-01", "a", 1), ("2025-08-02", "c", 9)]
+
+
+def test_published_uploads_match_the_split_messages(spark, sf_small):
+    from meterline.sources import uploads as U
+
+    uploads = P.upload_batches(spark, sf_small)
+    topic = tempfile.mkdtemp(prefix="run-uploads-") + "/topic"
+    U.publish_uploads(uploads, topic, publish_id="u")
+    U.publish_uploads(uploads, topic, publish_id="u")
+    split = U.split_batches(uploads)
+    back = MS.read_published(spark, topic)
+    assert sorted((bytes(r.key), bytes(r.value)) for r in back.collect()) == sorted(
+        (bytes(r.key), bytes(r.value)) for r in split.collect()
+    )
+
+
+def test_archive_write_spreads_one_busy_date_over_tasks(spark, sf_small):
+    from meterline.sources import archive as A
+
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        kept = P.kept_trips(spark, sf_small).withColumn("event_date", F.lit(datetime(2025, 8, 2).date()))
+        path = tempfile.mkdtemp(prefix="run-busy-") + "/archive"
+        A.write_archive(kept, path)
+    finally:
+        spark.conf.set(key, old)
+    files = [n for n in os.listdir(f"{path}/event_date=2025-08-02") if n.endswith(".parquet")]
+    assert len(files) > 1
+    assert A.read_archive(spark, path).count() == kept.count()
