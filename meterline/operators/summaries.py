@@ -255,3 +255,38 @@ def stage_counts(records: DataFrame, parsed: DataFrame, zones: DataFrame) -> Dat
     return rows(files, ["file_rows", "month_rows"]).unionByName(
         rows(msgs, ["messages", "readable", "kept", "unknown_zone"])
     )
+
+
+# Quantiles reported by the arrival-delay profile.
+DELAY_QUANTILES = (0.25, 0.5, 0.75, 0.99)
+
+
+def arrival_delay_profile(parsed: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per store-and-forward flag: messages, and the spread of broker time
+    minus drop-off in seconds (min, quartiles, 99th percentile, max).
+
+    The spread shows how long after drop-off trips reach the topic, which
+    bounds the watermark a stream needs. Quantiles are approximate
+    (``percentile_approx``, rank error about 1/``accuracy``); each task keeps
+    a bounded sketch per flag and the sketches are merged after the shuffle,
+    so a flag carried by most messages is never gathered in one task.
+    ``timed_messages`` counts messages with both times.
+    """
+    delay = (F.unix_micros("kafka_timestamp") - F.unix_micros("tpep_dropoff_datetime")) / F.lit(1e6)
+    rows = parsed.select("store_and_fwd_flag", delay.alias("delay_sec"))
+    agg = rows.groupBy("store_and_fwd_flag").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count("delay_sec").alias("timed_messages"),
+        F.min("delay_sec").alias("min_delay_sec"),
+        F.percentile_approx("delay_sec", list(DELAY_QUANTILES), accuracy).alias("_q"),
+        F.max("delay_sec").alias("max_delay_sec"),
+    )
+    names = ["p25_delay_sec", "p50_delay_sec", "p75_delay_sec", "p99_delay_sec"]
+    return agg.select(
+        "store_and_fwd_flag",
+        "messages",
+        "timed_messages",
+        "min_delay_sec",
+        *[F.col("_q")[i].alias(n) for i, n in enumerate(names)],
+        "max_delay_sec",
+    )

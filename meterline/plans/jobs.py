@@ -334,6 +334,11 @@ def payment_outage_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TR.payment_outage_scores(rows)
 
 
+def zone_day_revenue_rank(spark: SparkSession, tables_dir: str, k: int | None = None) -> DataFrame:
+    """Per event date, zones ranked by revenue with their share of the day."""
+    return TR.zone_day_revenue_rank(P.kept_trips(spark, tables_dir), k)
+
+
 # ---------------------------------------------------------------- ingestion and quality
 
 
@@ -422,6 +427,11 @@ def rejected_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.rejected_trip_counts(P.parsed_trips(spark, tables_dir))
 
 
+def arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store-and-forward flag: how long after drop-off messages arrive."""
+    return Q.arrival_delay_profile(P.parsed_trips(spark, tables_dir))
+
+
 def profile_trip_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Types and summary statistics of every trip-file column."""
     return Q.profile_columns(P.trip_records(spark, tables_dir))

@@ -222,3 +222,61 @@ def test_backfill_slices(spark, sf_small):
     micros = _micros(out.timestamp).values
     assert np.array_equal(out.slice.values, micros // (3600 * 1_000_000))
     assert len(out) == P.messages(spark, sf_small).count()
+
+
+def _is_quantile(values: np.ndarray, v: float, p: float, accuracy: int = 10000) -> bool:
+    """v is a data value whose rank is p*n within the sketch's rank error
+    (n/accuracy, plus one rank for the discrete definition)."""
+    n = len(values)
+    slack = n / accuracy + 1
+    return v in set(values.tolist()) and (values < v).sum() - slack <= p * n <= (values <= v).sum() + slack
+
+
+def _check_delay_profile(profile, pdf: pd.DataFrame) -> None:
+    rows = {r.store_and_fwd_flag: r for r in profile.collect()}
+    groups = dict(tuple(pdf.groupby(pdf.flag.fillna("<null>"), dropna=False)))
+    assert set(rows) == {None if k == "<null>" else k for k in groups}
+    for key, g in groups.items():
+        r = rows[None if key == "<null>" else key]
+        d = g.delay.dropna().to_numpy()
+        assert r.messages == len(g) and r.timed_messages == len(d)
+        if len(d) == 0:
+            assert r.min_delay_sec is None and r.p50_delay_sec is None
+            continue
+        assert math.isclose(r.min_delay_sec, d.min()) and math.isclose(r.max_delay_sec, d.max())
+        for p, got in zip(Q.DELAY_QUANTILES, [r.p25_delay_sec, r.p50_delay_sec, r.p75_delay_sec, r.p99_delay_sec]):
+            assert _is_quantile(d, got, p), (key, p, got)
+
+
+def test_arrival_delay_profile_small_rows(spark):
+    from datetime import datetime
+
+    t = datetime(2025, 8, 1, 12, 0, 0)
+    rows = [
+        ("N", t, datetime(2025, 8, 1, 12, 0, 1)),
+        ("N", t, datetime(2025, 8, 1, 12, 0, 1)),
+        ("N", t, datetime(2025, 8, 1, 12, 0, 3)),
+        ("N", t, datetime(2025, 8, 1, 11, 59, 59)),
+        ("Y", t, datetime(2025, 8, 1, 12, 10, 0)),
+        ("Y", None, datetime(2025, 8, 1, 12, 10, 0)),
+        (None, t, datetime(2025, 8, 1, 12, 0, 0)),
+        ("y", None, None),
+    ]
+    df = spark.createDataFrame(
+        rows, "store_and_fwd_flag string, tpep_dropoff_datetime timestamp, kafka_timestamp timestamp"
+    )
+    got = {r.store_and_fwd_flag: r for r in Q.arrival_delay_profile(df).collect()}
+    assert got["N"].messages == 4 and got["N"].min_delay_sec == -1.0 and got["N"].max_delay_sec == 3.0
+    assert got["N"].p50_delay_sec == 1.0
+    assert got["Y"].messages == 2 and got["Y"].timed_messages == 1 and got["Y"].p99_delay_sec == 600.0
+    assert got[None].max_delay_sec == 0.0
+    assert got["y"].timed_messages == 0 and got["y"].p25_delay_sec is None
+
+
+def test_arrival_delay_profile_matches_brute_force(spark, sf_medium):
+    parsed = P.parsed_trips(spark, sf_medium)
+    pdf = parsed.select(
+        F.col("store_and_fwd_flag").alias("flag"),
+        ((F.unix_micros("kafka_timestamp") - F.unix_micros("tpep_dropoff_datetime")) / 1e6).alias("delay"),
+    ).toPandas()
+    _check_delay_profile(jobs.arrival_delay_profile(spark, sf_medium), pdf)
