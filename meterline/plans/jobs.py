@@ -21,6 +21,7 @@ from meterline.operators import metrics as M
 from meterline.operators import serving as S
 from meterline.operators import summaries as Q
 from meterline.operators import trends as TR
+from meterline.operators.compare import DIFFERENCE_COLUMNS, keyed_differences
 from meterline.operators.enrich import enrich_trips
 from meterline.plans import trips as P
 from meterline.session import run_folder, use_utc
@@ -211,6 +212,63 @@ def resume_stream_after_stop(spark: SparkSession, tables_dir: str, parts: int =
     )
 
 
+def stream_matches_batch(
+    spark: SparkSession,
+    tables_dir: str,
+    delay: str = "4 hours 20 minutes",
+    parts: int = 3,
+    tables: list[str] | None = None,
+) -> DataFrame:
+    """Rows where a stream table differs from the same table computed in batch.
+
+    The topic is replayed through the stream tables in arrival-ordered parts
+    with a watermark ``delay``. A kept trip lasts under four hours and
+    reaches the topic at most 20 minutes after drop-off, so a delay of
+    4 h 20 min should drop none of them and the result should be empty; any
+    row names a window the stream lost or miscounted (for example, a trip
+    that arrived far later than that).
+    """
+    use_utc(spark)
+    tables = tables or SP.STREAM_TABLES
+    root = run_folder(spark, "stream-vs-batch")
+    out = SP.replay_tables_in_parts(
+        spark, P.messages(spark, tables_dir), P.zones(spark, tables_dir), tables, root, parts=parts, watermark=delay
+    )
+    kept = P.kept_trips(spark, tables_dir)
+    diffs = [
+        keyed_differences(out[t].current(spark), M.result_table(kept, t), M.table_key(t), t) for t in tables
+    ]
+    result = diffs[0]
+    for d in diffs[1:]:
+        result = result.unionByName(d)
+    return result.select(*DIFFERENCE_COLUMNS)
+
+
+def compact_result_tables(
+    spark: SparkSession, tables_dir: str, parts: int = 3, tables: list[str] | None = None
+) -> DataFrame:
+    """Replay the topic into the stream tables in parts, then compact each
+    table into a snapshot; per table, the change folders, files and rows a
+    read touches before and after, so long-running tables stay cheap to read."""
+    use_utc(spark)
+    tables = tables or SP.STREAM_TABLES
+    root = run_folder(spark, "compact")
+    out = SP.replay_tables_in_parts(
+        spark, P.messages(spark, tables_dir), P.zones(spark, tables_dir), tables, root, parts=parts
+    )
+    rows = []
+    for t in tables:
+        before = out[t].read_cost(spark)
+        out[t].compact(spark)
+        after = out[t].read_cost(spark)
+        rows.append((t, *before, *after))
+    schema = (
+        "table_name string, folders_before bigint, files_before bigint, rows_before bigint, "
+        "folders_after bigint, files_after bigint, rows_after bigint"
+    )
+    return spark.createDataFrame(rows, schema)
+
+
 # ---------------------------------------------------------------- batch over trips
 
 

@@ -54,6 +54,21 @@ def latest_by_key(df: DataFrame, key: list[str], order: str = "batch_id") -> Dat
     )
 
 
+def count_data_files(spark: SparkSession, path: str) -> int:
+    """Data files under ``path`` (recursive; names starting with _ or . are
+    metadata and not counted)."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return 0
+    it = fs.listFiles(hpath, True)
+    n = 0
+    while it.hasNext():
+        name = it.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            n += 1
+    return n
+
+
 class KeyedTable:
     """A result table keyed by ``key``, fed by ``write_batch``."""
 
@@ -139,6 +154,18 @@ class KeyedTable:
         cols = [f.name for f in self.schema.fields] + (["batch_id"] if with_batch_id else [])
         return latest.select(*cols)
 
+    def read_cost(self, spark: SparkSession) -> tuple[int, int, int]:
+        """(change folders, data files, rows) that a read of the current
+        rows touches: the newest snapshot and the change folders after it."""
+        through = self._latest_snapshot(spark)
+        folders = []
+        for name in list_dirs(spark, self.changes_path):
+            if name.startswith("batch_id=") and (through is None or int(name.split("=", 1)[1]) > through):
+                folders.append(f"{self.changes_path}/{name}")
+        paths = folders + ([f"{self.snapshots_path}/through={through}"] if through is not None else [])
+        files = sum(count_data_files(spark, p) for p in paths)
+        return len(folders), files, self.history(spark).count()
+
     def compact(self, spark: SparkSession) -> int | None:
         """Write the current rows as a snapshot through the newest batch id."""
         rows = self.current(spark, with_batch_id=True)

@@ -212,41 +212,57 @@ def start_pipeline(
     return queries
 
 
-def replay_in_parts(
+def replay_tables_in_parts(
     spark: SparkSession,
     messages: DataFrame,
     zones: DataFrame | None,
-    table: str,
+    tables: list[str],
     root: str,
     *,
     parts: int = 3,
     slice_seconds: int = 3600,
-) -> DataFrame:
-    """Replay the topic through ``table``'s stream in arrival-ordered parts.
+    watermark: str | None = "rule",
+) -> dict[str, KeyedTable]:
+    """Replay the topic through the streams of ``tables`` in arrival-ordered parts.
 
     Messages are cut into slices of arrival time and the slices into
-    ``parts`` consecutive ranges. Each range is appended to the stream's
-    input folder, then the query is started from its checkpoint, runs what is
-    available and stops, as after a stop or crash. Returns the table's
-    current rows after the last run.
+    ``parts`` consecutive ranges. Each range is appended to the streams'
+    input folder, then every query is started from its checkpoint, runs what
+    is available and stops, as after a stop or crash. The watermark of a run
+    comes from the parts before it, so a trip arriving after its window's
+    end has passed the watermark is dropped. Returns the tables.
     """
     from meterline.sources.messages import backfill_slices
 
     sliced = backfill_slices(messages, slice_seconds)
     lo, hi = sliced.agg(F.min("slice"), F.max("slice")).first()
     topic = f"{root}/topic"
-    table_handle = None
-    if lo is None:
-        bounds = []
-    else:
+    out = None
+    bounds = []
+    if lo is not None:
         width = (hi - lo) // parts + 1
         bounds = [(lo + i * width, lo + (i + 1) * width) for i in range(parts)]
     for i, (a, b) in enumerate(bounds):
         part = sliced.filter((F.col("slice") >= a) & (F.col("slice") < b)).drop("slice")
         part.write.mode("overwrite").parquet(f"{topic}/part-{i:05d}")
-        out = run_available(spark, f"{topic}/*", zones, [table], root)
-        table_handle = out[table]
-    if table_handle is None:
-        out = run_available(spark, f"{topic}/*", zones, [table], root)
-        table_handle = out[table]
-    return table_handle.current(spark)
+        out = run_available(spark, f"{topic}/*", zones, tables, root, watermark=watermark)
+    if out is None:
+        out = run_available(spark, f"{topic}/*", zones, tables, root, watermark=watermark)
+    return out
+
+
+def replay_in_parts(
+    spark: SparkSession,
+    messages: DataFrame,
+    zones: DataFrame | None,
+    table: str,
+    root: str,
+    *,
+    parts: int = 3,
+    slice_seconds: int = 3600,
+) -> DataFrame:
+    """Replay the topic through ``table``'s stream in arrival-ordered parts
+    (see ``replay_tables_in_parts``); returns the table's current rows after
+    the last run."""
+    out = replay_tables_in_parts(spark, messages, zones, [table], root, parts=parts, slice_seconds=slice_seconds)
+    return out[table].current(spark)

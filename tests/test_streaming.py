@@ -152,3 +152,62 @@ def test_failing_sink_fails_the_query(spark, zones):
     )
     with pytest.raises(Exception):
         SP.await_all([query])
+
+
+def _lost_by_part_rule(spark, folder: str, delay_seconds: int, parts: int = 3, step_seconds: int = 1800) -> dict:
+    """Per 30-minute window: (trips in batch, trips a part-by-part replay
+    drops). Parts are equal ranges of hourly arrival slices; a trip in part p
+    is dropped when its window ends at or before the largest event time of
+    parts before p minus the delay."""
+    hour = 3600 * 1_000_000
+    step = step_seconds * 1_000_000
+    arrivals = P.messages(spark, folder).select(F.unix_micros("timestamp").alias("a"))
+    lo, hi = arrivals.select(F.min(F.floor(F.col("a") / hour)), F.max(F.floor(F.col("a") / hour))).first()
+    width = (hi - lo) // parts + 1
+    kept = P.kept_trips(spark, folder).select(
+        F.unix_micros("event_time").alias("e"), F.unix_micros("kafka_timestamp").alias("a")
+    ).collect()
+    part_of = [((r.a // hour) - lo) // width for r in kept]
+    top = {}
+    for r, p in zip(kept, part_of):
+        top[p] = max(top.get(p, r.e), r.e)
+    out: dict = {}
+    for r, p in zip(kept, part_of):
+        earlier = [top[q] for q in top if q < p]
+        wstart = (r.e // step) * step
+        lost = bool(earlier) and wstart + step <= max(earlier) - delay_seconds * 1_000_000
+        total, dropped = out.get(wstart, (0, 0))
+        out[wstart] = (total + 1, dropped + int(lost))
+    return out
+
+
+@pytest.mark.parametrize("delay,delay_seconds", [("4 hours 20 minutes", 15600), ("2 hours", 7200)])
+def test_stream_matches_batch_reports_what_the_part_rule_drops(spark, sf_small, delay, delay_seconds):
+    from meterline.plans import jobs
+
+    got = jobs.stream_matches_batch(spark, sf_small, delay=delay, tables=["global_kpis_30m"])
+    rows = {
+        r.w: (r.issue, r.stream_trips, r.batch_trips)
+        for r in got.select(F.unix_micros("window_start").alias("w"), "issue", "stream_trips", "batch_trips").collect()
+    }
+    expected = {}
+    for w, (total, lost) in _lost_by_part_rule(spark, sf_small, delay_seconds).items():
+        if lost == total:
+            expected[w] = ("missing from stream", None, total)
+        elif lost:
+            expected[w] = ("values differ", total - lost, total)
+    assert rows == expected
+    if delay == "2 hours":
+        assert expected, "the 2-hour delay should drop some late trips"
+
+
+def test_compact_result_tables_reads_one_snapshot(spark, sf_small):
+    from meterline.plans import jobs
+
+    [row] = jobs.compact_result_tables(spark, sf_small, tables=["global_kpis_30m"]).collect()
+    current = M.global_kpis(P.kept_trips(spark, sf_small)).count()
+    assert row.folders_before >= 3 and row.files_before >= row.folders_before
+    assert row.folders_after == 0 and row.files_after >= 1
+    assert row.rows_before >= row.rows_after
+    # The replay may drop late trips, so the stream table can hold fewer windows.
+    assert 0 < row.rows_after <= current
