@@ -506,9 +506,10 @@ def null_counts_per_column(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_metric_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current rows of every metric table: per key, the last write wins.
 
-    The feed is stored one folder per batch id (a replayed batch replaces
-    its own folder), compacted into a snapshot so reads touch few files,
-    and the current rows are read from the stored table.
+    The feed is appended as one load folder whose rows keep their batch ids
+    (replaying a batch only adds copies of the same rows), compacted into a
+    snapshot so reads touch few files, and the current rows are read from
+    the stored table.
     """
     use_utc(spark)
     table = S.feed_table(f"{run_folder(spark, 'metric-feed')}/metrics")

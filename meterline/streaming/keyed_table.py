@@ -3,22 +3,25 @@
 Update mode emits a group's full new value whenever it changes, so appending
 would count a group twice. Each micro-batch therefore goes to its own
 ``changes/batch_id=N`` folder, which a retry of the same batch overwrites;
-readers keep, per key, the row of the greatest batch id. ``compact`` writes
-the current rows as a snapshot so later reads only combine the newest
-snapshot with the batches after it, which keeps the files a read touches
-bounded. Batch ids restart with a new checkpoint, so a table and its
-checkpoint are reset together.
+readers keep, per key, the row of the greatest batch id. A stored change
+feed that spans many batches is appended as one ``loads/load=...`` folder
+whose rows keep their batch ids, so folders and files follow the number of
+loads and tasks rather than the number of batch ids. ``compact`` writes the
+current rows as a snapshot so later reads only combine the newest snapshot
+with the batches after it, which keeps the files a read touches bounded.
+Batch ids restart with a new checkpoint, so a table and its checkpoint are
+reset together.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterline.functions.order import spread_key
-
 
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -81,6 +84,10 @@ class KeyedTable:
     def changes_path(self) -> str:
         return f"{self.path}/changes"
 
+    @property
+    def loads_path(self) -> str:
+        return f"{self.path}/loads"
+
     @property
     def snapshots_path(self) -> str:
         return f"{self.path}/snapshots"
@@ -104,18 +111,18 @@ class KeyedTable:
     def write_feed(self, feed: DataFrame, batch_col: str = "batch_id") -> None:
         """Store a change feed that carries its own batch ids.
 
-        One folder per batch id, written in one pass; a batch id that is
-        written again replaces only its own folder (dynamic partition
-        overwrite), so replaying a batch changes nothing.
+        The feed is written in one pass as a new load folder; its rows keep
+        their batch ids and are sorted by them within each file, so a read
+        after a snapshot skips row groups by their batch-id statistics. A
+        batch id always stands for the same rows (as a streaming query's
+        micro-batches do), so loading a batch again only adds copies that the
+        per-key resolution cannot tell apart: replaying changes nothing, and
+        ``compact`` folds the copies into one snapshot row.
         """
         cols = [f.name for f in self.schema.fields]
         rows = feed.select(*cols, F.col(batch_col).cast("bigint").alias("batch_id"))
-        (
-            rows.repartitionByRange(*spread_key(rows, "batch_id"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.changes_path)
+        rows.sortWithinPartitions("batch_id").write.mode("overwrite").parquet(
+            f"{self.loads_path}/load={uuid.uuid4().hex}"
         )
 
     def _with_batch_id(self) -> T.StructType:
@@ -141,6 +148,11 @@ class KeyedTable:
             if through is not None:
                 changes = changes.filter(F.col("batch_id") > through)
             parts.append(changes.select(*cols))
+        if any(n.startswith("load=") for n in list_dirs(spark, self.loads_path)):
+            loads = spark.read.schema(self._with_batch_id()).parquet(self.loads_path)
+            if through is not None:
+                loads = loads.filter(F.col("batch_id") > through)
+            parts.append(loads.select(*cols))
         if not parts:
             return spark.createDataFrame([], self._with_batch_id())
         out = parts[0]
@@ -156,22 +168,31 @@ class KeyedTable:
 
     def read_cost(self, spark: SparkSession) -> tuple[int, int, int]:
         """(change folders, data files, rows) that a read of the current
-        rows touches: the newest snapshot and the change folders after it."""
+        rows touches: the newest snapshot, the change folders after it and
+        every load folder (whose rows up to the snapshot are skipped)."""
         through = self._latest_snapshot(spark)
         folders = []
         for name in list_dirs(spark, self.changes_path):
             if name.startswith("batch_id=") and (through is None or int(name.split("=", 1)[1]) > through):
                 folders.append(f"{self.changes_path}/{name}")
+        folders += [f"{self.loads_path}/{n}" for n in list_dirs(spark, self.loads_path) if n.startswith("load=")]
         paths = folders + ([f"{self.snapshots_path}/through={through}"] if through is not None else [])
         files = sum(count_data_files(spark, p) for p in paths)
         return len(folders), files, self.history(spark).count()
 
     def compact(self, spark: SparkSession) -> int | None:
-        """Write the current rows as a snapshot through the newest batch id."""
+        """Write the current rows as a snapshot through the newest batch id.
+
+        When nothing newer than the latest snapshot has been stored, that
+        snapshot is already current and is kept as it is.
+        """
+        through = self._latest_snapshot(spark)
         rows = self.current(spark, with_batch_id=True)
         newest = rows.agg(F.max("batch_id")).first()[0]
         if newest is None:
             return None
+        if through is not None and newest <= through:
+            return through
         rows.write.mode("overwrite").parquet(f"{self.snapshots_path}/through={int(newest)}")
         return int(newest)
 
