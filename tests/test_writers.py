@@ -154,6 +154,23 @@ def test_feed_table_replay_and_compaction_keep_the_current_rows(spark, sf_small)
     assert sorted(map(tuple, S.stored_current_rows(spark, table).collect()), key=repr) == expected
 
 
+def test_feed_table_folders_follow_loads_not_batch_ids(spark, sf_small):
+    from meterline.operators import serving as S
+    from meterline.streaming.keyed_table import count_data_files, list_dirs
+
+    feed = P.metric_updates(spark, sf_small)
+    batches = feed.select("batch_id").distinct().count()
+    assert batches > 100
+    table = S.feed_table(tempfile.mkdtemp(prefix="run-feed-") + "/metrics")
+    table.write_feed(feed.repartition(3))
+    assert len(list_dirs(spark, table.loads_path)) == 1
+    assert count_data_files(spark, table.loads_path) <= 3
+    table.write_feed(feed.repartition(2))
+    assert len(list_dirs(spark, table.loads_path)) == 2
+    expected = sorted(map(tuple, S.current_rows(feed).select(*feed.columns).collect()), key=repr)
+    assert sorted(map(tuple, S.stored_current_rows(spark, table).collect()), key=repr) == expected
+
+
 def test_overwrite_partitions_replaces_only_the_dates_written(spark):
     from meterline.tables import overwrite_partitions
 
