@@ -55,7 +55,8 @@ def _planes(members: np.ndarray, words: np.ndarray, total: int) -> np.ndarray:
     lanes = np.zeros(total * 64, dtype=np.uint64)
     lanes[words] = members
     bits = np.unpackbits(lanes.astype("<u8").view(np.uint8), bitorder="little").reshape(total, 64, 64)
-    return np.packbits(bits.transpose(2, 0, 1), axis=2, bitorder="little").view("<u8").reshape(64, total)
+    planes = np.packbits(bits.transpose(2, 0, 1), axis=2, bitorder="little")
+    return np.ascontiguousarray(planes).view("<u8").reshape(64, total)
 
 
 def near_pairs(groups: list[np.ndarray], radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -151,6 +152,22 @@ def near_links(prints: DataFrame, radius: int = MAX_DISTANCE, group_size: int =
     return found.union(around.select("members").mapInPandas(lambda b: _spanning_links(b, radius), "a long, b long"))
 
 
+def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """Every row's id, text hash and fingerprint; every fingerprint's smallest id and group."""
+
+    @F.pandas_udf("long")
+    def printed(texts: pd.Series) -> pd.Series:
+        values = np.array([fingerprint(t, shingle_words) for t in texts], dtype=np.uint64)
+        return pd.Series(values.view(np.int64))
+
+    rows = text_table(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), printed("text").alias("print"))
+    rows = stored(rows, "fingerprints")
+    prints = stored(rows.groupBy("print").agg(F.min("doc_id").alias("first_id")), "prints")
+    roots = connected_components(near_links(prints.select("print"), radius)).withColumnRenamed("node", "print")
+    group = F.coalesce("root", "print").alias("group")
+    return rows, stored(prints.join(roots, "print", "left").select("print", "first_id", group), "groups")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MAX_DISTANCE) -> DataFrame:
     """doc_id, fingerprint (long) and component_id for every row.
 
@@ -159,20 +176,30 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
     and link like any other. Repeated rows and equal texts fall together;
     rows without a doc_id take part but name no component.
     """
+    rows, prints = _grouped(docs, shingle_words, radius)
+    smallest = prints.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    prints = stored(prints.join(smallest, "group").select("print", "component_id"), "components")
+    return rows.join(prints, "print").select("doc_id", F.col("print").alias("fingerprint"), "component_id")
 
-    @F.pandas_udf("long")
-    def printed(texts: pd.Series) -> pd.Series:
-        values = np.array([fingerprint(t, shingle_words) for t in texts], dtype=np.uint64)
-        return pd.Series(values.view(np.int64))
 
-    prints = stored(text_table(docs).select("doc_id", printed("text").alias("print")), "fingerprints")
-    classes = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "classes")
-    roots = connected_components(near_links(classes.select("print"), radius)).withColumnRenamed("node", "print")
-    joined = roots.join(classes, "print")
-    smallest = joined.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    joined = joined.join(smallest, "root").select("print", "component_id")
-    classes = classes.join(joined, "print", "left").select("print", F.coalesce("component_id", "first_id").alias("component_id"))
-    return prints.join(stored(classes, "components"), "print").select("doc_id", F.col("print").alias("fingerprint"), "component_id")
+def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MAX_DISTANCE) -> DataFrame:
+    """One row of each near-duplicate group, with all its columns: the one with the smallest doc_id.
+
+    Rows without a doc_id stay only if no row of their group has one.
+    """
+    rows, prints = _grouped(docs, shingle_words, radius)
+    rows = rows.join(prints.select("print", "group"), "print")
+    rows = rows.groupBy("group", "doc_id", "text_hash").agg(F.count("*").alias("n"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "text_hash", "n")).alias("kept")
+    kept = stored(rows.groupBy("group").agg(first).select("kept.*"), "kept")
+
+    def matching(some: DataFrame) -> DataFrame:
+        same = docs["doc_id"].eqNullSafe(some["doc_id"]) & (F.xxhash64(docs["text"]) == some["text_hash"])
+        return docs.join(some, same, "left_semi")
+
+    found = matching(kept.filter("n = 1"))
+    repeated = kept.filter("n > 1")
+    return found if repeated.isEmpty() else found.union(matching(repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def corpus_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
