@@ -24,11 +24,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from meterline.llm.packed_ints import ranges_of, restore, restore_sorted, squeeze, squeeze_sorted
 from meterline.llm.storage import stored, text_table
 from meterline.tables import read_table
 
 #: Tokens of whole texts that make up one chunk, and n-grams that one task adds up.
-CHUNK_TOKENS, RANGE_KEYS = 2_000_000, 1_000_000
+CHUNK_TOKENS, RANGE_KEYS = 1_000_000, 500_000
 LEAST_RANGES = 128
 #: How texts take part: only scored, counted, or left out of the counts that weights are learnt with.
 SCORED, COUNTED, TUNING = 0, 1, 2
@@ -48,19 +49,6 @@ def tokens_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
-def squeeze(values: np.ndarray) -> bytes:
-    """Unsigned integers as planes of bytes, without the planes that are all zero."""
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)
-    used = -(-int(values.max()).bit_length() // 8) if len(values) else 0
-    return bytes([used]) + planes[:, :used].T.tobytes()
-
-
-def restore(data: bytes, n: int) -> np.ndarray:
-    planes = np.zeros((n, 8), dtype=np.uint8)
-    planes[:, : data[0]] = np.frombuffer(data, dtype=np.uint8, offset=1).reshape(data[0], n).T
-    return planes.view("<u8").ravel()
-
-
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Rows of (chunk, role, doc_ids, lengths, tokens, words): texts as numbers of the chunk's words."""
     task, made = TaskContext.get().partitionId(), 0
@@ -120,7 +108,7 @@ class ChunkKeys:
 
 def _add_up(arrived: pd.DataFrame) -> pd.DataFrame:
     """Corpus counts of one range of n-grams, returned to each chunk in its own order."""
-    keys = [np.cumsum(restore(k, n), dtype=np.uint64) for k, n in zip(arrived["keys"], arrived["n"])]
+    keys = [restore_sorted(k, n) for k, n in zip(arrived["keys"], arrived["n"])]
     ends = np.cumsum(arrived["n"].to_numpy())
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
     counts = [restore(c, n) for c, n in zip(arrived["counts"], arrived["n"])]
@@ -199,17 +187,15 @@ def score_texts(docs: DataFrame, learning: str = "learning") -> DataFrame:
     )
     tokens = {r["role"]: r["n"] for r in chunks.groupBy("role").agg(F.sum("n_tokens").alias("n")).collect()}
     bits = max(LEAST_RANGES, sum(tokens.values()) // RANGE_KEYS).bit_length()
-    starts = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
                 own = ChunkKeys(row.tokens, row.words, row.n_tokens)
-                edges = [0, *np.searchsorted(own.keys, starts).tolist(), len(own.keys)]
-                parts = [(k, a, b) for k, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+                parts = ranges_of(own.keys, bits)
                 yield pd.DataFrame({
                     "range": [k for k, _, _ in parts], "chunk": row.chunk, "role": row.role, "n": [b - a for _, a, b in parts],
-                    "keys": [squeeze(np.diff(own.keys[a:b], prepend=np.uint64(0))) for _, a, b in parts],
+                    "keys": [squeeze_sorted(own.keys[a:b], bits) for _, a, b in parts],
                     "counts": [squeeze(own.counts[a:b]) for _, a, b in parts],
                 })
 

@@ -29,9 +29,6 @@ MAX_TOXIC, MAX_UNLABELLED = 10_000, 20_000
 MAX_FEATURES, LEAST_DIFFERENCE = 10_000, 6.0
 LEAST_TEXTS = 3
 STEPS, STEP_SIZE, DECAY = 400, 0.05, 1e-4
-#: Part of the measured share of toxic texts that counts as prior. A prior above the
-#: true share would call harmless texts toxic; one below it only lowers the scores.
-PRIOR_PART = 0.8
 THRESHOLD = 0.3
 #: Learning leaves out ids whose checksum has this remainder, to measure on.
 HELD_OUT_OF, HELD_OUT = 4, 2
@@ -164,7 +161,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         index = np.repeat(np.arange(len(rows)), [len(c) for c, _ in rows])
         return index, np.concatenate([c for c, _ in rows]), np.concatenate([v for _, v in rows]), len(rows)
 
-    weights, bias = fit_weights(matrix(parts[True]), matrix(parts[False]), len(column), PRIOR_PART * float(share))
+    weights, bias = fit_weights(matrix(parts[True]), matrix(parts[False]), len(column), float(share))
     return ToxicityModel({f: float(weights[k]) for f, k in column.items()}, bias)
 
 
