@@ -9,10 +9,6 @@ from meterline import rules as R
 from meterline.functions import trip as X
 from meterline.schemas import TRIP_FIELD_NAMES
 
-# Largest zone lookup that is broadcast to every task; a bigger one is
-# joined by shuffle instead.
-MAX_BROADCAST_ZONES = 200_000
-
 
 def with_duration(trips: DataFrame) -> DataFrame:
     """Add ``trip_duration_sec`` (drop-off minus pickup, whole seconds)."""
@@ -75,20 +71,6 @@ def with_measures(trips: DataFrame, rules: R.TripRules = R.CURRENT) -> DataFrame
     )
 
 
-def zone_lookup(zones: DataFrame, max_rows: int = MAX_BROADCAST_ZONES) -> tuple[DataFrame, bool]:
-    """The lookup reduced to the join columns, and whether it may be broadcast.
-
-    The lookup is a fixed dimension (a few hundred rows), but its size is
-    checked rather than assumed: past ``max_rows`` it is joined by shuffle.
-    """
-    slim = zones.select(
-        F.col("location_id").alias("_zone_id"),
-        F.col("zone").alias("_zone"),
-        F.col("borough").alias("_borough"),
-    )
-    return slim, slim.limit(max_rows + 1).count() <= max_rows
-
-
 def with_pickup_zone(
     trips: DataFrame,
     zones: DataFrame | None,
@@ -107,9 +89,10 @@ def with_pickup_zone(
         if with_borough:
             out = out.withColumn("pickup_borough", F.lit(default).cast("string"))
         return out
-    lookup, small = zone_lookup(zones)
-    if small:
-        lookup = F.broadcast(lookup)
+    # A few hundred rows: Spark broadcasts them by its own size threshold.
+    lookup = zones.select(
+        F.col("location_id").alias("_zone_id"), F.col("zone").alias("_zone"), F.col("borough").alias("_borough")
+    )
     joined = trips.join(lookup, F.col("PULocationID") == F.col("_zone_id"), "left")
     zone = F.col("_zone") if default is None else F.coalesce(F.col("_zone"), F.lit(default))
     joined = joined.withColumn("pickup_zone", zone)

@@ -6,6 +6,9 @@ incremental jobs run their queries (available-now) into keyed tables in a new
 folder under the session's checkpoint root and return the tables' current
 rows; the same functions drive continuous runs through
 ``meterline.streaming.pipeline``.
+
+Jobs that write take an optional ``root``: a lasting folder in which a later run
+continues from the earlier ones. Without it, each run starts afresh.
 """
 
 from __future__ import annotations
@@ -30,15 +33,17 @@ from meterline.sources import messages as MS
 from meterline.sources import trips as TS
 from meterline.sources import uploads as U
 from meterline.streaming import pipeline as SP
-from meterline.tables import overwrite_partitions, table_path
+from meterline.tables import stored, table_path
 
 
 # ---------------------------------------------------------------- streams
 
 
-def _stream_table(spark: SparkSession, tables_dir: str, table: str, *, watermark: str | None = "rule") -> DataFrame:
+def _stream_table(
+    spark: SparkSession, tables_dir: str, table: str, root: str | None, *, watermark: str | None = "rule"
+) -> DataFrame:
     use_utc(spark)
-    root = run_folder(spark, table)
+    root = root or run_folder(spark, table)
     out = SP.run_available(
         spark,
         table_path(tables_dir, "trip_messages"),
@@ -50,74 +55,74 @@ def _stream_table(spark: SparkSession, tables_dir: str, table: str, *, watermark
     return out[table].current(spark)
 
 
-def stream_zone_performance_30m(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_zone_performance_30m(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Per-zone 30-minute metrics kept current from the trip stream."""
-    return _stream_table(spark, tables_dir, "zone_performance_30m")
+    return _stream_table(spark, tables_dir, "zone_performance_30m", root)
 
 
-def stream_zone_performance_1h(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_zone_performance_1h(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Per-zone 1-hour metrics kept current from the trip stream."""
-    return _stream_table(spark, tables_dir, "zone_performance_1h")
+    return _stream_table(spark, tables_dir, "zone_performance_1h", root)
 
 
-def stream_zone_performance_5m(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_zone_performance_5m(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Per-zone 5-minute metrics kept current from the trip stream."""
-    return _stream_table(spark, tables_dir, "zone_performance_5m")
+    return _stream_table(spark, tables_dir, "zone_performance_5m", root)
 
 
-def stream_global_kpis_30m(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_global_kpis_30m(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """City-wide 30-minute figures kept current from the trip stream."""
-    return _stream_table(spark, tables_dir, "global_kpis_30m")
+    return _stream_table(spark, tables_dir, "global_kpis_30m", root)
 
 
-def stream_global_kpis_1h(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_global_kpis_1h(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """City-wide 1-hour figures kept current from the trip stream."""
-    return _stream_table(spark, tables_dir, "global_kpis_1h")
+    return _stream_table(spark, tables_dir, "global_kpis_1h", root)
 
 
-def stream_global_kpis_5m(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_global_kpis_5m(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """City-wide 5-minute figures kept current from the trip stream."""
-    return _stream_table(spark, tables_dir, "global_kpis_5m")
+    return _stream_table(spark, tables_dir, "global_kpis_5m", root)
 
 
-def stream_peak_analysis_30m(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_peak_analysis_30m(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """30-minute trips per rush-hour category from the trip stream."""
-    return _stream_table(spark, tables_dir, "peak_analysis_30m")
+    return _stream_table(spark, tables_dir, "peak_analysis_30m", root)
 
 
-def stream_peak_analysis_15m(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_peak_analysis_15m(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """15-minute trips per rush-hour category from the trip stream."""
-    return _stream_table(spark, tables_dir, "peak_analysis_15m")
+    return _stream_table(spark, tables_dir, "peak_analysis_15m", root)
 
 
-def stream_payment_analysis_30m(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_payment_analysis_30m(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """30-minute trips and tip ratio per payment label from the trip stream."""
-    return _stream_table(spark, tables_dir, "payment_analysis_30m")
+    return _stream_table(spark, tables_dir, "payment_analysis_30m", root)
 
 
-def stream_payment_analysis_15m(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_payment_analysis_15m(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """15-minute trips and tip ratio per payment label from the trip stream."""
-    return _stream_table(spark, tables_dir, "payment_analysis_15m")
+    return _stream_table(spark, tables_dir, "payment_analysis_15m", root)
 
 
-def daily_zone_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_zone_performance(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Incremental run: one-day per-zone table from newly arrived messages."""
-    return _stream_table(spark, tables_dir, "zone_performance_1d", watermark=None)
+    return _stream_table(spark, tables_dir, "zone_performance_1d", root, watermark=None)
 
 
-def daily_global_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_global_kpis(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Incremental run: one-day city-wide figures from newly arrived messages."""
-    return _stream_table(spark, tables_dir, "global_kpis_1d", watermark=None)
+    return _stream_table(spark, tables_dir, "global_kpis_1d", root, watermark=None)
 
 
-def daily_peak_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_peak_analysis(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Incremental run: one-day trips per rush-hour category."""
-    return _stream_table(spark, tables_dir, "peak_analysis_1d", watermark=None)
+    return _stream_table(spark, tables_dir, "peak_analysis_1d", root, watermark=None)
 
 
-def daily_payment_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_payment_analysis(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Incremental run: one-day trips and tip ratio per payment label."""
-    return _stream_table(spark, tables_dir, "payment_analysis_1d", watermark=None)
+    return _stream_table(spark, tables_dir, "payment_analysis_1d", root, watermark=None)
 
 
 def _legacy_stream(
@@ -171,23 +176,28 @@ def legacy_rider_behavior_median(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
-def archive_enriched_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+def archive_enriched_trips(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream messages through enrichment into the date-partitioned archive,
     then read back what was archived."""
     use_utc(spark)
-    root = run_folder(spark, "archive")
+    root = root or run_folder(spark, "archive")
     A.run_archive(spark, table_path(tables_dir, "trip_messages"), P.zones(spark, tables_dir), root)
     return A.read_archive(spark, f"{root}/archive")
 
 
 def archive_trips_between_dates(
-    spark: SparkSession, tables_dir: str, start: date = date(2025, 8, 1), end: date = date(2025, 8, 31)
+    spark: SparkSession,
+    tables_dir: str,
+    start: date = date(2025, 8, 1),
+    end: date = date(2025, 8, 31),
+    root: str | None = None,
 ) -> DataFrame:
     """Archived trips with start <= event_date <= end; only those dates'
-    folders are read."""
+    folders are read. With ``root``, the archive there is read as it is."""
     use_utc(spark)
-    root = run_folder(spark, "archive")
-    A.run_archive(spark, table_path(tables_dir, "trip_messages"), P.zones(spark, tables_dir), root)
+    if root is None:
+        root = run_folder(spark, "archive")
+        A.run_archive(spark, table_path(tables_dir, "trip_messages"), P.zones(spark, tables_dir), root)
     return A.read_archive(spark, f"{root}/archive", start=start, end=end)
 
 
@@ -234,7 +244,7 @@ def stream_matches_batch(
     out = SP.replay_tables_in_parts(
         spark, P.messages(spark, tables_dir), P.zones(spark, tables_dir), tables, root, parts=parts, watermark=delay
     )
-    kept = P.kept_trips(spark, tables_dir)
+    kept = stored(P.kept_trips(spark, tables_dir), "kept-trips")
     diffs = [
         keyed_differences(out[t].current(spark), M.result_table(kept, t), M.table_key(t), t) for t in tables
     ]
@@ -272,31 +282,33 @@ def compact_result_tables(
 # ---------------------------------------------------------------- batch over trips
 
 
-def recompute_daily_from_trip_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recompute_daily_from_trip_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """One-day per-zone table recomputed from the monthly trip files.
 
-    The rows are written to a date-partitioned table, replacing only the
-    recomputed dates, and read back.
+    The rows replace those of their dates in the stored table that
+    ``daily_zone_performance`` keeps under ``root``. Returns the recomputed rows
+    as stored; later daily runs still add trips that arrive after them.
     """
     use_utc(spark)
-    rows = M.zone_performance(P.file_trips_enriched(spark, tables_dir), "1 day")
-    path = f"{run_folder(spark, 'recompute')}/zone_performance_1d"
-    overwrite_partitions(rows.withColumn("event_date", F.to_date("window_start")), path, ["event_date"])
-    return spark.read.parquet(path).select(*rows.columns)
+    rows = stored(M.zone_performance(P.file_trips_enriched(spark, tables_dir), "1 day"), "recomputed")
+    table = SP.open_table(spark, root or run_folder(spark, "recompute"), "zone_performance_1d")
+    table.correct(rows, ["window_start"])
+    return table.current(spark).join(rows.select("window_start").distinct(), "window_start", "left_semi").select(*rows.columns)
 
 
-def archive_from_trip_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def archive_from_trip_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Enriched trips built from the monthly trip files, written to the
-    date-partitioned archive (replacing only the dates rebuilt) and read back."""
+    archive under ``root`` (replacing only the dates rebuilt) and read back."""
     use_utc(spark)
-    path = f"{run_folder(spark, 'archive')}/archive"
+    path = f"{root or run_folder(spark, 'archive')}/archive"
     A.write_archive(P.file_trips_enriched(spark, tables_dir), path)
     return A.read_archive(spark, path)
 
 
 def trip_total_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event date: kept trips and the trip totals of every family agree."""
-    kept = P.kept_trips(spark, tables_dir)
+    # Decoded once; six aggregates read the columns they need.
+    kept = stored(P.kept_trips(spark, tables_dir), "kept-trips")
     day = F.to_date("window_start")
 
     def per_day(df: DataFrame, name: str) -> DataFrame:
@@ -400,26 +412,26 @@ def zone_day_revenue_rank(spark: SparkSession, tables_dir: str, k: int | None =
 # ---------------------------------------------------------------- ingestion and quality
 
 
-def prepare_month_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+def prepare_month_trips(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Trip-file rows whose drop-off lies in the file's month, in drop-off order.
 
-    Writes one prepared data set per month into a new run folder (a month
-    already there would be left as it is), then returns the prepared rows in
-    month and drop-off order.
+    Writes one prepared data set per month under ``root`` (a month already
+    there is left as it is), with its row counts before and after the filter,
+    then returns the prepared rows in month and drop-off order.
     """
     use_utc(spark)
-    root = run_folder(spark, "prepared")
+    root = root or run_folder(spark, "prepared")
     records = P.trip_records(spark, tables_dir)
     TS.prepare_months(records, root)
     schema = T.StructType(list(records.schema.fields) + [T.StructField("month", T.StringType(), True)])
     return TS.read_prepared(spark, root, schema)
 
 
-def publish_trip_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_trip_messages(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Prepared trips encoded as keyed JSON messages stamped with arrival
     time, appended to a topic folder in arrival order; returns the topic."""
     use_utc(spark)
-    topic = run_folder(spark, "topic")
+    topic = f"{root}/topic" if root else run_folder(spark, "topic")
     prepared = P.month_trips(spark, tables_dir)
     MS.publish_messages(MS.trip_messages_from_records(prepared), topic, publish_id="trip-files")
     return MS.read_published(spark, topic)
@@ -429,8 +441,9 @@ def split_upload_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One keyed trip message per element of every accepted upload; each is
     also appended to a topic folder as its own message."""
     use_utc(spark)
-    U.publish_uploads(P.upload_batches(spark, tables_dir), run_folder(spark, "upload-topic"), publish_id="uploads")
-    return U.split_batches(P.upload_batches(spark, tables_dir))
+    split = stored(U.split_batches(P.upload_batches(spark, tables_dir)), "upload-messages")
+    U.publish_split(split, run_folder(spark, "upload-topic"), publish_id="uploads")
+    return split
 
 
 def upload_acceptance_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -503,16 +516,15 @@ def null_counts_per_column(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- serving reads
 
 
-def upsert_metric_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_metric_changes(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Current rows of every metric table: per key, the last write wins.
 
-    The feed is appended as one load folder whose rows keep their batch ids
-    (replaying a batch only adds copies of the same rows), compacted into a
-    snapshot so reads touch few files, and the current rows are read from
-    the stored table.
+    The feed is appended to the stored table under ``root`` as one load folder
+    whose rows keep their batch ids, and compacted into a snapshot so that
+    reads touch few files.
     """
     use_utc(spark)
-    table = S.feed_table(f"{run_folder(spark, 'metric-feed')}/metrics")
+    table = S.feed_table(f"{root or run_folder(spark, 'metric-feed')}/metrics")
     table.write_feed(P.metric_updates(spark, tables_dir))
     table.compact(spark)
     return S.stored_current_rows(spark, table)
@@ -573,11 +585,11 @@ def metrics_in_time_range(
 ) -> DataFrame:
     """Current rows of ``table`` whose window starts in [start, end).
 
-    Without a range, the last six hours before ``now``; without ``now``,
+    A bound left out is open. Without both, the last six hours before ``now``; without ``now``,
     the six hours up to the table's newest window end.
     """
     current = _current(spark, tables_dir, table)
-    if start is None or end is None:
+    if start is None and end is None:
         if now is None:
             now = current.agg(F.max("window_end")).first()[0]
             if now is None:

@@ -1,4 +1,11 @@
-"""The enriched trip archive: Parquet partitioned by ``event_date``."""
+"""The enriched trip archive: Parquet by write and ``event_date``.
+
+Every write has a folder of its own, ``write=<batch>.<revision>``, with one
+folder per date in it. A stream writes revision 0 of its batch, so a retry
+replaces what it wrote before. A rebuild writes the next revision after the
+newest write and replaces the dates that it holds: readers take a date from
+its last rebuild on.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +18,7 @@ from meterline import rules as R
 from meterline.functions.order import spread_key
 from meterline.operators.enrich import enrich_trips
 from meterline.schemas import ENRICHED_COLUMNS
-from meterline.streaming.keyed_table import path_exists
+from meterline.session import list_dirs, path_exists
 
 
 def run_archive(
@@ -36,36 +43,61 @@ def run_archive(
     await_all([query])
 
 
-def write_archive(enriched: DataFrame, path: str) -> None:
-    """Batch write of enriched trips; only the dates present are replaced.
-
-    Dynamic partition overwrite rewrites exactly the ``event_date`` folders
-    that the input holds and leaves all other dates untouched.
-    """
+def _write(enriched: DataFrame, path: str, batch: int, revision: int) -> None:
     rows = enriched.select(*ENRICHED_COLUMNS)
     # Range partitioning on the date and a row hash: a busy date is written
     # by several tasks, each task writes few dates.
     (
         rows.repartitionByRange(*spread_key(rows, "event_date"))
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")
-        .parquet(path)
+        .parquet(f"{path.rstrip('/')}/write={batch:012d}.{revision:06d}")
     )
 
 
+def append_batch(enriched: DataFrame, path: str, batch_id: int) -> None:
+    """Add one micro-batch of enriched trips."""
+    _write(enriched, path, batch_id + 1, 0)
+
+
+def _writes(spark: SparkSession, path: str) -> list[tuple[int, int, str]]:
+    """Finished writes in order: batch, revision and folder."""
+    names = [n for n in list_dirs(spark, path) if n.startswith("write=") and path_exists(spark, f"{path}/{n}/_SUCCESS")]
+    return sorted((*map(int, n.split("=")[1].split(".")), n) for n in names)
+
+
+def write_archive(enriched: DataFrame, path: str) -> None:
+    """Rebuild the dates that ``enriched`` holds; all other dates stay.
+
+    Writing back what ``read_archive`` returns merges a date's small files.
+    """
+    newest = _writes(enriched.sparkSession, path.rstrip("/"))[-1:]
+    batch, revision = newest[0][:2] if newest else (0, 0)
+    _write(enriched, path, batch, revision + 1)
+
+
 def read_archive(
     spark: SparkSession, path: str, *, start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """Archived trips, optionally only event dates in [start, end].
 
-    The date filter is on the partition column, so Spark lists and reads
-    only the matching ``event_date=`` folders.
+    Only the folders of matching dates are listed for files and read.
     """
-    if not path_exists(spark, path):
-        empty = enrich_trips(spark.createDataFrame([], _parsed_schema()), None)
-        return empty.select(*ENRICHED_COLUMNS)
-    df = spark.read.parquet(path)
+    path = path.rstrip("/")
+    chosen: dict[str, list[str]] = {}
+    for _, revision, name in _writes(spark, path):
+        for day in list_dirs(spark, f"{path}/{name}"):
+            value = day.removeprefix("event_date=")
+            if (start and value < start.isoformat()) or (end and value > end.isoformat()):
+                continue
+            if revision:
+                chosen[day] = []
+            chosen.setdefault(day, []).append(f"{path}/{name}/{day}")
+    folders = [f for day in sorted(chosen) for f in chosen[day]]
+    empty = enrich_trips(spark.createDataFrame([], _parsed_schema()), None).select(*ENRICHED_COLUMNS)
+    if not folders:
+        return empty
+    df = spark.read.schema(empty.schema).option("basePath", path).parquet(*folders)
     if start is not None:
         df = df.filter(F.col("event_date") >= F.lit(start))
     if end is not None:

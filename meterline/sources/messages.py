@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterline.functions.order import tie_breakers
+from meterline.functions.json import STRICT, is_json, json_object_text
+from meterline.functions.order import spread_key, tie_breakers
 from meterline.schemas import (
     MESSAGE_SCHEMA,
     RECORD_FIELD_NAMES,
@@ -19,7 +20,7 @@ from meterline.schemas import (
     TRIP_FIELD_NAMES,
     TRIP_FIELDS,
 )
-from meterline.session import use_utc
+from meterline.session import path_exists, use_utc
 
 # Timestamp text the decoder accepts: date, a space or 'T', time, optional
 # fraction of a second. Anything else is not a timestamp.
@@ -35,6 +36,11 @@ _WIRE_SCHEMA = T.StructType(
 )
 
 
+_DOUBLES = "|".join(n for n, t in TRIP_FIELDS if isinstance(t, T.DoubleType))
+# The decoder would read these texts in a number field as numbers.
+_QUOTED_NUMBER = rf'"({_DOUBLES})"\s*:\s*"([+-]?(?:NaN|INF|Infinity))"'
+
+
 def read_messages(
     spark: SparkSession,
     source: str,
@@ -98,7 +104,8 @@ def parse_trips(messages: DataFrame, *, keep: list[str] | None = None) -> DataFr
     ``kafka_timestamp`` is the broker time. ``keep`` names extra input columns
     to carry along (e.g. ``partition``, ``offset``).
     """
-    parsed = F.from_json(message_text("value"), _WIRE_SCHEMA, {"mode": "PERMISSIVE"})
+    text = F.regexp_replace(json_object_text(message_text("value")), _QUOTED_NUMBER, '"$1":null')
+    parsed = F.from_json(text, _WIRE_SCHEMA, STRICT)
     carried = [F.col(c) for c in (keep or [])]
     # inline() of a one-element array makes the decode a generator step: the
     # optimizer cannot copy the JSON decode into every predicate pushed below
@@ -162,6 +169,8 @@ def encode_trips(trips: DataFrame, *, timestamp_format: str = "yyyy-MM-dd HH:mm:
         F.struct(*[F.col(n) for n in TRIP_FIELD_NAMES]),
         {"ignoreNullFields": "false", "timestampFormat": timestamp_format},
     )
+    # Numbers that JSON lacks are written bare, as the decoder expects them.
+    value = F.regexp_replace(value, _QUOTED_NUMBER, '"$1":$2')
     return trips.withColumns({"key": F.encode(key, "UTF-8"), "value": F.encode(value, "UTF-8")})
 
 
@@ -191,19 +200,23 @@ def publish_messages(
     """Append ``key, value, timestamp`` messages to the trip topic.
 
     Offline the topic is a Parquet table; each publish goes to its own
-    ``publish_id=...`` folder that a retry overwrites, so a retried append
-    leaves every message once. Rows are written in arrival order.
+    ``publish_id=...`` folder, and an id that was published before is left as
+    it is, so neither readers nor streams see a retried message twice. Rows
+    are written in arrival order.
     """
     out = messages.select("key", "value", "timestamp")
     if kafka_options is not None:
         out.write.format("kafka").options(**kafka_options).option("topic", target).save()
         return
-    order = [F.col("timestamp")] + tie_breakers(out)
+    folder = f"{target.rstrip('/')}/publish_id={publish_id}"
+    if path_exists(out.sparkSession, f"{folder}/_SUCCESS"):
+        return
+    order = spread_key(out, "timestamp")
     (
         out.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .write.mode("overwrite")
-        .parquet(f"{target.rstrip('/')}/publish_id={publish_id}")
+        .parquet(folder)
     )
 
 
@@ -213,11 +226,6 @@ MALFORMED = "malformed"
 NOT_AN_OBJECT = "not an object"
 NO_TRIP_FIELDS = "no trip fields"
 
-# Bare NaN as a JSON number, which the lenient decoder accepts; replaced by
-# null before the strict validity test.
-_BARE_NAN = r"([:\[,]\s*)NaN(\s*[,\]\}])"
-
-
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Add ``reason`` (null for a readable trip) and ``value_text``.
 
@@ -227,16 +235,12 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     """
     trips = parse_trips(messages, keep=["value", "partition", "offset", "timestamp"])
     text = message_text("value")
-    utf8_ok = F.is_valid_utf8(text)
-    # An object (possibly holding bare NaN) parses as a map; other JSON kinds
-    # and broken text do not.
-    is_object = F.from_json(text, "map<string,string>").isNotNull()
-    strict = F.try_parse_json(F.regexp_replace(text, _BARE_NAN, "$1null$2"))
+    # An object parses as a map; other JSON kinds and broken text do not.
+    is_object = F.from_json(json_object_text(text), "map<string,string>", STRICT).isNotNull()
     reason = (
         F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
-        .when(~utf8_ok, F.lit(MALFORMED))
         .when(is_object, F.when(~any_field_set(trips), F.lit(NO_TRIP_FIELDS)))
-        .when(strict.isNotNull(), F.lit(NOT_AN_OBJECT))
+        .when(is_json(text), F.lit(NOT_AN_OBJECT))
         .otherwise(F.lit(MALFORMED))
     )
     return trips.withColumns(
@@ -307,12 +311,13 @@ def read_published(spark: SparkSession, target: str) -> DataFrame:
 
 
 def write_slices(sliced: DataFrame, target: str) -> None:
-    """Write one folder per slice (``slice=N``), ready to be fed in order."""
+    """Write one folder per slice (``slice=N``), ready to be fed in order; other slices stay."""
     # Range partitioning on (slice, timestamp, tie-breakers) spreads a busy
     # slice, or a busy broker instant, over several tasks instead of one.
     (
         sliced.repartitionByRange(F.col("slice"), F.col("timestamp"), *tie_breakers(sliced))
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("slice")
         .parquet(target)
     )

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.functions.json import is_json
+from meterline.sources.messages import publish_messages
+
 TRIPS_ENDPOINT = "/trips"
 TRIP_ENDPOINT = "/trip"
 
@@ -14,9 +17,8 @@ def _elements(uploads: DataFrame) -> DataFrame:
     (to know each element's kind) and as raw JSON text (to keep numbers as
     written). A ``/trip`` body is wrapped into a one-element array; a body
     that does not parse as the endpoint requires gives null arrays."""
-    body = F.when(
-        F.col("endpoint") == TRIP_ENDPOINT, F.concat(F.lit("["), F.col("payload"), F.lit("]"))
-    ).otherwise(F.col("payload"))
+    whole = F.when(is_json(F.col("payload")), F.col("payload"))
+    body = F.when(F.col("endpoint") == TRIP_ENDPOINT, F.concat(F.lit("["), whole, F.lit("]"))).otherwise(whole)
     as_variant = F.from_json(body, "array<variant>")
     as_text = F.from_json(body, "array<string>")
     df = uploads.withColumn("_elems", as_variant).withColumn("_texts", as_text)
@@ -81,7 +83,9 @@ def publish_uploads(uploads: DataFrame, topic: str, *, publish_id: str) -> None:
     """Append every element of every accepted upload to the trip topic as
     its own message, stamped with the upload's arrival time. Rejected bodies
     produce no message and do not stop the job."""
-    from meterline.sources.messages import publish_messages
+    publish_split(split_batches(uploads), topic, publish_id=publish_id)
+
 
-    messages = split_batches(uploads).select("key", "value", F.col("received_at").alias("timestamp"))
-    publish_messages(messages, topic, publish_id=publish_id)
+def publish_split(split: DataFrame, topic: str, *, publish_id: str) -> None:
+    """Append messages that ``split_batches`` made to the trip topic."""
+    publish_messages(split.select("key", "value", F.col("received_at").alias("timestamp")), topic, publish_id=publish_id)

@@ -3,12 +3,14 @@
 Update mode emits a group's full new value whenever it changes, so appending
 would count a group twice. Each micro-batch therefore goes to its own
 ``changes/batch_id=N`` folder, which a retry of the same batch overwrites;
-readers keep, per key, the row of the greatest batch id. A stored change
-feed that spans many batches is appended as one ``loads/load=...`` folder
-whose rows keep their batch ids, so folders and files follow the number of
-loads and tasks rather than the number of batch ids. ``compact`` writes the
-current rows as a snapshot so later reads only combine the newest snapshot
-with the batches after it, which keeps the files a read touches bounded.
+readers keep, per key, the row of the greatest batch id. A stored change feed
+that spans many batches is appended as one ``loads/load=...`` folder whose
+rows keep their batch ids, and so is a correction, which wins over the batches
+before it and yields to those after it.
+
+``compact`` writes the current rows as a snapshot, together with the names of
+the folders that it covers. Later reads combine the newest snapshot with every
+folder that it doesn't cover, whatever batch ids that folder holds.
 Batch ids restart with a new checkpoint, so a table and its checkpoint are
 reset together.
 """
@@ -18,49 +20,29 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterline.session import fs_and_path, list_dirs, path_exists
 
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_and_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    fs, hpath = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
-
-
-def latest_by_key(df: DataFrame, key: list[str], order: str = "batch_id") -> DataFrame:
+def latest_by_key(df: DataFrame, key: list[str] | tuple[str, ...], order: str | Column = "batch_id") -> DataFrame:
     """Per key (nulls equal), the row with the greatest ``order`` value.
 
     ``max_by`` aggregates partially in every task before the shuffle, so a
-    key written many times never gathers its rows in one place.
+    key written many times never gathers its rows in one place. The key comes
+    from the grouping itself, so filters on it reach the scan.
     """
-    cols = df.columns
-    return (
-        df.groupBy(*key)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("_latest"))
-        .select("_latest.*")
-    )
+    rest = [c for c in df.columns if c not in key]
+    latest = df.groupBy(*key).agg(F.max_by(F.struct(*rest), order).alias("_latest"))
+    return latest.select(*[F.col(c) if c in key else F.col(f"_latest.{c}").alias(c) for c in df.columns])
 
 
 def count_data_files(spark: SparkSession, path: str) -> int:
     """Data files under ``path`` (recursive; names starting with _ or . are
     metadata and not counted)."""
-    fs, hpath = _fs_and_path(spark, path)
+    fs, hpath = fs_and_path(spark, path)
     if not fs.exists(hpath):
         return 0
     it = fs.listFiles(hpath, True)
@@ -72,6 +54,15 @@ def count_data_files(spark: SparkSession, path: str) -> int:
     return n
 
 
+# What a stored row carries besides the table's columns: its place in the order
+# of writes, and whether a correction removed the key.
+ORDER_FIELDS = [
+    T.StructField("batch_id", T.LongType(), True),
+    T.StructField("revision", T.LongType(), True),
+    T.StructField("removed", T.BooleanType(), True),
+]
+
+
 class KeyedTable:
     """A result table keyed by ``key``, fed by ``write_batch``."""
 
@@ -79,6 +70,8 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.key = list(key)
         self.schema = schema
+        # Folders that this object wrote, which it may remove once they are covered.
+        self._own: set[str] = set()
 
     @property
     def changes_path(self) -> str:
@@ -99,102 +92,125 @@ class KeyedTable:
         folder, so it changes nothing. A failed write raises and fails the
         query instead of committing a lost batch.
         """
-        batch = batch.select(*[f.name for f in self.schema.fields])
+        batch = batch.select(*self.schema.names)
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if batch.isEmpty():
                 return
-            batch.write.mode("overwrite").parquet(f"{self.changes_path}/batch_id={int(batch_id)}")
+            name = f"changes/batch_id={int(batch_id)}"
+            batch.write.mode("overwrite").parquet(f"{self.path}/{name}")
+            self._own.add(name)
         finally:
             batch.unpersist()
 
     def write_feed(self, feed: DataFrame, batch_col: str = "batch_id") -> None:
-        """Store a change feed that carries its own batch ids.
+        """Store a change feed that carries its own batch ids, as one load folder.
 
-        The feed is written in one pass as a new load folder; its rows keep
-        their batch ids and are sorted by them within each file, so a read
-        after a snapshot skips row groups by their batch-id statistics. A
-        batch id always stands for the same rows (as a streaming query's
+        A batch id always stands for the same rows (as a streaming query's
         micro-batches do), so loading a batch again only adds copies that the
-        per-key resolution cannot tell apart: replaying changes nothing, and
-        ``compact`` folds the copies into one snapshot row.
+        per-key resolution cannot tell apart.
         """
-        cols = [f.name for f in self.schema.fields]
-        rows = feed.select(*cols, F.col(batch_col).cast("bigint").alias("batch_id"))
-        rows.sortWithinPartitions("batch_id").write.mode("overwrite").parquet(
-            f"{self.loads_path}/load={uuid.uuid4().hex}"
-        )
-
-    def _with_batch_id(self) -> T.StructType:
-        return T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
+        rows = feed.select(*self.schema.names, F.col(batch_col).cast("bigint").alias("batch_id"))
+        self._load(rows.withColumns({"revision": F.lit(0).cast("bigint"), "removed": F.lit(False)}))
 
-    def _latest_snapshot(self, spark: SparkSession) -> int | None:
-        ids = [int(n.split("=", 1)[1]) for n in list_dirs(spark, self.snapshots_path) if n.startswith("through=")]
-        return max(ids) if ids else None
+    def correct(self, rows: DataFrame, scope: list[str] | tuple[str, ...]) -> None:
+        """Replace the current rows that share a value of ``scope`` with one of ``rows``.
 
-    def history(self, spark: SparkSession) -> DataFrame:
-        """Rows the current state is resolved from, with ``batch_id``."""
-        through = self._latest_snapshot(spark)
-        cols = [f.name for f in self.schema.fields] + ["batch_id"]
+        Later micro-batches still win for the keys that they change.
+        """
+        spark = rows.sparkSession
+        rows = rows.select(*self.schema.names)
+        same = lambda other, cols: [rows[c].eqNullSafe(other[c]) for c in cols]
+        current = self.current(spark)
+        replaced = current.join(rows.select(*scope).distinct(), list(scope), "left_semi")
+        replaced = replaced.join(rows, same(replaced, self.key), "left_anti").select(*self.schema.names)
+        newest = self.history(spark).agg(F.max(F.struct("batch_id", "revision")).alias("at")).first()["at"]
+        batch_id, revision = (newest["batch_id"], newest["revision"] + 1) if newest else (-1, 1)
+        order = {"batch_id": F.lit(batch_id).cast("bigint"), "revision": F.lit(revision).cast("bigint")}
+        gone = replaced.withColumns({**order, "removed": F.lit(True)})
+        self._load(rows.withColumns({**order, "removed": F.lit(False)}).unionByName(gone))
+
+    def _load(self, rows: DataFrame) -> None:
+        name = f"loads/load={uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{name}")
+        self._own.add(name)
+
+    def _snapshot(self, spark: SparkSession) -> tuple[str | None, set[str]]:
+        """The newest finished snapshot and the folders it covers."""
+        # The list of covered folders is written last, so it marks a snapshot as finished.
+        for name in sorted(list_dirs(spark, self.snapshots_path), reverse=True):
+            covered = f"{self.snapshots_path}/{name}/covered"
+            if path_exists(spark, f"{covered}/_SUCCESS"):
+                return name, {r["folder"] for r in spark.read.schema("folder string").parquet(covered).collect()}
+        return None, set()
+
+    def _folders(self, spark: SparkSession) -> set[str]:
+        """Finished change and load folders."""
+        found = {f"{top}/{n}" for top in ("changes", "loads") for n in list_dirs(spark, f"{self.path}/{top}") if "=" in n}
+        return {f for f in found if path_exists(spark, f"{self.path}/{f}/_SUCCESS")}
+
+    def _history(self, spark: SparkSession, snapshot: str | None, folders: set[str]) -> DataFrame:
+        stored = T.StructType([*self.schema.fields, *ORDER_FIELDS])
         parts = []
-        if through is not None:
-            snap = spark.read.schema(self._with_batch_id()).parquet(
-                f"{self.snapshots_path}/through={through}"
-            )
-            parts.append(snap.select(*cols))
-        if path_exists(spark, self.changes_path):
-            changes = spark.read.schema(self.schema).option("basePath", self.changes_path)
-            changes = changes.parquet(self.changes_path).withColumn("batch_id", F.col("batch_id").cast("bigint"))
-            if through is not None:
-                changes = changes.filter(F.col("batch_id") > through)
-            parts.append(changes.select(*cols))
-        if any(n.startswith("load=") for n in list_dirs(spark, self.loads_path)):
-            loads = spark.read.schema(self._with_batch_id()).parquet(self.loads_path)
-            if through is not None:
-                loads = loads.filter(F.col("batch_id") > through)
-            parts.append(loads.select(*cols))
+        loads = [f"{self.path}/{f}" for f in sorted(folders) if f.startswith("loads/")]
+        if snapshot:
+            loads.append(f"{self.snapshots_path}/{snapshot}/rows")
+        if loads:
+            parts.append(spark.read.schema(stored).parquet(*loads))
+        changes = [f"{self.path}/{f}" for f in sorted(folders) if f.startswith("changes/")]
+        if changes:
+            rows = spark.read.schema(self.schema).option("basePath", self.changes_path).parquet(*changes)
+            order = {"batch_id": F.col("batch_id").cast("bigint"), "revision": F.lit(0).cast("bigint"), "removed": F.lit(False)}
+            parts.append(rows.withColumns(order).select(*stored.names))
         if not parts:
-            return spark.createDataFrame([], self._with_batch_id())
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+            return spark.createDataFrame([], stored)
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def history(self, spark: SparkSession) -> DataFrame:
+        """Rows the current state is resolved from, with their place in the order of writes."""
+        snapshot, covered = self._snapshot(spark)
+        return self._history(spark, snapshot, self._folders(spark) - covered)
+
+    def _latest(self, history: DataFrame) -> DataFrame:
+        return latest_by_key(history, self.key, F.struct("batch_id", "revision"))
 
     def current(self, spark: SparkSession, *, with_batch_id: bool = False) -> DataFrame:
         """The table's current rows: per key, the last write wins."""
-        latest = latest_by_key(self.history(spark), self.key)
-        cols = [f.name for f in self.schema.fields] + (["batch_id"] if with_batch_id else [])
-        return latest.select(*cols)
+        cols = self.schema.names + (["batch_id"] if with_batch_id else [])
+        return self._latest(self.history(spark)).filter(~F.col("removed")).select(*cols)
 
     def read_cost(self, spark: SparkSession) -> tuple[int, int, int]:
-        """(change folders, data files, rows) that a read of the current
-        rows touches: the newest snapshot, the change folders after it and
-        every load folder (whose rows up to the snapshot are skipped)."""
-        through = self._latest_snapshot(spark)
-        folders = []
-        for name in list_dirs(spark, self.changes_path):
-            if name.startswith("batch_id=") and (through is None or int(name.split("=", 1)[1]) > through):
-                folders.append(f"{self.changes_path}/{name}")
-        folders += [f"{self.loads_path}/{n}" for n in list_dirs(spark, self.loads_path) if n.startswith("load=")]
-        paths = folders + ([f"{self.snapshots_path}/through={through}"] if through is not None else [])
+        """(folders, data files, rows) that a read of the current rows touches
+        besides and including the newest snapshot."""
+        snapshot, covered = self._snapshot(spark)
+        folders = self._folders(spark) - covered
+        paths = [f"{self.path}/{f}" for f in folders]
+        if snapshot:
+            paths.append(f"{self.snapshots_path}/{snapshot}/rows")
         files = sum(count_data_files(spark, p) for p in paths)
-        return len(folders), files, self.history(spark).count()
+        return len(folders), files, self._history(spark, snapshot, folders).count()
 
-    def compact(self, spark: SparkSession) -> int | None:
-        """Write the current rows as a snapshot through the newest batch id.
+    def compact(self, spark: SparkSession) -> str | None:
+        """Write the current rows as a snapshot, unless the newest one is still current.
 
-        When nothing newer than the latest snapshot has been stored, that
-        snapshot is already current and is kept as it is.
+        Folders that the snapshot before this one covered, and that this object
+        wrote, are removed: no read that starts now needs them, and reads under
+        way keep what the last snapshot covered. Returns the snapshot's name.
         """
-        through = self._latest_snapshot(spark)
-        rows = self.current(spark, with_batch_id=True)
-        newest = rows.agg(F.max("batch_id")).first()[0]
-        if newest is None:
-            return None
-        if through is not None and newest <= through:
-            return through
-        rows.write.mode("overwrite").parquet(f"{self.snapshots_path}/through={int(newest)}")
-        return int(newest)
+        snapshot, covered = self._snapshot(spark)
+        present = self._folders(spark)
+        if not present - covered:
+            return snapshot
+        name = f"n={int(snapshot.split('=')[1]) + 1 if snapshot else 0:09d}"
+        path = f"{self.snapshots_path}/{name}"
+        self._latest(self._history(spark, snapshot, present - covered)).write.mode("overwrite").parquet(f"{path}/rows")
+        names = spark.createDataFrame([(f,) for f in sorted(present)], "folder string")
+        names.coalesce(1).write.mode("overwrite").parquet(f"{path}/covered")
+        for folder in covered & self._own:
+            fs, hpath = fs_and_path(spark, f"{self.path}/{folder}")
+            fs.delete(hpath, True)
+            self._own.discard(folder)
+        return name
 
 
 def _schema_of(df: DataFrame) -> T.StructType:

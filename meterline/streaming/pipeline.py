@@ -10,12 +10,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from meterline import rules as R
 from meterline.operators.enrich import enrich_trips
 from meterline.operators.metrics import FAMILIES, RESULT_TABLES
-from meterline.sources.messages import parse_trips, read_messages
+from meterline.schemas import TRIP_SCHEMA
+from meterline.sources import archive
+from meterline.sources.messages import backfill_slices, parse_trips, read_messages, write_slices
 from meterline.streaming.keyed_table import KeyedTable, keyed_table_for
 
 
@@ -79,25 +82,29 @@ def start_archive(
     every: str = "30 seconds",
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append kept trips as Parquet partitioned by ``event_date``.
-
-    The file sink commits each batch through its own log, so a retried batch
-    writes no row twice and readers only see committed files.
-    """
+    """Append kept trips to the archive; a retried batch replaces its own rows."""
     writer = (
-        enriched.writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy("event_date")
-        .option("path", path)
+        enriched.writeStream.outputMode("append")
+        .foreachBatch(lambda batch, batch_id: archive.append_batch(batch, path, batch_id))
         .option("checkpointLocation", checkpoint)
     )
-    writer = _trigger(writer, trigger or {"processingTime": every})
-    return writer.start()
+    return _trigger(writer, trigger or {"processingTime": every}).start()
+
 
+def table_aggregate(enriched: DataFrame, table: str) -> tuple[DataFrame, tuple[str, ...]]:
+    """The rows and key of a result table or of an earlier job's table."""
+    if table in RESULT_TABLES:
+        family, grain = RESULT_TABLES[table]
+        return FAMILIES[family].build(enriched, grain), FAMILIES[family].key
+    return FAMILIES[table].build(enriched), FAMILIES[table].key
 
-def table_schema_and_aggregate(enriched: DataFrame, table: str) -> DataFrame:
-    family, grain = RESULT_TABLES[table]
-    return FAMILIES[family].build(enriched, grain)
+
+def open_table(spark: SparkSession, root: str, table: str) -> KeyedTable:
+    """The stored result table ``table`` of a pipeline or incremental run under ``root``."""
+    trips = T.StructType([*TRIP_SCHEMA.fields, T.StructField("kafka_timestamp", T.TimestampType(), True)])
+    rules = R.CURRENT if table in RESULT_TABLES else R.LEGACY
+    rows, key = table_aggregate(enrich_trips(spark.createDataFrame([], trips), None, rules), table)
+    return keyed_table_for(rows, f"{root}/tables/{table}", key)
 
 
 def start_result_table(
@@ -116,9 +123,7 @@ def start_result_table(
     registered aggregate for custom tables.
     """
     if build is None:
-        aggregate = table_schema_and_aggregate(enriched, table)
-        family = FAMILIES[RESULT_TABLES[table][0]]
-        key = family.key
+        aggregate, key = table_aggregate(enriched, table)
     else:
         aggregate = build(enriched)
     kt = keyed_table_for(aggregate, f"{root}/tables/{table}", key)
@@ -129,12 +134,12 @@ def start_result_table(
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for every query; the first failure is raised, none is missed."""
-    for q in queries:
-        q.awaitTermination()
-    for q in queries:
-        if q.exception() is not None:
-            raise RuntimeError(f"streaming query {q.name or q.id} failed: {q.exception()}")
+    """Wait for every query; the first to fail is raised while the others still run."""
+    waiting = list(queries)
+    while waiting:
+        for query in waiting:
+            query.awaitTermination(0.2)
+        waiting = [q for q in waiting if q.isActive]
 
 
 def run_available(
@@ -146,18 +151,20 @@ def run_available(
     *,
     rules: R.TripRules = R.CURRENT,
     watermark: str | None = "rule",
+    **source_options,
 ) -> dict[str, KeyedTable]:
     """Process what has arrived at ``source`` into ``tables``, then stop.
 
     One available-now query per table, each with its own checkpoint under
     ``root``; a rerun reads only records not consumed before, and a run with
     no new records changes nothing. With ``watermark=None`` (the daily
-    tables) every kept trip counts however late.
+    tables) every kept trip counts however late. ``source_options`` are those
+    of ``enriched_stream``: Kafka options and the files taken per batch.
     """
     started = []
     out = {}
     for table in tables:
-        enriched = enriched_stream(spark, source, zones, rules, watermark=watermark)
+        enriched = enriched_stream(spark, source, zones, rules, watermark=watermark, **source_options)
         q, kt = start_result_table(enriched, table, root, trigger={"availableNow": True})
         started.append(q)
         out[table] = kt
@@ -178,6 +185,7 @@ STREAM_TABLES = [
     "peak_analysis_15m",
     "payment_analysis_15m",
 ]
+LEGACY_TABLES = ["demand_dynamics", "operational_efficiency", "rider_behavior"]
 DAILY_TABLES = ["zone_performance_1d", "global_kpis_1d", "peak_analysis_1d", "payment_analysis_1d"]
 
 
@@ -188,25 +196,29 @@ def start_pipeline(
     root: str,
     *,
     tables: list[str] | None = None,
-    archive: bool = True,
+    with_archive: bool = True,
+    rules: R.TripRules = R.CURRENT,
     trigger: dict | None = None,
     archive_every: str = "30 seconds",
+    **source_options,
 ) -> list[StreamingQuery]:
     """Fan one enriched stream out to the archive and the result tables.
 
-    Returns the started queries; use ``spark.streams.awaitAnyTermination()``
-    (or ``await_all``) so that a failing query is never missed.
+    ``tables`` default to those of the rule set: ``STREAM_TABLES``, or
+    ``LEGACY_TABLES`` under ``LEGACY``. ``source_options`` are those of
+    ``enriched_stream``. Returns the started queries; ``await_all`` raises as
+    soon as one fails. Read a table with ``open_table(spark, root, name)``.
     """
     queries = []
-    if archive:
-        enriched = enriched_stream(spark, source, zones)
+    if with_archive:
+        enriched = enriched_stream(spark, source, zones, rules, **source_options)
         queries.append(
             start_archive(
                 enriched, f"{root}/archive", f"{root}/checkpoints/archive", every=archive_every, trigger=trigger
             )
         )
-    for table in tables or STREAM_TABLES:
-        enriched = enriched_stream(spark, source, zones)
+    for table in tables or (LEGACY_TABLES if rules is R.LEGACY else STREAM_TABLES):
+        enriched = enriched_stream(spark, source, zones, rules, **source_options)
         q, _ = start_result_table(enriched, table, root, trigger=trigger)
         queries.append(q)
     return queries
@@ -226,14 +238,12 @@ def replay_tables_in_parts(
     """Replay the topic through the streams of ``tables`` in arrival-ordered parts.
 
     Messages are cut into slices of arrival time and the slices into
-    ``parts`` consecutive ranges. Each range is appended to the streams'
-    input folder, then every query is started from its checkpoint, runs what
+    ``parts`` consecutive ranges. The slices of each range are written to the
+    streams' input folder, then every query is started from its checkpoint, runs what
     is available and stops, as after a stop or crash. The watermark of a run
     comes from the parts before it, so a trip arriving after its window's
     end has passed the watermark is dropped. Returns the tables.
     """
-    from meterline.sources.messages import backfill_slices
-
     sliced = backfill_slices(messages, slice_seconds)
     lo, hi = sliced.agg(F.min("slice"), F.max("slice")).first()
     topic = f"{root}/topic"
@@ -242,12 +252,12 @@ def replay_tables_in_parts(
     if lo is not None:
         width = (hi - lo) // parts + 1
         bounds = [(lo + i * width, lo + (i + 1) * width) for i in range(parts)]
-    for i, (a, b) in enumerate(bounds):
-        part = sliced.filter((F.col("slice") >= a) & (F.col("slice") < b)).drop("slice")
-        part.write.mode("overwrite").parquet(f"{topic}/part-{i:05d}")
-        out = run_available(spark, f"{topic}/*", zones, tables, root, watermark=watermark)
+    for a, b in bounds:
+        part = sliced.filter((F.col("slice") >= a) & (F.col("slice") < b))
+        write_slices(part, topic)
+        out = run_available(spark, f"{topic}/slice=*", zones, tables, root, watermark=watermark)
     if out is None:
-        out = run_available(spark, f"{topic}/*", zones, tables, root, watermark=watermark)
+        out = run_available(spark, f"{topic}/slice=*", zones, tables, root, watermark=watermark)
     return out
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.functions.order import spread_key
-from meterline.session import use_utc
+from meterline.session import run_folder, use_utc
 
 
 def table_path(folder: str, name: str) -> str:
@@ -28,3 +28,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
         .partitionBy(*partition_cols)
         .parquet(path)
     )
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared checkpoint folder and read it back,
+    for rows that a job uses several times."""
+    path = run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

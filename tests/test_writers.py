@@ -32,10 +32,10 @@ def _files(root: str) -> dict[str, float]:
 def test_prepare_months_writes_each_month_once_in_dropoff_order(spark, sf_small):
     records = P.trip_records(spark, sf_small)
     root = tempfile.mkdtemp(prefix="run-prepared-") + "/prepared"
-    counts = TS.prepare_months(records, root).collect()[0]
+    counts = TS.prepare_months(records, root).collect()
     expected = TS.filter_month(records)
-    assert counts.rows_before == records.count()
-    assert counts.rows_after == expected.count()
+    assert sum(c.rows_before for c in counts) == records.count()
+    assert sum(c.rows_after for c in counts) == expected.count()
     months = TS.prepared_months(spark, root)
     assert months == sorted(r.month for r in expected.select("month").distinct().collect())
     schema = T.StructType(list(records.schema.fields) + [T.StructField("month", T.StringType(), True)])
@@ -149,14 +149,14 @@ def test_feed_table_replay_and_compaction_keep_the_current_rows(spark, sf_small)
     first_batch = feed.agg(F.min("batch_id")).first()[0]
     table.write_feed(feed.filter(F.col("batch_id") == first_batch))
     assert sorted(map(tuple, S.stored_current_rows(spark, table).collect()), key=repr) == expected
-    through = table.compact(spark)
-    assert through == feed.agg(F.max("batch_id")).first()[0]
+    table.compact(spark)
     assert sorted(map(tuple, S.stored_current_rows(spark, table).collect()), key=repr) == expected
 
 
 def test_feed_table_folders_follow_loads_not_batch_ids(spark, sf_small):
     from meterline.operators import serving as S
-    from meterline.streaming.keyed_table import count_data_files, list_dirs
+    from meterline.session import list_dirs
+    from meterline.streaming.keyed_table import count_data_files
 
     feed = P.metric_updates(spark, sf_small)
     batches = feed.select("batch_id").distinct().count()
@@ -213,6 +213,6 @@ def test_archive_write_spreads_one_busy_date_over_tasks(spark, sf_small):
         A.write_archive(kept, path)
     finally:
         spark.conf.set(key, old)
-    files = [n for n in os.listdir(f"{path}/event_date=2025-08-02") if n.endswith(".parquet")]
+    files = [f for f in _files(path) if "event_date=2025-08-02" in f]
     assert len(files) > 1
     assert A.read_archive(spark, path).count() == kept.count()
