@@ -96,18 +96,35 @@ def plan_sequences(histogram: dict[int, int], capacity: int = SEQUENCE_TOKENS) -
     return runs
 
 
+NUMBERS = "_part int, _nth long"
+
+
+def numbering(capacity: int):
+    """Adds to batches of pieces the task, and each piece's number among those of its length there."""
+    part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64)
+
+    def add(batch: pd.DataFrame) -> pd.DataFrame:
+        length = batch["length"].to_numpy()
+        nth = seen[length] + batch.groupby("length").cumcount().to_numpy()
+        np.add.at(seen, length, 1)
+        return batch.assign(_part=part, _nth=nth)
+
+    return add
+
+
 def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
     """Token ids of every document, cut into pieces of at most ``capacity``.
 
     Returns doc_id, piece, start, length and ids (little-endian unsigned
     32-bit integers). Each document ends with ``end_id``; null and empty texts
     are that id alone. Only longer documents are cut, and only their first
-    piece may be shorter than ``capacity``.
+    piece may be shorter than ``capacity``. Two more columns number the pieces
+    for ``pack``, which drops them.
     """
     path, end = vocabulary_path(tokenizer), int(end_id).to_bytes(4, "little")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(path).encode
+        encode, number = encoder(path).encode, numbering(capacity)
         for batch in batches:
             rows = []
             for k, text in enumerate(batch["text"]):
@@ -120,10 +137,10 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
                     start, stop, piece = stop, stop + capacity, piece + 1
             made = pd.DataFrame(rows, columns=["row", "piece", "start", "length", "ids"])
             made.insert(0, "doc_id", batch["doc_id"].take(made.pop("row")).to_numpy())
-            yield made
+            yield number(made)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return text_table(docs).mapInPandas(cut, f"doc_id {kind}, piece int, start long, length long, ids binary")
+    return text_table(docs).mapInPandas(cut, f"doc_id {kind}, piece int, start long, length long, ids binary, {NUMBERS}")
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -133,16 +150,10 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     and repeated rows each get a place of their own; no pieces give no rows.
     """
 
-    def numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64)
-        for batch in batches:
-            length = batch["length"].to_numpy()
-            nth = seen[length] + batch.groupby("length").cumcount().to_numpy()
-            seen += np.bincount(length, minlength=capacity + 1)
-            yield batch.assign(_part=part, _nth=nth)
-
-    schema = re.sub(r"^struct<(.*)>$", r"\1", pieces.schema.simpleString())
-    pieces = stored(pieces.mapInPandas(numbered, f"{schema}, _part int, _nth long"), "pieces")
+    if "_nth" not in pieces.columns:
+        schema = re.sub(r"^struct<(.*)>$", r"\1", pieces.schema.simpleString())
+        pieces = pieces.mapInPandas(lambda batches: map(numbering(capacity), batches), f"{schema}, {NUMBERS}")
+    pieces = stored(pieces, "pieces")
     counts = stored(pieces.groupBy("_part", "length").agg(F.count("*").alias("n")), "lengths")
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     earlier = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -164,4 +175,4 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every piece of ``documents`` in sequences of 2048 tokens."""
     pieces = token_pieces(read_table(spark, tables_dir, "documents"))
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "_part", "_nth"))

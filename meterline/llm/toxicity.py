@@ -9,9 +9,9 @@ negative, which would mean overfitting.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from math import exp, sqrt
 from zlib import crc32
 
@@ -28,6 +28,8 @@ MAX_TOXIC, MAX_UNLABELLED = 10_000, 20_000
 #: Word parts in a classifier, and how far apart their shares must be, in standard errors.
 MAX_FEATURES, LEAST_DIFFERENCE = 10_000, 6.0
 LEAST_TEXTS = 3
+#: Features that a task counts before it passes them on.
+COUNTED_TOGETHER = 500_000
 STEPS, STEP_SIZE, DECAY = 400, 0.05, 1e-4
 THRESHOLD = 0.3
 #: Learning leaves out ids whose checksum has this remainder, to measure on.
@@ -36,21 +38,18 @@ HELD_OUT_OF, HELD_OUT = 4, 2
 _WORD = re.compile(rb"[a-z\x80-\xff]+")
 
 
-@lru_cache(maxsize=200_000)
+@lru_cache(maxsize=20_000)
 def word_features(word: bytes) -> tuple[int, ...]:
     """Hashes of the whole word and of its beginnings."""
     marked = b"<" + word + b">"
     return tuple({crc32(marked), *(crc32(marked[:k]) for k in range(4, min(len(marked), 10)))})
 
 
-def text_features(text: str | None) -> tuple[int, Counter]:
-    """Number of words, and how often each feature occurs."""
+def text_features(text: str | None) -> tuple[int, np.ndarray, np.ndarray]:
+    """Number of words, distinct features in order, and how often each occurs."""
     words = _WORD.findall((text or "").encode().lower())
-    found: Counter = Counter()
-    for word, n in Counter(words).items():
-        for feature in word_features(word):
-            found[feature] += n
-    return len(words), found
+    every = np.fromiter(chain.from_iterable(map(word_features, words)), dtype=np.int64)
+    return len(words), *np.unique(every, return_counts=True)
 
 
 class ToxicityModel:
@@ -62,7 +61,7 @@ class ToxicityModel:
     def score(self, texts: pd.Series) -> pd.Series:
         """Probability that each text is toxic; null and empty texts get that of a text without known words."""
         weight = self.weights.get
-        of_word = lru_cache(maxsize=200_000)(lambda w: sum(weight(f, 0.0) for f in word_features(w)))
+        of_word = lru_cache(maxsize=50_000)(lambda w: sum(weight(f, 0.0) for f in word_features(w)))
         scores = []
         for text in texts:
             words = _WORD.findall((text or "").encode().lower())
@@ -119,9 +118,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     if not share:
         return ToxicityModel({}, -5.0)
     toxic, _ = _chosen(known.filter("toxic = 1").select("doc_id"), MAX_TOXIC)
+    # About MAX_TOXIC ids at most: small enough for every executor.
     unlabelled, _ = _chosen(docs, MAX_UNLABELLED)
     sample = stored(
-        docs.join(toxic, "doc_id", "left_semi").select(F.lit(True).alias("toxic"), "text")
+        docs.join(F.broadcast(toxic), "doc_id", "left_semi").select(F.lit(True).alias("toxic"), "text")
         .union(unlabelled.select(F.lit(False), "text")),
         "sample",
     )
@@ -132,8 +132,14 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     def text_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for kind, texts in batch.groupby("toxic")["text"]:
-                found = Counter(f for t in texts for f in text_features(t)[1])
-                yield pd.DataFrame({"feature": list(found), "toxic": bool(kind), "n": list(found.values())})
+                found, size = [], 0
+                for k, text in enumerate(texts, 1):
+                    found.append(text_features(text)[1])
+                    size += len(found[-1])
+                    if size > COUNTED_TOGETHER or k == len(texts):
+                        features, n = np.unique(np.concatenate(found), return_counts=True)
+                        yield pd.DataFrame({"feature": features, "toxic": bool(kind), "n": n})
+                        found, size = [], 0
 
     counts = sample.mapInPandas(text_counts, "feature long, toxic boolean, n long").groupBy("feature").agg(
         F.sum(F.expr("if(toxic, n, 0)")).alias("p"), F.sum(F.expr("if(toxic, 0, n)")).alias("u")
@@ -142,15 +148,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     difference = (p - u) / F.sqrt(u * (1 - u) / sizes[True] + 1 / sizes[True] ** 2)
     telling = counts.filter(F.col("p") >= LEAST_TEXTS).select("feature", difference.alias("z"))
     telling = telling.filter(F.col("z") > LEAST_DIFFERENCE).orderBy(F.desc("z"), "feature").limit(MAX_FEATURES)
-    column = {r["feature"]: k for k, r in enumerate(telling.collect())}
+    chosen = np.sort(np.array([r["feature"] for r in telling.collect()], dtype=np.int64))
 
     def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for toxic, text in zip(batch["toxic"], batch["text"]):
-                n, found = text_features(text)
-                known = [f for f in found if f in column]
-                rows.append((toxic, [column[f] for f in known], [found[f] / sqrt(n) for f in known]))
+                n, found, times = text_features(text)
+                known = np.isin(found, chosen, assume_unique=True)
+                rows.append((toxic, np.searchsorted(chosen, found[known]), times[known] / sqrt(max(1, n))))
             yield pd.DataFrame(rows, columns=["toxic", "columns", "values"])
 
     parts = {True: [], False: []}
@@ -161,8 +167,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         index = np.repeat(np.arange(len(rows)), [len(c) for c, _ in rows])
         return index, np.concatenate([c for c, _ in rows]), np.concatenate([v for _, v in rows]), len(rows)
 
-    weights, bias = fit_weights(matrix(parts[True]), matrix(parts[False]), len(column), float(share))
-    return ToxicityModel({f: float(weights[k]) for f, k in column.items()}, bias)
+    weights, bias = fit_weights(matrix(parts[True]), matrix(parts[False]), len(chosen), float(share))
+    return ToxicityModel(dict(zip(chosen.tolist(), weights.tolist())), bias)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -64,5 +64,12 @@ def test_documents_come_back_whole(spark):
     assert len(by_sequence) == len(plain_best_fit([r.length for r in rows], 256))
 
 
+def test_pieces_from_elsewhere_keep_their_columns(spark):
+    rows = [(f"p{k}", 1 + k % 7) for k in range(100)]
+    packed = packing.pack(spark.createDataFrame(rows, "name string, length long"), 8).collect()
+    assert sorted((r.name, r.length) for r in packed) == sorted(rows)
+    assert len({r.sequence_id for r in packed}) == len(plain_best_fit([n for _, n in rows], 8))
+
+
 def test_no_documents_make_no_sequences(spark):
     assert packing.pack(packing.token_pieces(docs(spark, []))).count() == 0
