@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm import decontaminate, packing, pii, simhash, toxicity
-from meterline.llm.storage import stored
+from meterline.llm.storage import limit_batches, stored
 from meterline.tables import read_table
 
 
@@ -29,12 +29,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without a passage of the ``benchmark`` table."""
+    limit_batches(spark)
     windows = decontaminate.item_windows(read_table(spark, tables_dir, "benchmark"))
     return docs.filter(decontaminate.benchmark_hits(F.col("text"), windows)["n_hit"] == 0)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with ``<email>`` and the like in place of personal data."""
+    limit_batches(spark)
     field = pii.ShapeField(pii.labelled_sentences())
     masked = docs.withColumn("text", pii.redacted(F.col("text"), field))
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
