@@ -22,7 +22,7 @@ from meterline.tables import read_table
 KINDS = ("email", "ip", "card", "phone")
 #: Outside, then the first and the following tokens of each kind.
 STATES = ("O", *(f"{at}-{kind}" for kind in KINDS for at in "BI"))
-#: Every kind holds a digit or an @, so the field reads what lies this close to one.
+#: Every kind holds a digit, an @ or a word for it, so the field reads what lies this close to one.
 NEAR = 40
 #: Padded tokens that are decoded together.
 BATCH_TOKENS = 100_000
@@ -35,7 +35,7 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_SIGN = re.compile(r"[0-9@]+")
+_SIGN = re.compile(r"[0-9@]+|[(\[]at[)\]]| dot ")
 _TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|\S")
 _MARK = re.compile(r"\[(email|ip|card|phone):((?:[^\[\]]|\[at\])+)\]")
 
@@ -62,7 +62,8 @@ def pattern_spans(text: str) -> list[Span]:
     """Personal data in its usual forms, by start and then kind."""
     found = [("email", *span) for span in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in m[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in m[0].split(".")]
+        if all(len(part) < 4 and int(part) <= 255 for part in parts):
             found.append(("ip", *m.span()))
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
@@ -230,6 +231,8 @@ def all_spans(texts: list[str | None], field: ShapeField) -> list[tuple[list[Spa
     for (k, start, _), spans in zip(parts, field.decode([texts[k][a:b] for k, a, b in parts])):
         for kind, a, b in spans:
             a, b = a + start, b + start
+            if kind == "card" and not passes_luhn("".join(re.findall("[0-9]", texts[k][a:b]))):
+                continue
             if _SIGN.search(texts[k], a, b) and all(b <= s or e <= a for _, s, e in base[k]):
                 every[k].append((kind, a, b))
     return [(b, sorted(e, key=lambda s: (s[1], KINDS.index(s[0])))) for b, e in zip(base, every)]

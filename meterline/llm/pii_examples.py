@@ -35,6 +35,8 @@ Charge card [card:5555-5555-5555-4444] now.
 Visa [card:4111111111111111] was declined.
 Pay with card [card:4012888888881881] today.
 Card: [card:3782 822463 10005]
+Card number [card:4111.1111.1111.1111] on file.
+Charge [card:5555.5555.5555.4444] for it.
 Kreditkarte [card:4222 2222 2222 2222] bitte.
 The order 4401553578478930 has been sent.
 See hash 9321955660381726 in the log.

@@ -55,11 +55,19 @@ def test_field_learns_its_examples_and_unusual_forms(field):
     assert field.decode([t for t, _ in examples]) == [spans for _, spans in examples]
     text = "Please call (646) 555-0188 after six."
     assert pii.all_spans([text], field) == [([], [("phone", 12, 26)])]
+    text = "write to sam (at) example.com now"
+    assert pii.all_spans([text], field) == [([], [("email", 9, 29)])]
+
+
+def test_card_numbers_of_the_field_pass_luhn(field):
+    texts = ["Pay with card 4012.8888.8888.1881 now.", "Pay with card 4012.8888.8888.1882 now."]
+    assert pii.all_spans(texts, field) == [([], [("card", 14, 33)]), ([], [])]
 
 
 def test_long_texts_stay_fast(field):
     for text in ("a" * 300_000, "1" * 300_000, "1.2." * 50_000, "+1 " * 50_000, "a@" * 50_000):
         assert pii.pattern_spans(text)[:0] == []
+    assert pii.pattern_spans("0" * 5000 + ".1.1.1") == [("ip", 0, 5006)]
     assert pii.all_spans(["word " * 200_000 + "jo@example.com"], field)[0][0] == [("email", 1_000_000, 1_000_014)]
 
 
