@@ -35,14 +35,19 @@ THRESHOLD = 0.3
 #: Learning leaves out ids whose checksum has this remainder, to measure on.
 HELD_OUT_OF, HELD_OUT = 4, 2
 
+#: Words whose weights a worker process remembers.
+CACHE_WORDS = 200_000
+
 _WORD = re.compile(rb"[a-z\x80-\xff]+")
 
 
-@lru_cache(maxsize=20_000)
-def word_features(word: bytes) -> tuple[int, ...]:
+def hashes(word: bytes) -> tuple[int, ...]:
     """Hashes of the whole word and of its beginnings."""
     marked = b"<" + word + b">"
-    return tuple({crc32(marked), *(crc32(marked[:k]) for k in range(4, min(len(marked), 10)))})
+    return tuple({crc32(marked), *[crc32(marked[:k]) for k in range(4, min(len(marked), 10))]})
+
+
+word_features = lru_cache(maxsize=20_000)(hashes)
 
 
 def text_features(text: str | None) -> tuple[int, np.ndarray, np.ndarray]:
@@ -52,17 +57,30 @@ def text_features(text: str | None) -> tuple[int, np.ndarray, np.ndarray]:
     return len(words), *np.unique(every, return_counts=True)
 
 
+class _WordWeights(dict):
+    """Maps a word to the sum of its features' weights."""
+
+    def __init__(self, weights: dict[int, float]):
+        super().__init__()
+        self.weights = weights
+
+    def __missing__(self, word: bytes) -> float:
+        if len(self) >= CACHE_WORDS:
+            self.clear()
+        get = self.weights.get
+        self[word] = value = sum([get(f, 0.0) for f in hashes(word)])
+        return value
+
+
 class ToxicityModel:
     """A linear classifier; a word's weight counts less in a longer text."""
 
     def __init__(self, weights: dict[int, float], bias: float):
-        self.weights, self.bias = weights, bias
+        self.of_word, self.bias = _WordWeights(weights), bias
 
     def score(self, texts: pd.Series) -> pd.Series:
         """Probability that each text is toxic; null and empty texts get that of a text without known words."""
-        weight = self.weights.get
-        of_word = lru_cache(maxsize=50_000)(lambda w: sum(weight(f, 0.0) for f in word_features(w)))
-        scores = []
+        of_word, scores = self.of_word.__getitem__, []
         for text in texts:
             words = _WORD.findall((text or "").encode().lower())
             value = self.bias + sum(map(of_word, words)) / sqrt(max(1, len(words)))
