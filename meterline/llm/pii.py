@@ -272,10 +272,13 @@ def redacted(text: Column, field: ShapeField) -> Column:
 
 
 def documents_with_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts and places of personal data in every document."""
+    """What the patterns count in every document, and the places of all personal data.
+
+    What the field adds is in ``spans`` only, so the counts change only with the texts.
+    """
     docs = text_table(read_table(spark, tables_dir, "documents"))
     found = docs.select("doc_id", personal_data(F.col("text"), ShapeField(labelled_sentences())).alias("found"))
-    count = lambda kind: F.size(F.filter("found.spans", lambda s: s.startswith(kind + ":"))).cast("long")
+    count = lambda kind: F.size(F.filter("found.base", lambda s: s.startswith(kind + ":"))).cast("long")
     return found.select(
         "doc_id", *[count(kind).alias(f"n_{kind}") for kind in KINDS],
         F.sha2(F.array_join("found.base", ","), 256).alias("base_sha256"),

@@ -80,3 +80,10 @@ def test_columns(spark, field):
     assert all(set(r.f.base) <= set(r.f.spans) for r in rows)
     assert [r.r for r in rows] == ["é <email>, <ip>!", None, "", "nothing", "<phone>"]
     assert docs(spark, []).select(pii.redacted(F.col("text"), field)).count() == 0
+
+
+def test_counts_are_those_of_the_patterns(spark, tmp_path):
+    # Made-up numbers.
+    docs(spark, ["call (646) 555-0188 after six", "+1 (212) 555-0142", None]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = pii.documents_with_personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_phone, r.spans) for r in rows] == [(0, "phone:5:19"), (1, "phone:0:17"), (0, "")]
