@@ -28,8 +28,9 @@ URL_RULES = (
 MAX_BAD_SHARE = 0.3
 #: One-sided 95 % of a normal distribution, for the posterior's lower bound.
 BOUND_DEVIATIONS = 1.645
-#: Characters of a title that identify the document under it.
-TITLE_CHARS = 50
+#: A title is its document's first line as HTML, cut after this many characters.
+TITLE_CHARS = 60
+ENTITIES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#x27;"))
 
 
 def url_host(url: Column) -> Column:
@@ -119,23 +120,37 @@ def judge_urls(pages: DataFrame, reputation: DataFrame, rules=URL_RULES, max_bad
     )
 
 
+def _title_key(html: Column) -> Column:
+    """Hash of a title's text, whatever its white space."""
+    for char, entity in reversed(ENTITIES):
+        html = F.replace(html, F.lit(entity), F.lit(char))
+    return F.xxhash64(F.trim(F.regexp_replace(html, r"\s+", " ")))
+
+
+def _title_of(text: Column) -> Column:
+    """The title that a page gives to a document beginning with ``text``."""
+    for char, entity in ENTITIES:
+        text = F.replace(text, F.lit(char), F.lit(entity))
+    return F.substring(text, 1, TITLE_CHARS)
+
+
 def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(url, bad) of the pages that show a document with a quality label.
 
-    A page's title is the beginning of its document. Where labelled documents
-    begin alike, the page is bad if most of them are.
+    A page's title is the first line of its document, or its beginning where
+    the title runs on into the next line. Where labelled documents begin
+    alike, the page is bad if most of them are.
     """
     title = F.regexp_extract("html", r"(?s)<title>(.*?)</title>", 1)
-    for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#x27;", "'"), ("&amp;", "&")):
-        title = F.replace(title, F.lit(entity), F.lit(char))
-    key = lambda text: F.xxhash64(F.substring(F.trim(F.regexp_replace(text, r"\s+", " ")), 1, TITLE_CHARS))
-    start = F.substring("text", 1, 4 * TITLE_CHARS)
+    start = F.substring("text", 1, TITLE_CHARS)
+    titles = F.array_distinct(F.array(*[_title_key(_title_of(t)) for t in (F.substring_index(start, "\n", 1), start)]))
     known = (
-        docs.filter("text != ''").select("doc_id", key(start).alias("title"))
+        docs.filter("text != ''").select("doc_id", titles.alias("titles"))
         .join(labels.filter("quality is not null").select("doc_id", "quality"), "doc_id")
+        .select(F.explode("titles").alias("title"), "quality")
         .groupBy("title").agg(F.avg(1 - F.col("quality")).alias("bad"))
     )
-    shown = pages.filter(title != "").select("url", key(title).alias("title"))
+    shown = pages.filter(F.trim(title) != "").select("url", _title_key(title).alias("title"))
     return shown.join(known, "title").select("url", (F.col("bad") > 0.5).cast("int").alias("bad"))
 
 

@@ -59,3 +59,13 @@ def test_outcomes_come_from_the_documents_that_pages_show(spark):
     labels = spark.createDataFrame([(1, 0), (2, 1), (3, 0), (4, 0), (None, 1), (2, None)], "doc_id long, quality int")
     found = H.page_outcomes(pages, spark.createDataFrame(texts, "doc_id long, text string"), labels)
     assert {r.url: r.bad for r in found.collect()} == {"http://h/Fish &amp; chips are here. More": 1, "http://h/Rain": 0}
+
+
+def test_titles_are_first_lines_cut_as_html(spark):
+    ends_in_entity = "R&D " * 7 + "& more"
+    texts = [(1, "Short line.\nThe text goes on for much longer than any title does."), (2, ends_in_entity + "\nx"), (3, "w" * 55 + "one"), (4, "w" * 55 + "two")]
+    titles = ["Short line.", ends_in_entity.replace("&", "&amp;")[:60], "w" * 55 + "one", "w" * 55 + "two"]
+    pages = spark.createDataFrame([(f"http://h/{k}", f"<title>{t}</title>") for k, t in enumerate(titles, 1)], "url string, html string")
+    labels = spark.createDataFrame([(1, 0), (2, 0), (3, 0), (4, 1)], "doc_id long, quality int")
+    found = H.page_outcomes(pages, spark.createDataFrame(texts, "doc_id long, text string"), labels)
+    assert {r.url: r.bad for r in found.collect()} == {"http://h/1": 1, "http://h/2": 1, "http://h/3": 1, "http://h/4": 0}
