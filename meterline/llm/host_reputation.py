@@ -56,7 +56,7 @@ def rule_of(host: Column, path: Column, rules=URL_RULES) -> Column:
 
 def _prior_strength(counts: DataFrame) -> float:
     """Pages that the level above is worth, by the moments of the beta-binomial."""
-    t = counts.agg(
+    t = counts.filter("n > 0").agg(
         F.sum("n").alias("n"), F.sum("bad").alias("bad"), F.count("*").alias("groups"),
         F.sum(F.col("n") * F.col("n")).alias("squares"), F.sum(F.col("bad") * F.col("bad") / F.col("n")).alias("between"),
     ).first()
@@ -69,15 +69,20 @@ def _prior_strength(counts: DataFrame) -> float:
     return min(1000.0, max(1.0, 1 / alike - 1)) if alike > 0 else 1000.0
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """Posterior share of bad pages per host from ``outcomes`` (url, bad 0/1).
 
-    Returns host, n, bad, bad_share (posterior mean) and bad_share_least (its
-    lower bound). Rows without a host or an outcome are left out; an empty
-    table gives no hosts.
+    Hosts of ``pages`` (url) that have no outcomes are estimated too, from
+    their domain's pages, else their suffix's, else all. Returns host, n, bad,
+    bad_share (posterior mean) and bad_share_least (its lower bound). Rows
+    without a host or an outcome are left out; without any outcome there are
+    no hosts.
     """
-    seen = outcomes.select(url_host(F.col("url")).alias("host"), F.col("bad").cast("long").alias("bad"))
-    hosts = seen.filter("host != '' and bad is not null").groupBy("host").agg(F.count("*").alias("n"), F.sum("bad").alias("bad"))
+    host = url_host(F.col("url")).alias("host")
+    seen = outcomes.filter("bad is not null").select(host, F.lit(1).cast("long").alias("n"), F.col("bad").cast("long").alias("bad"))
+    if pages is not None:
+        seen = seen.union(pages.select(host, F.lit(0).cast("long"), F.lit(0).cast("long")))
+    hosts = seen.filter("host != ''").groupBy("host").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     hosts = stored(hosts.select(
         "host",
         F.substring_index("host", ".", -2).alias("domain"),
@@ -88,6 +93,8 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     domains = hosts.groupBy("domain", "suffix").agg(*add)
     suffixes = domains.groupBy("suffix").agg(*add)
     total = suffixes.agg(*add).first()
+    if not total["n"]:
+        hosts = hosts.limit(0)
     overall = (total["bad"] + 1) / (total["n"] + 2) if total["n"] else 0.5
     k = [_prior_strength(level) for level in (suffixes, domains, hosts)]
     suffixes = suffixes.select("suffix", ((F.col("bad") + k[0] * overall) / (F.col("n") + k[0])).alias("suffix_share"))
@@ -105,7 +112,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, reputation: DataFrame, rules=URL_RULES, max_bad_share: float = MAX_BAD_SHARE) -> DataFrame:
     """Verdict for every page: its rule's, else block where the host's bound is too high.
 
-    Hosts without labelled pages, and urls without a host, are allowed.
+    Hosts that ``reputation`` lacks, and urls without a host, are allowed.
     Repeated rows are judged each time. Returns page_id, host, path, rule,
     verdict, bad_share, bad_share_least.
     """
@@ -157,4 +164,4 @@ def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataF
 def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict for every url of ``pages``, with hosts judged by the labelled documents they show."""
     pages, docs, labels = (read_table(spark, tables_dir, t) for t in ("pages", "documents", "labels"))
-    return judge_urls(pages, host_reputation(page_outcomes(pages, docs, labels)))
+    return judge_urls(pages, host_reputation(page_outcomes(pages, docs, labels), pages))

@@ -69,3 +69,15 @@ def test_titles_are_first_lines_cut_as_html(spark):
     labels = spark.createDataFrame([(1, 0), (2, 0), (3, 0), (4, 1)], "doc_id long, quality int")
     found = H.page_outcomes(pages, spark.createDataFrame(texts, "doc_id long, text string"), labels)
     assert {r.url: r.bad for r in found.collect()} == {"http://h/1": 1, "http://h/2": 1, "http://h/3": 1, "http://h/4": 0}
+
+
+def test_hosts_without_outcomes_are_judged_by_their_domain(spark):
+    rows = [(f"http://h{k}.bad.org/", 1) for k in range(30)] + [(f"http://h{k}.good{k}.org/", 0) for k in range(90)]
+    outcomes = spark.createDataFrame(rows, "url string, bad int")
+    pages = spark.createDataFrame([(1, "http://new.bad.org/"), (2, "http://new.good1.org/"), (3, "http://new.other.org/"), (4, "http://new.else.net/"), (5, None)], "page_id long, url string")
+    reputation = H.host_reputation(outcomes, pages)
+    assert {r.page_id: r.verdict for r in H.judge_urls(pages, reputation).collect()} == {1: "block", 2: "allow", 3: "allow", 4: "allow", 5: "allow"}
+    share = {r.host: r.bad_share for r in reputation.filter("n = 0").collect()}
+    assert share["new.bad.org"] > 0.9 and share["new.good1.org"] < share["new.other.org"] < share["new.bad.org"]
+    assert share["new.else.net"] == pytest.approx(31 / 122)
+    assert H.host_reputation(outcomes.limit(0), pages).count() == 0
