@@ -30,8 +30,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without a passage of the ``benchmark`` table."""
     limit_batches(spark)
-    windows = decontaminate.item_windows(read_table(spark, tables_dir, "benchmark"))
-    return docs.filter(decontaminate.benchmark_hits(F.col("text"), windows)["n_hit"] == 0)
+    parts = decontaminate.item_windows(read_table(spark, tables_dir, "benchmark"))
+    return docs.filter(decontaminate.benchmark_hits(F.col("text"), parts)["n_hit"] == 0)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -49,3 +49,10 @@ def test_hits_match_a_plain_search(spark):
 def test_empty_tables(spark):
     assert found(spark, []) == []
     assert [r.n_hit for r in found(spark, TEXTS, [])] == [0] * len(TEXTS)
+
+
+def test_large_benchmarks_are_searched_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(D, "MAX_ITEM_WORDS", 2)
+    rows = found(spark, TEXTS)
+    assert [(r.n_words, r.n_hit, r["items"]) for r in rows] == [plain_hits(t) for t in TEXTS]
+    assert TEXTS[0][slice(*rows[0].spans[0])] == "\n".join(w.upper() for w in WORDS[2:13])
