@@ -46,19 +46,32 @@ class _WordIds(dict):
 class Encoder:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
+            tokenizer = json.load(file)
+        vocabulary = tokenizer["model"]["vocab"]
+        added = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
         # The file writes each byte as a printable character: visible Latin-1
         # characters stand for themselves, the others follow from code 256 on.
         seen = [*range(33, 127), *range(161, 173), *range(174, 256)]
         rest = [b for b in range(256) if b not in set(seen)]
         byte_of = {chr(b): b for b in seen} | {chr(256 + k): b for k, b in enumerate(rest)}
-        special = {"<|endoftext|>"}
-        ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+        ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token not in added}
         encoding = tiktoken.Encoding("byte_pair", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
         self._ids = _WordIds(encoding.encode_ordinary)
+        self._added = {token: array("I", [i]).tobytes() for token, i in added.items()}
+        longest_first = sorted(map(re.escape, added), key=len, reverse=True)
+        self._at_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
     def encode(self, text: str | None) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers; null is empty."""
+        """The text's ids as little-endian unsigned 32-bit integers; null is empty.
+
+        The vocabulary's added tokens have one id each wherever they stand.
+        """
+        between = self._at_added.split(text or "")
+        if len(between) == 1:
+            return self._encode_words(between[0])
+        return b"".join([self._added[t] if k % 2 else self._encode_words(t) for k, t in enumerate(between)])
+
+    def _encode_words(self, text: str) -> bytes:
         if not text:
             return b""
         get = self._ids.__getitem__

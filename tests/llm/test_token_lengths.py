@@ -15,9 +15,7 @@ ODD = ["", " ", "a", "a  b", " a b ", "x\n y\t\tz ", "it's  we'll go   on", "
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(vocabulary_path())
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(vocabulary_path())
 
 
 def ids(tokenizer, text):
@@ -33,6 +31,13 @@ def test_word_cache_keeps_the_tokenizers_ids(tokenizer, spark, sf_small):
         assert list(memoryview(encode(text)).cast("I")) == ids(tokenizer, text), text
 
 
+def test_added_tokens_have_one_id(tokenizer):
+    encode = encoder(vocabulary_path()).encode
+    for text in ["<|endoftext|>", "a  <|endoftext|>  b<|endoftext|><|endoftext|>\n", "<|endoftext| >"]:
+        assert list(memoryview(encode(text)).cast("I")) == ids(tokenizer, text), text
+    assert list(memoryview(encode("<|endoftext|>")).cast("I")) == [50256]
+
+
 def test_totals_for_every_limit(spark, tokenizer):
     texts = ODD + ["one two three"] * 5 + [None, "word " * 5000]
     lengths = [len(ids(tokenizer, t or "")) for t in texts]
