@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -35,7 +36,7 @@ LEAST_DOCUMENTS = 30
 TOP_TERMS = 50
 
 #: Terms that a task counts before it passes them on.
-COUNTED_TOGETHER = 300_000
+COUNTED_TOGETHER = 500_000
 #: Counts that one task compares, about.
 CELLS_TOGETHER = 100_000
 #: Quadrants are split into SPLIT x SPLIT, down to LEAF rows and columns.
@@ -53,14 +54,20 @@ def _term_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     uses, holders = defaultdict(Counter), defaultdict(Counter)
 
     def counted() -> pd.DataFrame:
-        rows = [
-            (lang, source, term.decode("utf-8", "replace"), n, holders[lang, source][term])
-            for (lang, source), terms in uses.items()
-            for term, n in terms.items()
-        ]
+        groups = list(uses)
+        terms = [t for group in groups for t in uses[group]]
+        sizes = [len(uses[group]) for group in groups]
+        found = pd.DataFrame({
+            "lang": np.repeat(np.array([lang for lang, _ in groups], dtype=object), sizes),
+            "source": np.repeat(np.array([source for _, source in groups], dtype=object), sizes),
+            # No term holds a line break, so all are decoded at once.
+            "term": b"\n".join(terms).decode("utf-8").split("\n"),
+            "n": np.fromiter(chain.from_iterable(uses[group].values() for group in groups), np.int64, len(terms)),
+            "documents": np.fromiter(chain.from_iterable(map(holders[group].__getitem__, uses[group]) for group in groups), np.int64, len(terms)),
+        })
         uses.clear()
         holders.clear()
-        return pd.DataFrame(rows, columns=["lang", "source", "term", "n", "documents"])
+        return found
 
     held = 0
     for batch in batches:
@@ -174,17 +181,18 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
     Ties rank by item. A language with one source has no pairs, one without
     frequent terms only zeros, and an empty table gives no rows.
     """
-    counts = stored(term_counts(docs), "term-counts")
-    kept = counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("in_lang"))
-    kept = stored(kept.filter(F.col("documents") >= least_documents).select("lang", "term", "in_lang"), "kept-terms")
-    cells = stored(counts.join(kept, ["lang", "term"]), "kept-counts")
-
-    langs = counts.select("lang").distinct().join(
-        kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("in_lang").alias("lang_total")), "lang", "left"
-    ).join(cells.groupBy("lang").agg(F.count("*").alias("cells")), "lang", "left").na.fill(0)
-    sources = counts.select("lang", "source").distinct().join(
-        cells.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left"
-    ).na.fill(0, ["total"]).join(langs, "lang")
+    everywhere = Window.partitionBy("lang", "term")
+    counts = term_counts(docs).select(
+        "lang", "source", "term", "n", F.sum("n").over(everywhere).alias("in_lang"), F.sum("documents").over(everywhere).alias("documents")
+    )
+    # The empty term keeps sources without any frequent term.
+    counts = stored(counts.filter((F.col("documents") >= least_documents) | (F.col("term") == "")).drop("documents"), "kept-counts")
+    cells = counts.filter("term != ''")
+    terms = cells.select("lang", "term", "in_lang").distinct().groupBy("lang").agg(
+        F.count("*").alias("terms"), F.sum("in_lang").alias("lang_total")
+    )
+    sources = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count_if(F.col("term") != "").alias("in_source"))
+    sources = sources.withColumn("cells", F.sum("in_source").over(Window.partitionBy("lang"))).join(terms, "lang", "left").na.fill(0)
     sources = stored(sources.withColumn("blocks", F.ceil(F.col("cells") / CELLS_TOGETHER + F.lit(0.5)).cast("int")), "sources")
 
     def share(n: str, total: str) -> Column:
