@@ -36,7 +36,7 @@ LEAST_DOCUMENTS = 30
 TOP_TERMS = 50
 
 #: Terms that a task counts before it passes them on.
-COUNTED_TOGETHER = 500_000
+COUNTED_TOGETHER = 200_000
 #: Counts that one task compares, about.
 CELLS_TOGETHER = 100_000
 #: Quadrants are split into SPLIT x SPLIT, down to LEAF rows and columns.
