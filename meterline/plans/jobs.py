@@ -519,15 +519,13 @@ def null_counts_per_column(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_metric_changes(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Current rows of every metric table: per key, the last write wins.
 
-    The feed is appended to the stored table under ``root`` as one load folder
-    whose rows keep their batch ids, and compacted into a snapshot so that
-    reads touch few files.
+    Each table is stored under its own name in ``root``, together with what
+    earlier feeds left there.
     """
     use_utc(spark)
-    table = S.feed_table(f"{root or run_folder(spark, 'metric-feed')}/metrics")
-    table.write_feed(P.metric_updates(spark, tables_dir))
-    table.compact(spark)
-    return S.stored_current_rows(spark, table)
+    path = f"{root or run_folder(spark, 'metric-feed')}/metrics"
+    S.store_metric_changes(P.metric_updates(spark, tables_dir), path)
+    return S.read_metric_tables(spark, path)
 
 
 def _current(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:

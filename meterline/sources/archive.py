@@ -1,24 +1,23 @@
-"""The enriched trip archive: Parquet by write and ``event_date``.
+"""The enriched trip archive: Parquet by ``event_date``, then by write.
 
-Every write has a folder of its own, ``write=<batch>.<revision>``, with one
-folder per date in it. A stream writes revision 0 of its batch, so a retry
-replaces what it wrote before. A rebuild writes the next revision after the
-newest write and replaces the dates that it holds: readers take a date from
-its last rebuild on.
+A stream adds one folder per batch to the dates that the batch holds. Rebuilding
+or merging a date adds a folder that stands for all before it (see
+``meterline.writes``). Only the folders of the dates that a reader wants are listed.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline import rules as R
 from meterline.functions.order import spread_key
 from meterline.operators.enrich import enrich_trips
 from meterline.schemas import ENRICHED_COLUMNS
-from meterline.session import list_dirs, path_exists
+from meterline.session import list_dirs
+from meterline.writes import live_writes, next_state, write_name
 
 
 def run_archive(
@@ -43,37 +42,42 @@ def run_archive(
     await_all([query])
 
 
-def _write(enriched: DataFrame, path: str, batch: int, revision: int) -> None:
+def _write(enriched: DataFrame, path: str, write: str | Column) -> None:
     rows = enriched.select(*ENRICHED_COLUMNS)
     # Range partitioning on the date and a row hash: a busy date is written
-    # by several tasks, each task writes few dates.
+    # by several tasks, each task writes few dates. Only the folders of this
+    # write are replaced.
     (
         rows.repartitionByRange(*spread_key(rows, "event_date"))
+        .withColumn("write", F.lit(write))
         .write.mode("overwrite")
-        .partitionBy("event_date")
-        .parquet(f"{path.rstrip('/')}/write={batch:012d}.{revision:06d}")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("event_date", "write")
+        .parquet(path.rstrip("/"))
     )
 
 
 def append_batch(enriched: DataFrame, path: str, batch_id: int) -> None:
-    """Add one micro-batch of enriched trips."""
-    _write(enriched, path, batch_id + 1, 0)
+    """Add one micro-batch of enriched trips; a retried batch replaces its own rows."""
+    _write(enriched, path, write_name(batch_id + 1))
 
 
-def _writes(spark: SparkSession, path: str) -> list[tuple[int, int, str]]:
-    """Finished writes in order: batch, revision and folder."""
-    names = [n for n in list_dirs(spark, path) if n.startswith("write=") and path_exists(spark, f"{path}/{n}/_SUCCESS")]
-    return sorted((*map(int, n.split("=")[1].split(".")), n) for n in names)
+def archived_dates(spark: SparkSession, path: str, start: date | None = None, end: date | None = None) -> list[str]:
+    """Dates in the archive, optionally only those in [start, end], as text."""
+    days = [n.removeprefix("event_date=") for n in list_dirs(spark, path) if n.startswith("event_date=")]
+    return sorted(d for d in days if (not start or d >= start.isoformat()) and (not end or d <= end.isoformat()))
 
 
-def write_archive(enriched: DataFrame, path: str) -> None:
-    """Rebuild the dates that ``enriched`` holds; all other dates stay.
+def date_writes(spark: SparkSession, path: str, day: str) -> list[str]:
+    """All writes of one date."""
+    return [n.removeprefix("write=") for n in list_dirs(spark, f"{path}/event_date={day}") if n.startswith("write=")]
 
-    Writing back what ``read_archive`` returns merges a date's small files.
-    """
-    newest = _writes(enriched.sparkSession, path.rstrip("/"))[-1:]
-    batch, revision = newest[0][:2] if newest else (0, 0)
-    _write(enriched, path, batch, revision + 1)
+
+def write_archive(enriched: DataFrame, path: str) -> None:
+    """Rebuild the dates that ``enriched`` holds; all other dates stay."""
+    spark = enriched.sparkSession
+    writes = {w for day in archived_dates(spark, path) for w in date_writes(spark, path, day)}
+    _write(enriched, path, next_state(list(writes)))
 
 
 def read_archive(
@@ -84,24 +88,15 @@ def read_archive(
     Only the folders of matching dates are listed for files and read.
     """
     path = path.rstrip("/")
-    chosen: dict[str, list[str]] = {}
-    for _, revision, name in _writes(spark, path):
-        for day in list_dirs(spark, f"{path}/{name}"):
-            value = day.removeprefix("event_date=")
-            if (start and value < start.isoformat()) or (end and value > end.isoformat()):
-                continue
-            if revision:
-                chosen[day] = []
-            chosen.setdefault(day, []).append(f"{path}/{name}/{day}")
-    folders = [f for day in sorted(chosen) for f in chosen[day]]
+    folders = [
+        f"{path}/event_date={day}/write={write}"
+        for day in archived_dates(spark, path, start, end)
+        for write in live_writes(date_writes(spark, path, day))
+    ]
     empty = enrich_trips(spark.createDataFrame([], _parsed_schema()), None).select(*ENRICHED_COLUMNS)
     if not folders:
         return empty
     df = spark.read.schema(empty.schema).option("basePath", path).parquet(*folders)
-    if start is not None:
-        df = df.filter(F.col("event_date") >= F.lit(start))
-    if end is not None:
-        df = df.filter(F.col("event_date") <= F.lit(end))
     return df.select(*ENRICHED_COLUMNS)
 
 

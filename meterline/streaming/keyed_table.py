@@ -1,33 +1,30 @@
-"""A keyed result table on plain Parquet, written by micro-batches.
+"""A keyed result table on plain Parquet, upserted by micro-batches.
 
 Update mode emits a group's full new value whenever it changes, so appending
-would count a group twice. Each micro-batch therefore goes to its own
-``changes/batch_id=N`` folder, which a retry of the same batch overwrites;
-readers keep, per key, the row of the greatest batch id. A stored change feed
-that spans many batches is appended as one ``loads/load=...`` folder whose
-rows keep their batch ids, and so is a correction, which wins over the batches
-before it and yields to those after it.
-
-``compact`` writes the current rows as a snapshot, together with the names of
-the folders that it covers. Later reads combine the newest snapshot with every
-folder that it doesn't cover, whatever batch ids that folder holds.
+would count a group twice. Each micro-batch therefore goes to a folder of its
+own, and readers keep, per key, the row of the newest write. ``compact`` and
+``correct`` write the whole table anew, which readers then start from (see
+``meterline.writes``).
+
 Batch ids restart with a new checkpoint, so a table and its checkpoint are
 reset together.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.session import fs_and_path, list_dirs, path_exists
+from meterline.writes import live_writes, next_state, write_name
 
+#: A stream rewrites its table after this many batches, so that reads touch few files.
+COMPACT_EVERY = 200
 
-def latest_by_key(df: DataFrame, key: list[str] | tuple[str, ...], order: str | Column = "batch_id") -> DataFrame:
+
+def latest_by_key(df: DataFrame, key: list[str] | tuple[str, ...], order: str = "batch_id") -> DataFrame:
     """Per key (nulls equal), the row with the greatest ``order`` value.
 
     ``max_by`` aggregates partially in every task before the shuffle, so a
@@ -54,15 +51,6 @@ def count_data_files(spark: SparkSession, path: str) -> int:
     return n
 
 
-# What a stored row carries besides the table's columns: its place in the order
-# of writes, and whether a correction removed the key.
-ORDER_FIELDS = [
-    T.StructField("batch_id", T.LongType(), True),
-    T.StructField("revision", T.LongType(), True),
-    T.StructField("removed", T.BooleanType(), True),
-]
-
-
 class KeyedTable:
     """A result table keyed by ``key``, fed by ``write_batch``."""
 
@@ -70,20 +58,20 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.key = list(key)
         self.schema = schema
-        # Folders that this object wrote, which it may remove once they are covered.
+        # Writes of this object, which it may remove once a newer state stands for them.
         self._own: set[str] = set()
 
-    @property
-    def changes_path(self) -> str:
-        return f"{self.path}/changes"
+    def _folder(self, write: str) -> str:
+        return f"{self.path}/write={write}"
 
-    @property
-    def loads_path(self) -> str:
-        return f"{self.path}/loads"
+    def _write(self, rows: DataFrame, write: str) -> None:
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._folder(write))
+        self._own.add(write)
 
-    @property
-    def snapshots_path(self) -> str:
-        return f"{self.path}/snapshots"
+    def writes(self, spark: SparkSession) -> list[str]:
+        """All finished writes."""
+        names = [n.removeprefix("write=") for n in list_dirs(spark, self.path) if n.startswith("write=")]
+        return [n for n in names if path_exists(spark, f"{self._folder(n)}/_SUCCESS")]
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch sink: store one micro-batch's changed rows.
@@ -92,131 +80,62 @@ class KeyedTable:
         folder, so it changes nothing. A failed write raises and fails the
         query instead of committing a lost batch.
         """
-        batch = batch.select(*self.schema.names)
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if batch.isEmpty():
-                return
-            name = f"changes/batch_id={int(batch_id)}"
-            batch.write.mode("overwrite").parquet(f"{self.path}/{name}")
-            self._own.add(name)
+            if not batch.isEmpty():
+                self._write(batch, write_name(int(batch_id) + 1))
         finally:
             batch.unpersist()
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            self.compact(batch.sparkSession)
 
-    def write_feed(self, feed: DataFrame, batch_col: str = "batch_id") -> None:
-        """Store a change feed that carries its own batch ids, as one load folder.
-
-        A batch id always stands for the same rows (as a streaming query's
-        micro-batches do), so loading a batch again only adds copies that the
-        per-key resolution cannot tell apart.
-        """
-        rows = feed.select(*self.schema.names, F.col(batch_col).cast("bigint").alias("batch_id"))
-        self._load(rows.withColumns({"revision": F.lit(0).cast("bigint"), "removed": F.lit(False)}))
+    def history(self, spark: SparkSession) -> DataFrame:
+        """Rows the current state is resolved from, each with its ``write``."""
+        schema = T.StructType([*self.schema.fields, T.StructField("write", T.StringType(), True)])
+        live = live_writes(self.writes(spark))
+        if not live:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, live))
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The table's current rows: per key, the last write wins."""
+        return latest_by_key(self.history(spark), self.key, "write").drop("write")
 
     def correct(self, rows: DataFrame, scope: list[str] | tuple[str, ...]) -> None:
         """Replace the current rows that share a value of ``scope`` with one of ``rows``.
 
-        Later micro-batches still win for the keys that they change.
+        All others stay. Later micro-batches still win for the keys that they change.
         """
         spark = rows.sparkSession
         rows = rows.select(*self.schema.names)
-        same = lambda other, cols: [rows[c].eqNullSafe(other[c]) for c in cols]
         current = self.current(spark)
-        replaced = current.join(rows.select(*scope).distinct(), list(scope), "left_semi")
-        replaced = replaced.join(rows, same(replaced, self.key), "left_anti").select(*self.schema.names)
-        newest = self.history(spark).agg(F.max(F.struct("batch_id", "revision")).alias("at")).first()["at"]
-        batch_id, revision = (newest["batch_id"], newest["revision"] + 1) if newest else (-1, 1)
-        order = {"batch_id": F.lit(batch_id).cast("bigint"), "revision": F.lit(revision).cast("bigint")}
-        gone = replaced.withColumns({**order, "removed": F.lit(True)})
-        self._load(rows.withColumns({**order, "removed": F.lit(False)}).unionByName(gone))
-
-    def _load(self, rows: DataFrame) -> None:
-        name = f"loads/load={uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{name}")
-        self._own.add(name)
-
-    def _snapshot(self, spark: SparkSession) -> tuple[str | None, set[str]]:
-        """The newest finished snapshot and the folders it covers."""
-        # The list of covered folders is written last, so it marks a snapshot as finished.
-        for name in sorted(list_dirs(spark, self.snapshots_path), reverse=True):
-            covered = f"{self.snapshots_path}/{name}/covered"
-            if path_exists(spark, f"{covered}/_SUCCESS"):
-                return name, {r["folder"] for r in spark.read.schema("folder string").parquet(covered).collect()}
-        return None, set()
-
-    def _folders(self, spark: SparkSession) -> set[str]:
-        """Finished change and load folders."""
-        found = {f"{top}/{n}" for top in ("changes", "loads") for n in list_dirs(spark, f"{self.path}/{top}") if "=" in n}
-        return {f for f in found if path_exists(spark, f"{self.path}/{f}/_SUCCESS")}
-
-    def _history(self, spark: SparkSession, snapshot: str | None, folders: set[str]) -> DataFrame:
-        stored = T.StructType([*self.schema.fields, *ORDER_FIELDS])
-        parts = []
-        loads = [f"{self.path}/{f}" for f in sorted(folders) if f.startswith("loads/")]
-        if snapshot:
-            loads.append(f"{self.snapshots_path}/{snapshot}/rows")
-        if loads:
-            parts.append(spark.read.schema(stored).parquet(*loads))
-        changes = [f"{self.path}/{f}" for f in sorted(folders) if f.startswith("changes/")]
-        if changes:
-            rows = spark.read.schema(self.schema).option("basePath", self.changes_path).parquet(*changes)
-            order = {"batch_id": F.col("batch_id").cast("bigint"), "revision": F.lit(0).cast("bigint"), "removed": F.lit(False)}
-            parts.append(rows.withColumns(order).select(*stored.names))
-        if not parts:
-            return spark.createDataFrame([], stored)
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-
-    def history(self, spark: SparkSession) -> DataFrame:
-        """Rows the current state is resolved from, with their place in the order of writes."""
-        snapshot, covered = self._snapshot(spark)
-        return self._history(spark, snapshot, self._folders(spark) - covered)
-
-    def _latest(self, history: DataFrame) -> DataFrame:
-        return latest_by_key(history, self.key, F.struct("batch_id", "revision"))
+        replaced = rows.select(*scope).distinct()
+        same = [current[c].eqNullSafe(replaced[c]) for c in scope]
+        self._write(current.join(replaced, same, "left_anti").unionByName(rows), next_state(self.writes(spark)))
 
-    def current(self, spark: SparkSession, *, with_batch_id: bool = False) -> DataFrame:
-        """The table's current rows: per key, the last write wins."""
-        cols = self.schema.names + (["batch_id"] if with_batch_id else [])
-        return self._latest(self.history(spark)).filter(~F.col("removed")).select(*cols)
+    def compact(self, spark: SparkSession) -> None:
+        """Write the current rows as one state, unless nothing came after the last one.
 
-    def read_cost(self, spark: SparkSession) -> tuple[int, int, int]:
-        """(folders, data files, rows) that a read of the current rows touches
-        besides and including the newest snapshot."""
-        snapshot, covered = self._snapshot(spark)
-        folders = self._folders(spark) - covered
-        paths = [f"{self.path}/{f}" for f in folders]
-        if snapshot:
-            paths.append(f"{self.snapshots_path}/{snapshot}/rows")
-        files = sum(count_data_files(spark, p) for p in paths)
-        return len(folders), files, self._history(spark, snapshot, folders).count()
-
-    def compact(self, spark: SparkSession) -> str | None:
-        """Write the current rows as a snapshot, unless the newest one is still current.
-
-        Folders that the snapshot before this one covered, and that this object
-        wrote, are removed: no read that starts now needs them, and reads under
-        way keep what the last snapshot covered. Returns the snapshot's name.
+        Writes that an earlier state stood for are removed if this object made
+        them: no read that starts now needs them. Others may be deleted by hand.
         """
-        snapshot, covered = self._snapshot(spark)
-        present = self._folders(spark)
-        if not present - covered:
-            return snapshot
-        name = f"n={int(snapshot.split('=')[1]) + 1 if snapshot else 0:09d}"
-        path = f"{self.snapshots_path}/{name}"
-        self._latest(self._history(spark, snapshot, present - covered)).write.mode("overwrite").parquet(f"{path}/rows")
-        names = spark.createDataFrame([(f,) for f in sorted(present)], "folder string")
-        names.coalesce(1).write.mode("overwrite").parquet(f"{path}/covered")
-        for folder in covered & self._own:
-            fs, hpath = fs_and_path(spark, f"{self.path}/{folder}")
+        before = self.writes(spark)
+        live = live_writes(before)
+        if len(live) < 2 and not self.read_cost(spark)[0]:
+            return
+        self._write(self.current(spark), next_state(before))
+        for write in (set(before) - set(live)) & self._own:
+            fs, hpath = fs_and_path(spark, self._folder(write))
             fs.delete(hpath, True)
-            self._own.discard(folder)
-        return name
+            self._own.discard(write)
 
-
-def _schema_of(df: DataFrame) -> T.StructType:
-    return T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
+    def read_cost(self, spark: SparkSession) -> tuple[int, int, int]:
+        """(batches, data files, rows) that a read of the current rows resolves."""
+        live = live_writes(self.writes(spark))
+        batches = [w for w in live if w == write_name(int(w.split(".")[0]))]
+        return len(batches), sum(count_data_files(spark, self._folder(w)) for w in live), self.history(spark).count()
 
 
 def keyed_table_for(df: DataFrame, path: str, key) -> KeyedTable:
     """A keyed table whose columns are those of ``df``."""
-    return KeyedTable(path, key, _schema_of(df))
+    return KeyedTable(path, key, T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields]))

@@ -9,14 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterline.operators import metrics as M
-from meterline.operators import serving as S
 from meterline.plans import jobs
 from meterline.plans import trips as P
-from meterline.session import list_dirs
 from meterline.sources import archive as A
 from meterline.sources import messages as MS
 from meterline.streaming import pipeline as SP
-from meterline.streaming.keyed_table import count_data_files
 from meterline.tables import table_path
 
 
@@ -24,27 +21,24 @@ def rows_of(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-@pytest.mark.parametrize("newest_first", [False, True])
-def test_feed_loads_after_a_compaction_count(spark, sf_small, tmp_path, newest_first):
-    feed = P.metric_updates(spark, sf_small)
-    middle = feed.approxQuantile("batch_id", [0.5], 0.0)[0]
-    halves = [feed.filter(F.col("batch_id") <= middle), feed.filter(F.col("batch_id") > middle)]
-    table = S.feed_table(f"{tmp_path}/metrics")
-    for half in reversed(halves) if newest_first else halves:
-        table.write_feed(half)
-        table.compact(spark)
-    assert rows_of(S.stored_current_rows(spark, table)) == rows_of(S.current_rows(feed).select(*feed.columns))
-
-
-def test_folders_stay_bounded_over_many_loads(spark, tmp_path):
-    feed = spark.createDataFrame([("a", 1, 0), ("b", 1, 0)], "k string, v long, batch_id long")
-    table = SP.keyed_table_for(feed.drop("batch_id"), f"{tmp_path}/t", ["k"])
-    for n in range(10):
-        table.write_feed(feed.withColumns({"batch_id": F.lit(n), "v": F.col("v") + n}).coalesce(1))
-        table.compact(spark)
-        assert len(list_dirs(spark, table.loads_path)) <= 2
-    assert table.read_cost(spark) == (0, count_data_files(spark, f"{table.snapshots_path}/n=000000009/rows"), 2)
-    assert rows_of(table.current(spark)) == [("a", 10), ("b", 10)]
+def test_folders_stay_bounded_over_many_batches(spark, tmp_path, monkeypatch):
+    from meterline.streaming import keyed_table
+
+    monkeypatch.setattr(keyed_table, "COMPACT_EVERY", 3)
+    rows = spark.createDataFrame([("a", 1), ("b", 1)], "k string, v long").coalesce(1)
+    table = SP.keyed_table_for(rows, f"{tmp_path}/t", ["k"])
+    for n in range(12):
+        table.write_batch(rows.withColumn("v", F.col("v") + n), n)
+        assert len(table.writes(spark)) <= 8
+    assert table.read_cost(spark)[::2] == (0, 2)
+    assert rows_of(table.current(spark)) == [("a", 12), ("b", 12)]
+    before = table.writes(spark)
+    table.compact(spark)
+    assert table.writes(spark) == before
+    table.correct(rows.filter("k = 'a'"), ["k"])
+    assert rows_of(table.current(spark)) == [("a", 1), ("b", 12)]
+    table.write_batch(rows.filter("k = 'a'").withColumn("v", F.lit(40)), 12)
+    assert rows_of(table.current(spark)) == [("a", 40), ("b", 12)]
 
 
 def test_archive_takes_streams_and_rebuilds(spark, sf_small, tmp_path):

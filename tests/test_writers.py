@@ -139,36 +139,22 @@ def test_quarantine_and_readable_rows_cover_every_message(spark, sf_small):
     assert readable.columns == TRIP_FIELD_NAMES + ["kafka_timestamp"]
 
 
-def test_feed_table_replay_and_compaction_keep_the_current_rows(spark, sf_small):
+def test_stored_metric_tables_follow_the_feed_in_any_order(spark, sf_small, tmp_path):
     from meterline.operators import serving as S
-
-    feed = P.metric_updates(spark, sf_small)
-    expected = sorted(map(tuple, S.current_rows(feed).select(*feed.columns).collect()), key=repr)
-    table = S.feed_table(tempfile.mkdtemp(prefix="run-feed-") + "/metrics")
-    table.write_feed(feed)
-    first_batch = feed.agg(F.min("batch_id")).first()[0]
-    table.write_feed(feed.filter(F.col("batch_id") == first_batch))
-    assert sorted(map(tuple, S.stored_current_rows(spark, table).collect()), key=repr) == expected
-    table.compact(spark)
-    assert sorted(map(tuple, S.stored_current_rows(spark, table).collect()), key=repr) == expected
-
-
-def test_feed_table_folders_follow_loads_not_batch_ids(spark, sf_small):
-    from meterline.operators import serving as S
-    from meterline.session import list_dirs
     from meterline.streaming.keyed_table import count_data_files
 
     feed = P.metric_updates(spark, sf_small)
-    batches = feed.select("batch_id").distinct().count()
-    assert batches > 100
-    table = S.feed_table(tempfile.mkdtemp(prefix="run-feed-") + "/metrics")
-    table.write_feed(feed.repartition(3))
-    assert len(list_dirs(spark, table.loads_path)) == 1
-    assert count_data_files(spark, table.loads_path) <= 3
-    table.write_feed(feed.repartition(2))
-    assert len(list_dirs(spark, table.loads_path)) == 2
     expected = sorted(map(tuple, S.current_rows(feed).select(*feed.columns).collect()), key=repr)
-    assert sorted(map(tuple, S.stored_current_rows(spark, table).collect()), key=repr) == expected
+    middle = feed.approxQuantile("batch_id", [0.5], 0.0)[0]
+    path = f"{tmp_path}/metrics"
+    for part in (feed.filter(F.col("batch_id") > middle), feed.filter(F.col("batch_id") <= middle), feed.limit(9)):
+        S.store_metric_changes(part, path)
+    stored = S.read_metric_tables(spark, path)
+    assert sorted(map(tuple, stored.collect()), key=repr) == expected
+    name = "zone_performance_30m"
+    alone = spark.read.parquet(f"{path}/load=000002/table_name={name}")
+    assert alone.count() == stored.filter(F.col("table_name") == name).count() > 0
+    assert count_data_files(spark, f"{path}/load=000002") < 100
 
 
 def test_overwrite_partitions_replaces_only_the_dates_written(spark):
