@@ -102,6 +102,13 @@ def with_pickup_zone(
     return joined.drop("_zone_id", "_zone", "_borough")
 
 
+def with_dropoff_zone(trips: DataFrame, zones: DataFrame, default: str = "Unknown") -> DataFrame:
+    """Left-join the zone name of ``DOLocationID`` as ``dropoff_zone``."""
+    lookup = zones.select(F.col("location_id").alias("_zone_id"), F.col("zone").alias("_zone"))
+    joined = trips.join(lookup, F.col("DOLocationID") == F.col("_zone_id"), "left")
+    return joined.withColumn("dropoff_zone", F.coalesce("_zone", F.lit(default))).drop("_zone_id", "_zone")
+
+
 def enrich_trips(
     trips: DataFrame,
     zones: DataFrame | None,

@@ -171,9 +171,25 @@ def late_trip_report(
     trips: DataFrame, grain: str = "30 minutes", delay_seconds: int = 7200, slices: int | None = None
 ) -> DataFrame:
     """Per window, kept trips a watermark discards when messages are handled
-    one by one in arrival order.
+    one by one in arrival order (see ``arrivals_with_lateness``)."""
+    counts = arrivals_with_lateness(trips, grain, delay_seconds, slices).groupBy("window_start").agg(
+        F.sum("trips").alias("total_trips"), F.sum("late_trips").alias("late_trips")
+    )
+    return counts.select(
+        "window_start",
+        F.col("total_trips").cast("bigint").alias("total_trips"),
+        F.col("late_trips").cast("bigint").alias("late_trips"),
+        (F.col("late_trips") / F.col("total_trips")).alias("late_share"),
+    )
+
+
+def arrivals_with_lateness(
+    trips: DataFrame, grain: str = "30 minutes", delay_seconds: int = 7200, slices: int | None = None
+) -> DataFrame:
+    """Trips per broker instant and window, and how many of them are late.
 
-    A trip is late when its window end <= M - delay, where M is the largest
+    Columns: arrival_us, window_start, end_us, trips, event_us (the largest
+    event time) and late_trips (all or none of the trips). A trip is late when its window end <= M - delay, where M is the largest
     event time among trips whose broker time is strictly earlier.
 
     Trips are first combined per (broker instant, window), keeping the count
@@ -194,7 +210,7 @@ def late_trip_report(
         F.unix_micros("kafka_timestamp").alias("arrival_us"),
         w.start.alias("window_start"),
         F.unix_micros(w.end).alias("end_us"),
-    ).agg(F.count(F.lit(1)).alias("n"), F.max(F.unix_micros("event_time")).alias("event_us"))
+    ).agg(F.count(F.lit(1)).alias("trips"), F.max(F.unix_micros("event_time")).alias("event_us"))
     instants = pairs.groupBy("arrival_us").agg(F.max("event_us").alias("event_us"))
     ranged = instants.repartitionByRange(n, "arrival_us").withColumn("part", F.spark_partition_id())
     # Pin the partition assignment so both uses below see the same ranges.
@@ -214,15 +230,7 @@ def late_trip_report(
     )
     joined = pairs.join(maxima, "arrival_us", "left")
     late = F.coalesce(F.col("end_us") <= F.col("m") - F.lit(delay_seconds * 1_000_000), F.lit(False))
-    counts = joined.groupBy("window_start").agg(
-        F.sum("n").alias("total_trips"), F.sum(F.when(late, F.col("n")).otherwise(F.lit(0))).alias("late_trips")
-    )
-    return counts.select(
-        "window_start",
-        F.col("total_trips").cast("bigint").alias("total_trips"),
-        F.col("late_trips").cast("bigint").alias("late_trips"),
-        (F.col("late_trips") / F.col("total_trips")).alias("late_share"),
-    )
+    return joined.withColumn("late_trips", F.when(late, F.col("trips")).otherwise(F.lit(0))).drop("m")
 
 
 def stage_counts(records: DataFrame, parsed: DataFrame, zones: DataFrame) -> DataFrame:

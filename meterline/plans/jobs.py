@@ -20,21 +20,44 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline import rules as R
+from meterline.operators import demand as D
 from meterline.operators import metrics as M
 from meterline.operators import serving as S
 from meterline.operators import summaries as Q
 from meterline.operators import trends as TR
 from meterline.operators.compare import DIFFERENCE_COLUMNS, keyed_differences
-from meterline.operators.enrich import enrich_trips
+from meterline.operators.enrich import enrich_trips, with_dropoff_zone
 from meterline.plans import trips as P
+from meterline.schemas import METRIC_FEED_SCHEMA
 from meterline.session import run_folder, use_utc
 from meterline.sources import archive as A
 from meterline.sources import messages as MS
 from meterline.sources import trips as TS
 from meterline.sources import uploads as U
+from meterline.streaming import late as L
 from meterline.streaming import pipeline as SP
 from meterline.tables import stored, table_path
 
+# Columns of several result tables read together.
+RESULT_COLUMNS = [n for n in METRIC_FEED_SCHEMA.fieldNames() if n != "batch_id"]
+LEGACY_COLUMNS = [
+    "table_name",
+    "window_start",
+    "window_end",
+    "pickup_zone",
+    "peak_category",
+    "payment_type",
+    "distance_category",
+    "total_trips",
+    "total_revenue",
+    "avg_distance",
+    "avg_fare_per_mile",
+    "avg_tip_ratio",
+    "avg_speed",
+    "avg_duration_sec",
+    "avg_occupancy",
+]
+
 
 # ---------------------------------------------------------------- streams
 
@@ -206,20 +229,20 @@ def enrich_without_zone_lookup(spark: SparkSession, tables_dir: str) -> DataFram
     return enrich_trips(P.parsed_trips(spark, tables_dir), None, R.CURRENT)
 
 
+def _replay_in_parts(spark: SparkSession, tables_dir: str, tables: list[str], root: str, parts: int, **options):
+    messages = P.messages(spark, tables_dir)
+    bounds = SP.part_bounds(messages, parts)
+    return SP.replay_slices(spark, messages, P.zones(spark, tables_dir), tables, root, bounds, **options)
+
+
 def resume_stream_after_stop(spark: SparkSession, tables_dir: str, parts: int = 3) -> DataFrame:
     """Feed the topic in arrival-ordered parts, stopping and restarting the
     30-minute zone query from its checkpoint after each part; returns the
     table after the last restart."""
     use_utc(spark)
     root = run_folder(spark, "resume")
-    return SP.replay_in_parts(
-        spark,
-        P.messages(spark, tables_dir),
-        P.zones(spark, tables_dir),
-        "zone_performance_30m",
-        root,
-        parts=parts,
-    )
+    table = "zone_performance_30m"
+    return _replay_in_parts(spark, tables_dir, [table], root, parts)[table].current(spark)
 
 
 def stream_matches_batch(
@@ -241,9 +264,7 @@ def stream_matches_batch(
     use_utc(spark)
     tables = tables or SP.STREAM_TABLES
     root = run_folder(spark, "stream-vs-batch")
-    out = SP.replay_tables_in_parts(
-        spark, P.messages(spark, tables_dir), P.zones(spark, tables_dir), tables, root, parts=parts, watermark=delay
-    )
+    out = _replay_in_parts(spark, tables_dir, tables, root, parts, watermark=delay)
     kept = stored(P.kept_trips(spark, tables_dir), "kept-trips")
     diffs = [
         keyed_differences(out[t].current(spark), M.result_table(kept, t), M.table_key(t), t) for t in tables
@@ -263,9 +284,7 @@ def compact_result_tables(
     use_utc(spark)
     tables = tables or SP.STREAM_TABLES
     root = run_folder(spark, "compact")
-    out = SP.replay_tables_in_parts(
-        spark, P.messages(spark, tables_dir), P.zones(spark, tables_dir), tables, root, parts=parts
-    )
+    out = _replay_in_parts(spark, tables_dir, tables, root, parts)
     rows = []
     for t in tables:
         before = out[t].read_cost(spark)
@@ -279,9 +298,130 @@ def compact_result_tables(
     return spark.createDataFrame(rows, schema)
 
 
+def _tables_as_rows(spark: SparkSession, tables: dict, columns: list[str]) -> DataFrame:
+    """The current rows of several stored tables in one frame; columns that a table lacks are null."""
+    rows = None
+    for name, table in tables.items():
+        part = table.current(spark).withColumn("table_name", F.lit(name))
+        rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+    for f in METRIC_FEED_SCHEMA.fields:
+        if f.name in columns and f.name not in rows.columns:
+            rows = rows.withColumn(f.name, F.lit(None).cast(f.dataType))
+    return rows.select(*columns)
+
+
+def refresh_result_tables(
+    spark: SparkSession, tables_dir: str, root: str | None = None, tables: list[str] | None = None, **options
+) -> DataFrame:
+    """Bring all fourteen result tables up to date from the topic in one run.
+
+    The topic is decoded once for all tables. With ``root``, a later run reads
+    only new messages. Returns the current rows of ``tables`` (default all).
+    ``options`` are those of ``pipeline.start_pipeline``, such as
+    ``max_files_per_trigger`` or ``kafka_options``.
+    """
+    use_utc(spark)
+    names = list(M.RESULT_TABLES)
+    wanted = names if tables is None else tables
+    if unknown := set(wanted) - set(names):
+        raise ValueError(f"no such result tables: {sorted(unknown)}")
+    root = root or run_folder(spark, "result-tables")
+    source = table_path(tables_dir, "trip_messages")
+    stored_tables = SP.refresh_tables(spark, source, P.zones(spark, tables_dir), names, root, **options)
+    return _tables_as_rows(spark, {t: stored_tables[t] for t in wanted}, RESULT_COLUMNS)
+
+
+def run_legacy_tables(spark: SparkSession, tables_dir: str, root: str | None = None, **options) -> DataFrame:
+    """The earlier job as a whole: its demand, efficiency and rider tables kept
+    current side by side from one decode of the topic, and read back."""
+    use_utc(spark)
+    root = root or run_folder(spark, "legacy-tables")
+    source = table_path(tables_dir, "trip_messages")
+    out = SP.refresh_tables(
+        spark, source, P.zones(spark, tables_dir), SP.LEGACY_TABLES, root, rules=R.LEGACY, **options
+    )
+    return _tables_as_rows(spark, out, LEGACY_COLUMNS)
+
+
+REPLAYED_TABLES = SP.STREAM_TABLES[:6]
+
+
+def replay_history(
+    spark: SparkSession, tables_dir: str, root: str | None = None, slice_seconds: int = SP.WEEK_SECONDS
+) -> DataFrame:
+    """Replay the topic's history slice by slice through the stream tables.
+
+    A trip is left out where its window had passed the watermark that the
+    earlier slices set. With ``root``, a replay that was stopped goes on with
+    its first unfinished slice. Returns the tables' rows after the last slice.
+    """
+    use_utc(spark)
+    messages = P.messages(spark, tables_dir)
+    root = root or run_folder(spark, "replay")
+    bounds = SP.slice_bounds(messages, slice_seconds)
+    out = SP.replay_slices(spark, messages, P.zones(spark, tables_dir), REPLAYED_TABLES, root, bounds)
+    return _tables_as_rows(spark, out, RESULT_COLUMNS)
+
+
+def archive_unique_trips(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Archive each kept trip once, however often and however late it was sent
+    again, with the broker time of its first copy; returns the archive."""
+    use_utc(spark)
+    root = root or run_folder(spark, "unique-archive")
+    A.run_archive(spark, table_path(tables_dir, "trip_messages"), P.zones(spark, tables_dir), root, unique=True)
+    return A.read_unique_archive(spark, f"{root}/archive")
+
+
+def repair_late_windows(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Correct the zone windows that lost late trips in the stream.
+
+    Replays the topic into the stream tables and the archive under ``root``
+    (both go on from earlier runs), then replaces each 30-minute zone window
+    that misses archived trips. Returns the repaired windows.
+    """
+    root = root or run_folder(spark, "repair")
+    replay_history(spark, tables_dir, root)
+    A.run_archive(spark, table_path(tables_dir, "trip_messages"), P.zones(spark, tables_dir), root)
+    table = SP.open_table(spark, root, "zone_performance_30m")
+    return L.repair_late_windows(table, A.read_archive(spark, f"{root}/archive"))
+
+
+def watermark_drop_counts(spark: SparkSession, tables_dir: str, slice_seconds: int = L.DAY_SECONDS) -> DataFrame:
+    """Per day of arrivals: trips that a 2-hour watermark drops, next to the
+    late-trip report's prediction and Spark's own count from a stream run."""
+    return L.watermark_drop_counts(P.kept_trips(spark, tables_dir), slice_seconds)
+
+
+def ingest_uploads_to_metrics(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Take gateway uploads into the same 30-minute zone table as all other trips.
+
+    Uploaded trips are appended to the topic under ``root``, which the stream
+    reads together with the other messages. With ``root``, a later run adds
+    only uploads and messages that are new.
+    """
+    use_utc(spark)
+    root = root or run_folder(spark, "uploads-to-metrics")
+    uploads = f"{root}/uploads"
+    U.append_new_uploads(P.upload_batches(spark, tables_dir), uploads)
+    table = "zone_performance_30m"
+    sources = [table_path(tables_dir, "trip_messages"), f"{uploads}/append=*"]
+    return SP.refresh_tables(spark, sources, P.zones(spark, tables_dir), [table], root)[table].current(spark)
+
+
 # ---------------------------------------------------------------- batch over trips
 
 
+def zone_pair_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical and slow travel times and the usual price between every two zones."""
+    trips = with_dropoff_zone(P.file_trips_enriched(spark, tables_dir), P.zones(spark, tables_dir))
+    return D.zone_pair_travel_times(trips)
+
+
+def zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A week of hourly pickups per zone, forecast from all days before it, beside what happened."""
+    return D.zone_demand_forecast(P.file_trips_enriched(spark, tables_dir))
+
+
 def recompute_daily_from_trip_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """One-day per-zone table recomputed from the monthly trip files.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,17 +28,23 @@ def run_archive(
     root: str,
     *,
     rules: R.TripRules = R.CURRENT,
+    unique: bool = False,
 ) -> None:
     """Archive everything that has arrived at ``source``, then stop.
 
     The archive is ``root/archive`` and the query's checkpoint
-    ``root/checkpoints/archive``; a rerun appends only new messages.
+    ``root/checkpoints/archive``; a rerun appends only new messages. With
+    ``unique``, a trip that was sent several times is archived once.
     """
     from meterline.streaming.pipeline import await_all, enriched_stream, start_archive
 
     enriched = enriched_stream(spark, source, zones, rules)
     query = start_archive(
-        enriched, f"{root}/archive", f"{root}/checkpoints/archive", trigger={"availableNow": True}
+        enriched,
+        f"{root}/archive",
+        f"{root}/checkpoints/archive",
+        trigger={"availableNow": True},
+        append=append_unique_batch if unique else append_batch,
     )
     await_all([query])
 
@@ -62,6 +69,55 @@ def append_batch(enriched: DataFrame, path: str, batch_id: int) -> None:
     _write(enriched, path, write_name(batch_id + 1))
 
 
+def _apart_from_arrival(rows: DataFrame) -> Column:
+    """Everything about a trip but its broker time, as one comparable value.
+
+    Inside a struct, null equals null and NaN equals NaN, in groups and in joins.
+    """
+    return F.struct(*[F.col(c) for c in ENRICHED_COLUMNS if c != "kafka_timestamp"])
+
+
+def _unique(rows: DataFrame) -> DataFrame:
+    """Each trip once, as ``trip`` and its earliest ``kafka_timestamp``."""
+    return rows.groupBy(_apart_from_arrival(rows).alias("trip")).agg(F.min("kafka_timestamp").alias("kafka_timestamp"))
+
+
+def append_unique_batch(enriched: DataFrame, path: str, batch_id: int) -> None:
+    """Add the trips of one micro-batch that the archive doesn't hold yet.
+
+    Copies share their event date, so only the batch's dates are read. A copy
+    is written only if it reached the broker before the archived one; readers
+    keep the earliest (``read_unique_archive``). A retried batch ignores what
+    it wrote before, so it writes the same rows again.
+    """
+    spark = enriched.sparkSession
+    write = write_name(batch_id + 1)
+    enriched.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        days = [str(r.event_date) for r in enriched.select("event_date").distinct().collect()]
+        held = {
+            day: live_writes([w for w in date_writes(spark, path, day) if w < write]) for day in days
+        }
+        new = _unique(enriched)
+        folders = [f"{path}/event_date={day}/write={w}" for day, writes in held.items() for w in writes]
+        if folders:
+            before = _unique(_read_folders(spark, path, folders)).withColumnRenamed("kafka_timestamp", "_before")
+            known = (new["trip"] == before["trip"]) & (before["_before"] <= new["kafka_timestamp"])
+            new = new.join(before, known, "left_anti")
+        if days:
+            _write(new.select("trip.*", "kafka_timestamp"), path, write)
+    finally:
+        enriched.unpersist()
+
+
+def read_unique_archive(
+    spark: SparkSession, path: str, *, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """Trips that ``append_unique_batch`` archived, each once with its earliest broker time."""
+    rows = _unique(read_archive(spark, path, start=start, end=end))
+    return rows.select("trip.*", "kafka_timestamp").select(*ENRICHED_COLUMNS)
+
+
 def archived_dates(spark: SparkSession, path: str, start: date | None = None, end: date | None = None) -> list[str]:
     """Dates in the archive, optionally only those in [start, end], as text."""
     days = [n.removeprefix("event_date=") for n in list_dirs(spark, path) if n.startswith("event_date=")]
@@ -93,6 +149,10 @@ def read_archive(
         for day in archived_dates(spark, path, start, end)
         for write in live_writes(date_writes(spark, path, day))
     ]
+    return _read_folders(spark, path, folders)
+
+
+def _read_folders(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
     empty = enrich_trips(spark.createDataFrame([], _parsed_schema()), None).select(*ENRICHED_COLUMNS)
     if not folders:
         return empty

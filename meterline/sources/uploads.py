@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.json import is_json
+from meterline.session import list_dirs, path_exists
 from meterline.sources.messages import publish_messages
 
 TRIPS_ENDPOINT = "/trips"
 TRIP_ENDPOINT = "/trip"
 
+# JSON has no NaN, but bodies may hold a bare one. This number stands for it while a body is
+# taken apart, so that it doesn't turn into text.
+_NAN_NUMBER = "-8087565654321987"
+_BARE_NAN = r"([:\[,]\s*)NaN(?=\s*[,\]}])"
+
 
 def _elements(uploads: DataFrame) -> DataFrame:
     """Per upload: the payload as an array of elements, both as variants
     (to know each element's kind) and as raw JSON text (to keep numbers as
     written). A ``/trip`` body is wrapped into a one-element array; a body
     that does not parse as the endpoint requires gives null arrays."""
-    whole = F.when(is_json(F.col("payload")), F.col("payload"))
+    payload = F.col("payload")
+    numbers = F.when(payload.contains("NaN"), F.regexp_replace(payload, _BARE_NAN, f"$1{_NAN_NUMBER}")).otherwise(payload)
+    whole = F.when(is_json(payload), numbers)
     body = F.when(F.col("endpoint") == TRIP_ENDPOINT, F.concat(F.lit("["), whole, F.lit("]"))).otherwise(whole)
     as_variant = F.from_json(body, "array<variant>")
     as_text = F.from_json(body, "array<string>")
@@ -70,11 +78,14 @@ def split_batches(uploads: DataFrame) -> DataFrame:
         .when(F.expr("is_variant_null(variant_get(e.v, '$.VendorID'))"), F.lit("None"))
         .otherwise(F.get_json_object(raw, "$.VendorID"))
     )
+    def text(c: Column) -> Column:
+        return F.encode(F.replace(c, F.lit(_NAN_NUMBER), F.lit("NaN")), "UTF-8")
+
     return exploded.select(
         "upload_id",
         F.col("element_index").cast("int"),
-        F.encode(F.coalesce(key, F.lit("")), "UTF-8").alias("key"),
-        F.encode(value, "UTF-8").alias("value"),
+        text(F.coalesce(key, F.lit(""))).alias("key"),
+        text(value).alias("value"),
         "received_at",
     )
 
@@ -89,3 +100,19 @@ def publish_uploads(uploads: DataFrame, topic: str, *, publish_id: str) -> None:
 def publish_split(split: DataFrame, topic: str, *, publish_id: str) -> None:
     """Append messages that ``split_batches`` made to the trip topic."""
     publish_messages(split.select("key", "value", F.col("received_at").alias("timestamp")), topic, publish_id=publish_id)
+
+
+def append_new_uploads(uploads: DataFrame, topic: str) -> None:
+    """Append the trips of uploads that ``topic`` doesn't hold yet.
+
+    Each message keeps its ``upload_id`` as one more column, which stream
+    readers leave out. So an upload that is handled again, in whatever batch,
+    adds nothing. An append that was cut short is written anew.
+    """
+    spark = uploads.sparkSession
+    done = [n for n in sorted(list_dirs(spark, topic)) if path_exists(spark, f"{topic}/{n}/_SUCCESS")]
+    if done:
+        held = spark.read.schema("upload_id bigint").parquet(*[f"{topic}/{n}" for n in done])
+        uploads = uploads.join(held.distinct(), "upload_id", "left_anti")
+    messages = split_batches(uploads).select("upload_id", "key", "value", F.col("received_at").alias("timestamp"))
+    messages.write.mode("overwrite").parquet(f"{topic}/append={len(done):06d}")

@@ -7,6 +7,7 @@ adds the sources, watermarks, triggers, checkpoints and sinks.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +18,15 @@ from meterline import rules as R
 from meterline.operators.enrich import enrich_trips
 from meterline.operators.metrics import FAMILIES, RESULT_TABLES
 from meterline.schemas import TRIP_SCHEMA
+from meterline.session import path_exists
 from meterline.sources import archive
-from meterline.sources.messages import backfill_slices, parse_trips, read_messages, write_slices
+from meterline.sources.messages import backfill_slices, parse_trips, read_messages
 from meterline.streaming.keyed_table import KeyedTable, keyed_table_for
 
 
 def enriched_stream(
     spark: SparkSession,
-    source: str,
+    source: str | list[str],
     zones: DataFrame | None,
     rules: R.TripRules = R.CURRENT,
     *,
@@ -33,20 +35,24 @@ def enriched_stream(
     kafka_options: dict[str, str] | None = None,
     starting: str = "earliest",
 ) -> DataFrame:
-    """Streaming enriched trips from the topic at ``source``.
+    """Streaming enriched trips from the topic at ``source`` (or from several, together).
 
     ``watermark="rule"`` applies the rule set's delay after cleaning (2 hours
     for the current rules); ``None`` keeps every late trip, as the daily
     incremental run does.
     """
-    raw = read_messages(
-        spark,
-        source,
-        streaming=True,
-        starting=starting,
-        kafka_options=kafka_options,
-        max_files_per_trigger=max_files_per_trigger,
-    )
+    topics = [
+        read_messages(
+            spark,
+            topic,
+            streaming=True,
+            starting=starting,
+            kafka_options=kafka_options,
+            max_files_per_trigger=max_files_per_trigger,
+        )
+        for topic in ([source] if isinstance(source, str) else source)
+    ]
+    raw = reduce(DataFrame.unionByName, topics)
     delay = rules.watermark if watermark == "rule" else watermark
     return enrich_trips(parse_trips(raw), zones, rules, watermark=delay)
 
@@ -81,11 +87,12 @@ def start_archive(
     *,
     every: str = "30 seconds",
     trigger: dict | None = None,
+    append: Callable[[DataFrame, str, int], None] = archive.append_batch,
 ) -> StreamingQuery:
     """Append kept trips to the archive; a retried batch replaces its own rows."""
     writer = (
         enriched.writeStream.outputMode("append")
-        .foreachBatch(lambda batch, batch_id: archive.append_batch(batch, path, batch_id))
+        .foreachBatch(lambda batch, batch_id: append(batch, path, batch_id))
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, trigger or {"processingTime": every}).start()
@@ -189,90 +196,144 @@ LEGACY_TABLES = ["demand_dynamics", "operational_efficiency", "rider_behavior"]
 DAILY_TABLES = ["zone_performance_1d", "global_kpis_1d", "peak_analysis_1d", "payment_analysis_1d"]
 
 
+WEEK_SECONDS = 7 * 24 * 3600
+
+
+def start_kept_trips(
+    spark: SparkSession,
+    source: str | list[str],
+    zones: DataFrame | None,
+    root: str,
+    rules: R.TripRules = R.CURRENT,
+    *,
+    trigger: dict | None = None,
+    **source_options,
+) -> tuple[StreamingQuery, Callable[[str | None], DataFrame]]:
+    """Decode, clean and label the topic once, into ``root/trips``.
+
+    Returns the query and a function that opens a stream of the kept trips with
+    a given watermark delay. Readers see a batch's files all at once, when
+    Spark has committed the batch, and read only the columns they need.
+    """
+    trips = enriched_stream(spark, source, zones, rules, watermark=None, **source_options)
+    path = f"{root}/trips"
+    writer = (
+        trips.writeStream.format("parquet").option("path", path).option("checkpointLocation", f"{root}/checkpoints/trips")
+    )
+
+    def reader(delay: str | None = None) -> DataFrame:
+        stream = spark.readStream.schema(trips.schema).parquet(path)
+        return stream if delay is None else stream.withWatermark("event_time", delay)
+
+    return _trigger(writer, trigger).start(), reader
+
+
 def start_pipeline(
     spark: SparkSession,
-    source: str,
+    source: str | list[str],
     zones: DataFrame | None,
     root: str,
     *,
     tables: list[str] | None = None,
     with_archive: bool = True,
     rules: R.TripRules = R.CURRENT,
+    watermark: str | None = "rule",
     trigger: dict | None = None,
     archive_every: str = "30 seconds",
     **source_options,
 ) -> list[StreamingQuery]:
-    """Fan one enriched stream out to the archive and the result tables.
+    """Fan one decoded stream out to the archive and the result tables.
 
     ``tables`` default to those of the rule set: ``STREAM_TABLES``, or
-    ``LEGACY_TABLES`` under ``LEGACY``. ``source_options`` are those of
-    ``enriched_stream``. Returns the started queries; ``await_all`` raises as
-    soon as one fails. Read a table with ``open_table(spark, root, name)``.
+    ``LEGACY_TABLES`` under ``LEGACY``. One-day tables have no watermark, so
+    every kept trip counts there, however late; all others use ``watermark``
+    as in ``enriched_stream``. ``source_options`` are those of
+    ``enriched_stream`` too. With a trigger that ends by itself, the topic is
+    decoded to its end before the tables start. Returns the started queries;
+    ``await_all`` raises as soon as one fails. Read a table with
+    ``open_table(spark, root, name)``.
     """
-    queries = []
+    tables = tables or (LEGACY_TABLES if rules is R.LEGACY else STREAM_TABLES)
+    unknown = set(tables) - set(RESULT_TABLES) - set(FAMILIES)
+    if unknown:
+        raise ValueError(f"no such result tables: {sorted(unknown)}")
+    decode, kept_trips = start_kept_trips(spark, source, zones, root, rules, trigger=trigger, **source_options)
+    queries = [decode]
+    if trigger and {"availableNow", "once"} & set(trigger):
+        await_all(queries)
     if with_archive:
-        enriched = enriched_stream(spark, source, zones, rules, **source_options)
         queries.append(
             start_archive(
-                enriched, f"{root}/archive", f"{root}/checkpoints/archive", every=archive_every, trigger=trigger
+                kept_trips(), f"{root}/archive", f"{root}/checkpoints/archive", every=archive_every, trigger=trigger
             )
         )
-    for table in tables or (LEGACY_TABLES if rules is R.LEGACY else STREAM_TABLES):
-        enriched = enriched_stream(spark, source, zones, rules, **source_options)
-        q, _ = start_result_table(enriched, table, root, trigger=trigger)
+    delay = rules.watermark if watermark == "rule" else watermark
+    for table in tables:
+        q, _ = start_result_table(kept_trips(None if table in DAILY_TABLES else delay), table, root, trigger=trigger)
         queries.append(q)
     return queries
 
 
-def replay_tables_in_parts(
+def refresh_tables(
+    spark: SparkSession, source: str | list[str], zones: DataFrame | None, tables: list[str], root: str, **options
+) -> dict[str, KeyedTable]:
+    """Bring ``tables`` under ``root`` up to date with ``source``, then stop.
+
+    A later run on the same ``root`` reads only messages that are new, and
+    fails as soon as one table does. ``options`` are those of ``start_pipeline``.
+    """
+    options = {"with_archive": False, "trigger": {"availableNow": True}} | options
+    await_all(start_pipeline(spark, source, zones, root, tables=tables, **options))
+    return {table: open_table(spark, root, table) for table in tables}
+
+
+def replay_slices(
     spark: SparkSession,
     messages: DataFrame,
     zones: DataFrame | None,
     tables: list[str],
     root: str,
-    *,
-    parts: int = 3,
-    slice_seconds: int = 3600,
-    watermark: str | None = "rule",
+    bounds: list[tuple[int, int]],
+    **options,
 ) -> dict[str, KeyedTable]:
-    """Replay the topic through the streams of ``tables`` in arrival-ordered parts.
-
-    Messages are cut into slices of arrival time and the slices into
-    ``parts`` consecutive ranges. The slices of each range are written to the
-    streams' input folder, then every query is started from its checkpoint, runs what
-    is available and stops, as after a stop or crash. The watermark of a run
-    comes from the parts before it, so a trip arriving after its window's
-    end has passed the watermark is dropped. Returns the tables.
+    """Replay slices of the topic, in order, through the streams of ``tables``.
+
+    ``bounds`` are each slice's first and end second of broker time. A slice
+    goes to a folder of its own under ``root/topic`` and through every stream
+    before the next begins, so the watermark that meets a slice comes from
+    the slices before it. Run again after a stop, the replay goes on with the
+    first slice that is not finished. ``options`` are those of ``refresh_tables``.
     """
-    sliced = backfill_slices(messages, slice_seconds)
-    lo, hi = sliced.agg(F.min("slice"), F.max("slice")).first()
     topic = f"{root}/topic"
-    out = None
-    bounds = []
-    if lo is not None:
-        width = (hi - lo) // parts + 1
-        bounds = [(lo + i * width, lo + (i + 1) * width) for i in range(parts)]
-    for a, b in bounds:
-        part = sliced.filter((F.col("slice") >= a) & (F.col("slice") < b))
-        write_slices(part, topic)
-        out = run_available(spark, f"{topic}/slice=*", zones, tables, root, watermark=watermark)
-    if out is None:
-        out = run_available(spark, f"{topic}/slice=*", zones, tables, root, watermark=watermark)
+
+    def run() -> dict[str, KeyedTable]:
+        return refresh_tables(spark, f"{topic}/slice=*", zones, tables, root, **options)
+
+    folders = [f"{topic}/slice={start}" for start, _ in bounds]
+    written = sum(path_exists(spark, f"{folder}/_SUCCESS") for folder in folders)
+    # The last slice written may not have passed through all streams yet.
+    out = run() if written or not bounds else {}
+    for folder, (start, end) in list(zip(folders, bounds))[written:]:
+        # Bounds on the stored column reach the scan, which skips other times.
+        times = (F.col("timestamp") >= F.timestamp_seconds(F.lit(start))) & (
+            F.col("timestamp") < F.timestamp_seconds(F.lit(end))
+        )
+        messages.filter(times).write.mode("overwrite").parquet(folder)
+        out = run()
     return out
 
 
-def replay_in_parts(
-    spark: SparkSession,
-    messages: DataFrame,
-    zones: DataFrame | None,
-    table: str,
-    root: str,
-    *,
-    parts: int = 3,
-    slice_seconds: int = 3600,
-) -> DataFrame:
-    """Replay the topic through ``table``'s stream in arrival-ordered parts
-    (see ``replay_tables_in_parts``); returns the table's current rows after
-    the last run."""
-    out = replay_tables_in_parts(spark, messages, zones, [table], root, parts=parts, slice_seconds=slice_seconds)
-    return out[table].current(spark)
+def slice_bounds(messages: DataFrame, slice_seconds: int = WEEK_SECONDS) -> list[tuple[int, int]]:
+    """First and end second of every slice of ``slice_seconds`` that holds messages, in order."""
+    slices = backfill_slices(messages, slice_seconds).select("slice").distinct().collect()
+    return [(s * slice_seconds, (s + 1) * slice_seconds) for s in sorted(r.slice for r in slices)]
+
+
+def part_bounds(messages: DataFrame, parts: int = 3, step: int = 3600) -> list[tuple[int, int]]:
+    """First and end second of up to ``parts`` equal ranges of arrival time, in whole ``step`` seconds."""
+    hours = backfill_slices(messages, step)
+    lo, hi = hours.agg(F.min("slice"), F.max("slice")).first()
+    if lo is None:
+        return []
+    width = (hi - lo) // parts + 1
+    return [((lo + i * width) * step, (lo + (i + 1) * width) * step) for i in range(parts)]
