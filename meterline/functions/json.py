@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A bare NaN in a number's place is accepted; it stands for null in the strict test.
-_BARE_NAN = r"([:\[,]\s*)NaN(\s*[,\]\}])"
+#: A bare NaN in a number's place is accepted; it stands for null in the strict test.
+BARE_NAN = r"([:\[,]\s*)NaN(?=\s*[,\]}])"
 # An object without inner braces can't have anything but white space after it.
 _FLAT_OBJECT = r"^\s*\{[^{}]*\}\s*$"
 
@@ -20,7 +20,7 @@ def is_json(text: Column) -> Column:
     Spark's parsers stop after the first value. Inside an array and inside an
     object, though, whatever follows that value breaks one or the other.
     """
-    plain = F.regexp_replace(text, _BARE_NAN, "$1null$2")
+    plain = F.regexp_replace(text, BARE_NAN, "$1null")
     inside = [F.try_parse_json(F.concat(F.lit(a), plain, F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"v":', "}"))]
     return F.coalesce(F.is_valid_utf8(text) & inside[0] & inside[1], F.lit(False))
 

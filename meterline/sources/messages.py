@@ -104,8 +104,13 @@ def parse_trips(messages: DataFrame, *, keep: list[str] | None = None) -> DataFr
     ``kafka_timestamp`` is the broker time. ``keep`` names extra input columns
     to carry along (e.g. ``partition``, ``offset``).
     """
-    text = F.regexp_replace(json_object_text(message_text("value")), _QUOTED_NUMBER, '"$1":null')
-    parsed = F.from_json(text, _WIRE_SCHEMA, STRICT)
+    raw = message_text("value")
+    # Few messages hold such a word, and looking for it costs less than the pattern.
+    quoted = raw.contains("NaN") | raw.contains("INF") | raw.contains("Infinity")
+    text = F.when(quoted, F.regexp_replace(raw, _QUOTED_NUMBER, '"$1":null')).otherwise(raw)
+    # A step of its own, so that the text is made once for all tests on it.
+    messages = messages.withColumn("_text", text)
+    parsed = F.from_json(json_object_text(F.col("_text")), _WIRE_SCHEMA, STRICT)
     carried = [F.col(c) for c in (keep or [])]
     # inline() of a one-element array makes the decode a generator step: the
     # optimizer cannot copy the JSON decode into every predicate pushed below

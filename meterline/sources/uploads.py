@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.json import is_json
+from meterline.functions.json import BARE_NAN, is_json
 from meterline.session import list_dirs, path_exists
 from meterline.sources.messages import publish_messages
 
@@ -15,7 +15,6 @@ TRIP_ENDPOINT = "/trip"
 # JSON has no NaN, but bodies may hold a bare one. This number stands for it while a body is
 # taken apart, so that it doesn't turn into text.
 _NAN_NUMBER = "-8087565654321987"
-_BARE_NAN = r"([:\[,]\s*)NaN(?=\s*[,\]}])"
 
 
 def _elements(uploads: DataFrame) -> DataFrame:
@@ -24,7 +23,7 @@ def _elements(uploads: DataFrame) -> DataFrame:
     written). A ``/trip`` body is wrapped into a one-element array; a body
     that does not parse as the endpoint requires gives null arrays."""
     payload = F.col("payload")
-    numbers = F.when(payload.contains("NaN"), F.regexp_replace(payload, _BARE_NAN, f"$1{_NAN_NUMBER}")).otherwise(payload)
+    numbers = F.when(payload.contains("NaN"), F.regexp_replace(payload, BARE_NAN, f"$1{_NAN_NUMBER}")).otherwise(payload)
     whole = F.when(is_json(payload), numbers)
     body = F.when(F.col("endpoint") == TRIP_ENDPOINT, F.concat(F.lit("["), whole, F.lit("]"))).otherwise(whole)
     as_variant = F.from_json(body, "array<variant>")

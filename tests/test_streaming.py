@@ -108,10 +108,10 @@ def test_resume_in_parts_matches_rule(spark, sf_small):
     rule allows: a trip is dropped only when its window ended two hours
     before the latest event time of an earlier part."""
     root = tempfile.mkdtemp(prefix="run-resume-")
-    result = SP.replay_in_parts(
-        spark, P.messages(spark, sf_small), P.zones(spark, sf_small), "global_kpis_30m", root, parts=3
-    )
-    got = {r.window_start: r.total_trips for r in result.collect()}
+    messages = P.messages(spark, sf_small)
+    bounds = SP.part_bounds(messages, 3)
+    out = SP.replay_slices(spark, messages, P.zones(spark, sf_small), ["global_kpis_30m"], root, bounds)
+    got = {r.window_start: r.total_trips for r in out["global_kpis_30m"].current(spark).collect()}
     full = {r.window_start: r.total_trips for r in M.global_kpis(P.kept_trips(spark, sf_small)).collect()}
     assert set(got) <= set(full)
     assert all(got[k] <= full[k] for k in got)
