@@ -20,6 +20,9 @@ CACHE_WORDS = 200_000
 # a text can be cut there without changing its ids.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _NEXT_TO_SPACE = re.compile(r"\s\s|^ | $")
+# White space as PIECES means it. Runs this long are merged apart from the
+# pattern, whose search would run out of stack on them.
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -57,6 +60,7 @@ class Encoder:
         ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token not in added}
         encoding = tiktoken.Encoding("byte_pair", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
         self._ids = _WordIds(encoding.encode_ordinary)
+        self._one_piece = encoding._encode_single_piece
         self._added = {token: array("I", [i]).tobytes() for token, i in added.items()}
         longest_first = sorted(map(re.escape, added), key=len, reverse=True)
         self._at_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
@@ -72,6 +76,18 @@ class Encoder:
         return b"".join([self._added[t] if k % 2 else self._encode_words(t) for k, t in enumerate(between)])
 
     def _encode_words(self, text: str) -> bytes:
+        done, at = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            # The last space of a run belongs to the word after it.
+            end = run.end() - (run.end() < len(text))
+            done += [self._encode_short_spaces(text[at : run.start()]), self._encode_piece(text[run.start() : end])]
+            at = end
+        return b"".join([*done, self._encode_short_spaces(text[at:])])
+
+    def _encode_piece(self, piece: str) -> bytes:
+        return array("I", self._one_piece(piece)).tobytes()
+
+    def _encode_short_spaces(self, text: str) -> bytes:
         if not text:
             return b""
         get = self._ids.__getitem__

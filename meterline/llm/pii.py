@@ -22,8 +22,12 @@ from meterline.tables import read_table
 KINDS = ("email", "ip", "card", "phone")
 #: Outside, then the first and the following tokens of each kind.
 STATES = ("O", *(f"{at}-{kind}" for kind in KINDS for at in "BI"))
-#: Every kind holds a digit, an @ or a word for it, so the field reads what lies this close to one.
+#: Every kind holds a digit, an @ or a word for it, so the field reads what lies this close to one, in whole words.
 NEAR = 40
+#: Longer parts are read piece by piece, each with so many characters around it.
+PIECE, AROUND = 4000, 400
+#: Characters whose features are held at a time.
+HELD = 200_000
 #: Padded tokens that are decoded together.
 BATCH_TOKENS = 100_000
 STEPS, STEP_SIZE, DECAY = 150, 0.1, 1e-3
@@ -36,6 +40,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _SIGN = re.compile(r"[0-9@]+|[(\[]at[)\]]| dot ")
+_SPACE = re.compile(r"\s")
 _TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|\S")
 _MARK = re.compile(r"\[(email|ip|card|phone):((?:[^\[\]]|\[at\])+)\]")
 
@@ -76,17 +81,37 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def stretches(text: str) -> list[tuple[int, int]]:
-    """Parts of the text around digits and @ signs."""
+    """Parts of the text around digits and @ signs, from white space to white space.
+
+    What lies near a sign is taken in whole words, and then as much again around them.
+    """
     found: list[list[int]] = []
+    done = 0
     for m in _SIGN.finditer(text):
-        start, end = max(0, m.start() - NEAR), min(len(text), m.end() + NEAR)
-        if found and start <= found[-1][1]:
+        if m.end() + NEAR <= done:
+            continue
+        start, end = m.span()
+        for _ in range(2):
+            start = max(done, start - NEAR)
+            while start > done and not text[start - 1].isspace():
+                start -= 1
+            end = after.start() if (after := _SPACE.search(text, end + NEAR)) else len(text)
+        if found and start <= done:
             found[-1][1] = end
         else:
             found.append([start, end])
+        done = end
     return [(start, end) for start, end in found]
 
 
+def pieces(text: str) -> Iterator[tuple[int, int, int, int]]:
+    """The stretches, long ones cut: (start, end) of what spans may begin in, and of what is read for it."""
+    for start, end in stretches(text):
+        for a in range(start, end, PIECE):
+            b = min(end, a + PIECE)
+            yield a, b, max(start, a - AROUND), min(end, b + AROUND)
+
+
 def token_features(text: str) -> tuple[list[tuple[int, int]], list[list[str]]]:
     """Spans of the text's tokens, and what the field knows of each: shapes and words around it."""
     spans = [m.span() for m in _TOKEN.finditer(text)]
@@ -172,6 +197,17 @@ class ShapeField:
 
     def decode(self, texts: list[str]) -> list[list[Span]]:
         """The likeliest spans of each text (Viterbi, many texts at a time)."""
+        found, at = [], 0
+        while at < len(texts):
+            end, held = at, 0
+            while end < len(texts) and (end == at or held + len(texts[end]) <= HELD):
+                held += len(texts[end])
+                end += 1
+            found += self._decode_together(texts[at:end])
+            at = end
+        return found
+
+    def _decode_together(self, texts: list[str]) -> list[list[Span]]:
         read = [token_features(t) for t in texts]
         found: list[list[Span]] = [[] for _ in texts]
         order = [i for i in sorted(range(len(texts)), key=lambda i: len(read[i][0])) if read[i][0]]
@@ -225,12 +261,14 @@ def labelled_sentences(table: str = SENTENCES) -> list[tuple[str, list[Span]]]:
 def all_spans(texts: list[str | None], field: ShapeField) -> list[tuple[list[Span], list[Span]]]:
     """For each text, the patterns' spans, and these with what the field adds beside them."""
     texts = [t or "" for t in texts]
-    parts = [(k, a, b) for k, t in enumerate(texts) for a, b in stretches(t)]
+    parts = [(k, *piece) for k, t in enumerate(texts) for piece in pieces(t)]
     base = [pattern_spans(t) if _SIGN.search(t) else [] for t in texts]
     every = [list(spans) for spans in base]
-    for (k, start, _), spans in zip(parts, field.decode([texts[k][a:b] for k, a, b in parts])):
+    for (k, first, last, start, _), spans in zip(parts, field.decode([texts[k][a:b] for k, _, _, a, b in parts])):
         for kind, a, b in spans:
             a, b = a + start, b + start
+            if not first <= a < last:
+                continue
             if kind == "card" and not passes_luhn("".join(re.findall("[0-9]", texts[k][a:b]))):
                 continue
             if _SIGN.search(texts[k], a, b) and all(b <= s or e <= a for _, s, e in base[k]):

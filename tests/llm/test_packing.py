@@ -7,7 +7,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from meterline.llm import packing
-from meterline.llm.byte_pair import vocabulary_path
+from meterline.llm.byte_pair import encoder, vocabulary_path
 from tests.llm.rows import docs
 
 
@@ -73,3 +73,13 @@ def test_pieces_from_elsewhere_keep_their_columns(spark):
 
 def test_no_documents_make_no_sequences(spark):
     assert packing.pack(packing.token_pieces(docs(spark, []))).count() == 0
+
+
+def test_long_white_space_gets_the_ids_of_the_vocabulary():
+    ours, plain = encoder(vocabulary_path()), Tokenizer.from_file(vocabulary_path())
+    mixed = "".join(random.Random(4).choices(" \t\n\r\x85\xa0 ", k=50_000))
+    texts = [" " * 1_000_000, "a" + "\n" * 1_000_000 + "b", f"x{mixed}y  z{mixed}", " " * 2000 + "<|endoftext|>" + "\t" * 2000]
+    texts += ["a" + space * n + "b" for space in " \t\x1c" for n in (999, 1000, 1001, 1002)]
+    for text in texts:
+        ids = np.frombuffer(ours.encode(text), dtype="<u4")
+        assert np.array_equal(ids, plain.encode(text, add_special_tokens=False).ids)

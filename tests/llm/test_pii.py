@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,3 +89,29 @@ def test_counts_are_those_of_the_patterns(spark, tmp_path):
     docs(spark, ["call (646) 555-0188 after six", "+1 (212) 555-0142", None]).write.parquet(f"{tmp_path}/documents.parquet")
     rows = pii.documents_with_personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
     assert [(r.n_phone, r.spans) for r in rows] == [(0, "phone:5:19"), (1, "phone:0:17"), (0, "")]
+
+
+def best_path(field, text):
+    """The best of all state sequences, tried one by one."""
+    _, rows = pii.token_features(text)
+    score = field.weights[field._columns(rows)].sum(axis=1)
+    ways = itertools.product(range(len(pii.STATES)), repeat=len(rows))
+    return max(ways, key=lambda p: sum(score[t, s] for t, s in enumerate(p)) + sum(field.change[a, b] for a, b in zip(p, p[1:])))
+
+
+def test_viterbi_finds_the_best_of_all_paths(field):
+    for text in ("call 303", "jo@ex.com", "1.2.3", "sam (at)", "+1 (2", "Room 555, 12", "x"):
+        spans, _ = pii.token_features(text)
+        assert field.decode([text]) == [field._spans(np.array(best_path(field, text)), spans)], text
+
+
+def test_field_reads_whole_words_and_long_parts(field):
+    # Made-up addresses with long names.
+    for name in ("q" * 48, ".".join(["anna"] * 15)):
+        text = f"Please write to {name} (at) example.com today, or come by in the evening if you like."
+        assert pii.all_spans([text], field)[0][1] == [s for s in field.decode([text])[0] if s[0] == "email"]
+        assert ("email", 16, 16 + len(name) + 17) in pii.all_spans([text], field)[0][1]
+    line = "Call (646) 555-0188 after six, room 12. "
+    text = line * 400
+    assert len(text) > 3 * pii.PIECE
+    assert pii.all_spans([text], field)[0][1] == [("phone", k * len(line) + 5, k * len(line) + 19) for k in range(400)]
