@@ -8,6 +8,8 @@ strength is fitted to how much the shares differ at each level).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,10 @@ URL_RULES = (
     ("block", "net/es/"),
     ("block", "net/fr/"),
 )
+#: Names under which country domains are commonly registered, as in ``co.uk``.
+SECOND_LEVEL = r"^(ac|co|com|edu|go|gob|gov|ne|net|nom|or|org)\.[a-z]{2}$"
+#: Numeric addresses have no domain above them.
+ADDRESS = r"^([0-9.]+|\[.*)$"
 #: A host is blocked when its share of bad pages exceeds this with the given certainty.
 MAX_BAD_SHARE = 0.3
 #: One-sided 95 % of a normal distribution, for the posterior's lower bound.
@@ -39,6 +45,19 @@ def url_host(url: Column) -> Column:
     return F.translate(host, UPPER, LOWER)
 
 
+def host_name(host: Column) -> Column:
+    """The host without user names before an ``@``, port, or full stops at its end."""
+    return F.regexp_replace(host, r"^.*@|\.*(:[0-9]*)?$", "")
+
+
+def _suffix(name: Column, suffixes: Sequence[str]) -> Column:
+    """The part of a host name under which domains are registered; of addresses, all of it."""
+    last = [F.substring_index(name, ".", -n) for n in range(1, 5)]
+    listed = [F.when(part.isin(list(suffixes)), part) for part in reversed(last)] if suffixes else []
+    two = F.when(last[1].rlike(SECOND_LEVEL), last[1])
+    return F.when(name.rlike(ADDRESS), name).otherwise(F.coalesce(*listed, two, last[0]))
+
+
 def url_path(url: Column) -> Column:
     """From the host's end up to ``?`` or ``#``; empty for null or other texts."""
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"://[^/?#]*([^?#]*)", 1)
@@ -69,8 +88,12 @@ def _prior_strength(counts: DataFrame) -> float:
     return min(1000.0, max(1.0, 1 / alike - 1)) if alike > 0 else 1000.0
 
 
-def host_reputation(outcomes: DataFrame, pages: DataFrame | None = None) -> DataFrame:
-    """Posterior share of bad pages per host from ``outcomes`` (url, bad 0/1).
+def host_reputation(outcomes: DataFrame, pages: DataFrame | None = None, suffixes: Sequence[str] = ()) -> DataFrame:
+    """Posterior share of bad pages per host from ``outcomes`` (url, bad 0/1, and perhaps a count n).
+
+    The registered domain is the label before the host's suffix: the longest of
+    ``suffixes`` that fits (such as a public list of them), else a common second
+    level of a country, else the last label. Ports don't tell hosts apart.
 
     Hosts of ``pages`` (url) that have no outcomes are estimated too, from
     their domain's pages, else their suffix's, else all. Returns host, n, bad,
@@ -78,17 +101,18 @@ def host_reputation(outcomes: DataFrame, pages: DataFrame | None = None) -> Data
     without a host or an outcome are left out; without any outcome there are
     no hosts.
     """
-    host = url_host(F.col("url")).alias("host")
-    seen = outcomes.filter("bad is not null").select(host, F.lit(1).cast("long").alias("n"), F.col("bad").cast("long").alias("bad"))
+    host = host_name(url_host(F.col("url"))).alias("host")
+    n = (F.col("n") if "n" in outcomes.columns else F.lit(1)).cast("long")
+    seen = outcomes.filter("bad is not null").select(host, n.alias("n"), (n * F.col("bad")).alias("bad"))
     if pages is not None:
         seen = seen.union(pages.select(host, F.lit(0).cast("long"), F.lit(0).cast("long")))
     hosts = seen.filter("host != ''").groupBy("host").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-    hosts = stored(hosts.select(
-        "host",
-        F.substring_index("host", ".", -2).alias("domain"),
-        F.substring_index("host", ".", -1).alias("suffix"),
-        "n", "bad",
-    ), "hosts")
+    hosts = hosts.withColumn("suffix", _suffix(F.col("host"), suffixes))
+    labels = F.size(F.split("suffix", r"\.")) + 1
+    domain = F.when(F.col("host") == F.col("suffix"), F.col("host")).otherwise(
+        F.array_join(F.reverse(F.slice(F.reverse(F.split("host", r"\.")), F.lit(1), labels)), ".")
+    )
+    hosts = stored(hosts.select("host", domain.alias("domain"), "suffix", "n", "bad"), "hosts")
     add = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
     domains = hosts.groupBy("domain", "suffix").agg(*add)
     suffixes = domains.groupBy("suffix").agg(*add)
@@ -120,7 +144,8 @@ def judge_urls(pages: DataFrame, reputation: DataFrame, rules=URL_RULES, max_bad
     judged = pages.select(F.col("page_id"), host.alias("host"), path.alias("path"))
     judged = judged.withColumn("fit", rule_of(F.col("host"), F.col("path"), rules))
     by_host = F.when(F.col("bad_share_least") > max_bad_share, "block").otherwise("allow")
-    return judged.join(reputation, "host", "left").select(
+    known = reputation.select(F.col("host").alias("name"), "bad_share", "bad_share_least")
+    return judged.withColumn("name", host_name(F.col("host"))).join(known, "name", "left").select(
         "page_id", "host", "path", F.col("fit.rule").alias("rule"),
         F.coalesce(F.col("fit.verdict"), by_host).alias("verdict"),
         "bad_share", "bad_share_least",
@@ -142,7 +167,9 @@ def _title_of(text: Column) -> Column:
 
 
 def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(url, bad) of the pages that show a document with a quality label.
+    """(url, n, bad) of the pages that show a document with a quality label.
+
+    ``url`` stops at its host, and ``n`` pages of that host have the same title.
 
     A page's title is the first line of its document, or its beginning where
     the title runs on into the next line. Where labelled documents begin
@@ -157,8 +184,12 @@ def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataF
         .select(F.explode("titles").alias("title"), "quality")
         .groupBy("title").agg(F.avg(1 - F.col("quality")).alias("bad"))
     )
-    shown = pages.filter(F.trim(title) != "").select("url", _title_key(title).alias("title"))
-    return shown.join(known, "title").select("url", (F.col("bad") > 0.5).cast("int").alias("bad"))
+    shown = pages.filter(F.trim(title) != "").select(
+        F.concat(F.lit("://"), url_host(F.col("url"))).alias("url"), _title_key(title).alias("title")
+    )
+    # Counted first: a title that very many pages share is one row for each host.
+    shown = shown.groupBy("url", "title").agg(F.count("*").alias("n"))
+    return shown.join(known, "title").select("url", "n", (F.col("bad") > 0.5).cast("int").alias("bad"))
 
 
 def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,17 +15,17 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterline.llm.storage import stored
+from meterline.llm.storage import limit_batches, stored
 from meterline.tables import read_table
 
 BLOCK_ROWS = 512
-#: Blocks, and blocks of queries, that one task holds at a time.
-SHELF_BLOCKS, SHELF_QUERY_BLOCKS = 32, 8
+#: Blocks that one task holds at a time, while the queries pass by.
+SHELF_BLOCKS = 64
 QUANTISED = 256
 
 
 def vector_blocks(vectors: DataFrame, rows: int = BLOCK_ROWS) -> DataFrame:
-    """``vectors`` (id, vector array<long>) as blocks: width, shelf, block, ids, data.
+    """``vectors`` (id, vector array<long>) as blocks: width, ids, data.
 
     A block holds vectors of one width, in the order of their ids.
     """
@@ -47,9 +47,17 @@ def _arrays(block) -> tuple[np.ndarray, np.ndarray]:
     return ids, np.frombuffer(block.data, dtype="<i8").reshape(len(ids), block.width)
 
 
-def search_blocks(queries: tuple[np.ndarray, np.ndarray], blocks: list[tuple[np.ndarray, np.ndarray]], k: int):
-    """(query id, row id, score) of each query's k best rows, and the number of blocks read."""
-    high, low = (np.stack([f(data, axis=0) for _, data in blocks]) for f in (np.max, np.min))
+def extremes(blocks: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The largest and the smallest value of every component in each block."""
+    return tuple(np.stack([f(data, axis=0) for _, data in blocks]) for f in (np.max, np.min))
+
+
+def search_blocks(queries: tuple[np.ndarray, np.ndarray], blocks: list[tuple[np.ndarray, np.ndarray]], k: int, limits=None):
+    """(query id, row id, score) of each query's k best rows, and the number of blocks read.
+
+    ``limits`` are the blocks' ``extremes``, if known.
+    """
+    high, low = limits or extremes(blocks)
     bounds = np.maximum(queries[1], 0) @ high.T + np.minimum(queries[1], 0) @ low.T
     found, read = [], 0
     for query_id, query, bound in zip(*queries, bounds):
@@ -77,23 +85,34 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     the smallest vector asks. Null vectors take no part.
     """
     usable = "id is not null and vector is not null"
-    shelved = lambda df, n: stored(df.withColumn("shelf", F.pmod(F.xxhash64("ids"), F.lit(max(1, -(-df.count() // n))))), "blocks")
-    blocks = shelved(stored(vector_blocks(vectors.filter(usable).select("id", "vector")), "blocks"), SHELF_BLOCKS)
-    asked = queries.filter(usable).groupBy("id").agg(F.min("vector").alias("vector"))
-    asked = shelved(stored(vector_blocks(asked), "queries"), SHELF_QUERY_BLOCKS)
-    # Every shelf of queries meets every shelf of blocks.
-    shelves = lambda df: (df.agg(F.max("shelf")).first()[0] or 0) + 1
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-    left = blocks.select("width", "shelf", every(shelves(asked)).alias("asked"), "ids", "data")
-    right = asked.select("width", every(shelves(blocks)).alias("shelf"), F.col("shelf").alias("asked"), "ids", "data")
-
-    def search(rows: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        own = [_arrays(b) for b in rows.itertuples()]
-        found = [f for q in asking.itertuples() if own for f in search_blocks(_arrays(q), own, k)[0]]
-        return pd.DataFrame(found, columns=["query_id", "id", "score"]).astype("int64")
-
-    key = ["width", "shelf", "asked"]
-    found = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(search, "query_id long, id long, score long")
+    limit_batches(vectors.sparkSession)
+    blocks = stored(vector_blocks(vectors.filter(usable).select("id", "vector")), "blocks")
+    asked = vector_blocks(queries.filter(usable).groupBy("id").agg(F.min("vector").alias("vector")))
+    # Each block goes to one shelf; only the queries are copied, to every shelf.
+    shelves = max(1, -(-blocks.count() // SHELF_BLOCKS))
+    own = F.pmod(F.xxhash64("ids"), F.lit(shelves))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shelves - 1).cast("long")))
+    rows = blocks.select("width", own.alias("shelf"), F.lit(False).alias("asks"), "ids", "data").union(
+        asked.select("width", every.alias("shelf"), F.lit(True).alias("asks"), "ids", "data")
+    )
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A shelf's blocks come first, then its queries, a batch at a time.
+        at, held, limits = None, [], None
+        for batch in batches:
+            found = []
+            for row in batch.itertuples():
+                if at != (row.width, row.shelf):
+                    at, held, limits = (row.width, row.shelf), [], None
+                if not row.asks:
+                    held.append(_arrays(row))
+                elif held:
+                    limits = limits or extremes(held)
+                    found += search_blocks(_arrays(row), held, k, limits)[0]
+            yield pd.DataFrame(found, columns=["query_id", "id", "score"]).astype("int64")
+
+    shelf = ["width", "shelf"]
+    found = rows.repartition(*shelf).sortWithinPartitions(*shelf, "asks").mapInPandas(search, "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
