@@ -41,6 +41,34 @@ def zone_pair_travel_times(trips: DataFrame) -> DataFrame:
     return total.join(seconds, key).join(price, key)
 
 
+def zone_cab_balance(trips: DataFrame) -> DataFrame:
+    """Per zone and hour: cabs that trips take away and bring in, and the surplus since midnight.
+
+    Needs ``dropoff_zone`` (see ``enrich.with_dropoff_zone``). Each task counts
+    its trips before the shuffle; the running sum then sees 24 rows per zone and day.
+    """
+    def move(zone: str, time: str, departures: int, arrivals: int):
+        return F.struct(
+            F.col(zone).alias("zone"),
+            F.date_trunc("hour", time).alias("hour_start"),
+            F.lit(departures).alias("departures"),
+            F.lit(arrivals).alias("arrivals"),
+        )
+
+    moves = trips.select(
+        F.inline(
+            F.array(
+                move("pickup_zone", "tpep_pickup_datetime", 1, 0), move("dropoff_zone", "tpep_dropoff_datetime", 0, 1)
+            )
+        )
+    )
+    hours = moves.groupBy("zone", "hour_start").agg(
+        F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals")
+    )
+    since_midnight = Window.partitionBy("zone", F.to_date("hour_start")).orderBy("hour_start")
+    return hours.withColumn("surplus", F.sum(F.col("arrivals") - F.col("departures")).over(since_midnight))
+
+
 # Past days that a zone's hour, and trips that a weekday's hour, must outweigh before its own
 # figures count more than the general ones.
 PRIOR_DAYS = 14

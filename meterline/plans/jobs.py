@@ -372,6 +372,26 @@ def archive_unique_trips(spark: SparkSession, tables_dir: str, root: str | None
     return A.read_unique_archive(spark, f"{root}/archive")
 
 
+def merge_trip_archive(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the small files that daily batches leave in the archive.
+
+    Archives the topic a day of arrivals at a time, as a stream that ran daily
+    would (with ``root``, an archive that is there is taken as it is). Returns,
+    for each event date, its trips and its data files before and after.
+    """
+    use_utc(spark)
+    path = f"{root or run_folder(spark, 'merged-archive')}/archive"
+    if not A.archived_dates(spark, path):
+        kept = stored(P.kept_trips(spark, tables_dir), "kept-trips")
+        arrived = F.unix_seconds("kafka_timestamp")
+        for number, (start, end) in enumerate(SP.slice_bounds(P.messages(spark, tables_dir), L.DAY_SECONDS)):
+            A.append_batch(kept.filter((arrived >= start) & (arrived < end)), path, number)
+    before = stored(A.date_files(spark, path), "files-before")
+    A.merge_dates(spark, path)
+    after = A.date_files(spark, path).select("event_date", F.col("files").alias("files_after"))
+    return before.withColumnRenamed("files", "files_before").join(after, "event_date")
+
+
 def repair_late_windows(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Correct the zone windows that lost late trips in the stream.
 
@@ -417,6 +437,12 @@ def zone_pair_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.zone_pair_travel_times(trips)
 
 
+def zone_cab_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per zone and hour: cabs that leave and arrive, and the surplus since midnight."""
+    trips = with_dropoff_zone(P.file_trips_enriched(spark, tables_dir), P.zones(spark, tables_dir))
+    return D.zone_cab_balance(trips)
+
+
 def zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A week of hourly pickups per zone, forecast from all days before it, beside what happened."""
     return D.zone_demand_forecast(P.file_trips_enriched(spark, tables_dir))
@@ -544,6 +570,21 @@ def payment_outage_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TR.payment_outage_scores(rows)
 
 
+def raise_metric_alerts(spark: SparkSession, tables_dir: str, low: float = 0.5, high: float = 2.0) -> DataFrame:
+    """Fare drops, demand spikes and drops, and payment outages as alerts with a start and an end."""
+    use_utc(spark)
+    # Decoded once for the three scores.
+    kept = stored(P.kept_trips(spark, tables_dir), "kept-trips")
+    zones, payments = M.zone_performance(kept, "30 minutes"), M.payment_analysis(kept, "30 minutes")
+    return TR.metric_alerts(
+        TR.zone_scores(zones, "avg_fare_per_mile"),
+        TR.zone_scores(zones, "total_trips"),
+        TR.payment_outage_scores(payments),
+        low,
+        high,
+    )
+
+
 def zone_day_revenue_rank(spark: SparkSession, tables_dir: str, k: int | None = None) -> DataFrame:
     """Per event date, zones ranked by revenue with their share of the day."""
     return TR.zone_day_revenue_rank(P.kept_trips(spark, tables_dir), k)

@@ -49,14 +49,17 @@ def run_archive(
     await_all([query])
 
 
-def _write(enriched: DataFrame, path: str, write: str | Column) -> None:
+def _write(enriched: DataFrame, path: str, write: str) -> None:
     rows = enriched.select(*ENRICHED_COLUMNS)
     # Range partitioning on the date and a row hash: a busy date is written
     # by several tasks, each task writes few dates. Only the folders of this
     # write are replaced.
+    _save(rows.repartitionByRange(*spread_key(rows, "event_date")), path, write)
+
+
+def _save(rows: DataFrame, path: str, write: str) -> None:
     (
-        rows.repartitionByRange(*spread_key(rows, "event_date"))
-        .withColumn("write", F.lit(write))
+        rows.withColumn("write", F.lit(write))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date", "write")
@@ -144,12 +147,51 @@ def read_archive(
     Only the folders of matching dates are listed for files and read.
     """
     path = path.rstrip("/")
-    folders = [
-        f"{path}/event_date={day}/write={write}"
-        for day in archived_dates(spark, path, start, end)
-        for write in live_writes(date_writes(spark, path, day))
-    ]
-    return _read_folders(spark, path, folders)
+    return _read_folders(spark, path, _live_folders(spark, path, archived_dates(spark, path, start, end)))
+
+
+def _live_folders(spark: SparkSession, path: str, days: list[str]) -> list[str]:
+    return [f"{path}/event_date={day}/write={w}" for day in days for w in live_writes(date_writes(spark, path, day))]
+
+
+def date_files(spark: SparkSession, path: str) -> DataFrame:
+    """Per event date: its trips, their revenue, and the data files that hold them."""
+    rows = read_archive(spark, path).select("event_date", "total_amount", F.input_file_name().alias("file"))
+    files = rows.groupBy("event_date", "file").agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
+    return files.groupBy("event_date").agg(
+        F.sum("trips").alias("trips"), F.sum("revenue").alias("total_revenue"), F.count("*").alias("files")
+    )
+
+
+def merge_dates(spark: SparkSession, path: str, max_bytes: int = 128 * 1024 * 1024) -> list[str]:
+    """Rewrite each date that has several data files as one, or as a few of about ``max_bytes``.
+
+    A merged date replaces its earlier writes at once, when its folder appears.
+    So a merge that is cut short loses and repeats nothing, and a stream can go
+    on appending. Returns the merged dates.
+    """
+    path = path.rstrip("/")
+    days = archived_dates(spark, path)
+    folders = _live_folders(spark, path, days)
+    if not folders:
+        return []
+    files = spark.read.option("basePath", path).parquet(*folders).select(
+        F.col("event_date").cast("string"), "_metadata.file_path", "_metadata.file_size"
+    )
+    sizes = files.distinct().groupBy("event_date").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+    # One row per date; files of dates that only ever fill whole files stay as they are.
+    parts = {
+        r.event_date: max(1, -(-r.bytes // max_bytes)) for r in sizes.collect() if r.files > -(-r.bytes // max_bytes)
+    }
+    if not parts:
+        return []
+    writes = [w for day in parts for w in date_writes(spark, path, day)]
+    many = spark.createDataFrame(list(parts.items()), "day string, parts long")
+    rows = _read_folders(spark, path, _live_folders(spark, path, sorted(parts)))
+    part = F.pmod(F.xxhash64(*[F.col(c) for c in ENRICHED_COLUMNS]), F.col("parts"))
+    spread = rows.join(many, F.col("event_date").cast("string") == F.col("day")).repartition("event_date", part)
+    _save(spread.select(*ENRICHED_COLUMNS), path, next_state(writes))
+    return sorted(parts)
 
 
 def _read_folders(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:

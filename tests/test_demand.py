@@ -66,3 +66,46 @@ def test_forecast_follows_the_busy_weekday_and_needs_history(spark):
     assert len(nine) == 7 and nine[6] > 1.2 * nine[5]
     assert D.zone_demand_forecast(trips.filter("event_date < '2025-03-10'")).count() == 0
     assert D.zone_demand_forecast(trips.limit(0)).count() == 0
+
+
+def test_cab_balance_matches_single_moves(spark, sf_small):
+    zones = {r.location_id: r.zone for r in P.zones(spark, sf_small).collect()}
+    moves = defaultdict(lambda: [0, 0])
+    for t in P.file_trips_enriched(spark, sf_small).collect():
+        for zone, time, k in ((t.pickup_zone, t.tpep_pickup_datetime, 0), (zones.get(t.DOLocationID, "Unknown"), t.tpep_dropoff_datetime, 1)):
+            moves[zone, time.replace(minute=0, second=0)][k] += 1
+    got = jobs.zone_cab_balance(spark, sf_small).collect()
+    assert {(r.zone, r.hour_start): [r.departures, r.arrivals] for r in got} == moves
+    for r in got[::7]:
+        day = [v for (zone, hour), v in moves.items() if zone == r.zone and hour.date() == r.hour_start.date() and hour <= r.hour_start]
+        assert r.surplus == sum(arrivals - departures for departures, arrivals in day)
+
+
+def test_alerts_are_runs_of_breaching_windows(spark):
+    from datetime import datetime
+
+    from meterline.operators.trends import metric_alerts
+
+    nan = float("nan")
+    at = lambda k: datetime(2025, 8, 1) + timedelta(minutes=30 * k)
+    frame = lambda rows: spark.createDataFrame([(z, at(k), r) for z, k, r in rows], "pickup_zone string, window_start timestamp, ratio double")
+    fares = frame([("A", 0, 0.5), ("A", 1, 0.3), ("A", 3, 0.4), ("A", 4, 0.6), ("B", 1, 0.5000001), ("B", 2, nan), ("B", 3, None)])
+    demand = frame([("A", 0, 2.0), ("A", 1, 5.0), ("A", 2, nan), ("A", 3, 0.1)])
+    payments = frame([(None, 7, 0.2), (None, 8, 0.4)]).drop("pickup_zone")
+    got = {tuple(r) for r in metric_alerts(fares, demand, payments).collect()}
+    assert got == {
+        ("fare drop", "A", at(0), at(2), 2, 0.3),
+        ("fare drop", "A", at(3), at(4), 1, 0.4),
+        ("fare drop", "B", at(1), at(2), 1, 0.5000001),
+        ("demand spike", "A", at(0), at(2), 2, 5.0),
+        ("demand drop", "A", at(3), at(4), 1, 0.1),
+        ("payment outage", None, at(7), at(9), 2, 0.2),
+    }
+
+
+def test_alerts_cover_every_breaching_score(spark, sf_small):
+    count = lambda df, condition: df.filter(f"NOT isnan(ratio) AND round(ratio, 6) {condition}").count()
+    demand = jobs.demand_spike_scores(spark, sf_small)
+    expected = count(jobs.fare_drop_scores(spark, sf_small), "<= 0.5") + count(demand, "<= 0.5") + count(demand, ">= 2")
+    expected += count(jobs.payment_outage_scores(spark, sf_small), "<= 0.5")
+    assert jobs.raise_metric_alerts(spark, sf_small).agg(F.sum("windows")).first()[0] == expected > 0

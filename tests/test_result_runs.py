@@ -178,3 +178,34 @@ def test_bare_nan_in_an_upload_stays_a_number(spark):
     ]
     messages = spark.createDataFrame([(None, r.value, "t", 0, 0, r.received_at) for r in rows], MESSAGE_SCHEMA)
     assert [str(r.tip_amount) for r in MS.parse_trips(messages).collect()] == ["nan", "None"]
+
+
+def test_merged_archive_keeps_every_trip(spark, sf_small, tmp_path):
+    kept = P.kept_trips(spark, sf_small).cache()
+    path = f"{tmp_path}/archive"
+    for number, part in enumerate(("VendorID = 1", "VendorID = 2", "VendorID NOT IN (1, 2) OR VendorID IS NULL")):
+        A.append_batch(kept.filter(part), path, number)
+    report = jobs.merge_trip_archive(spark, sf_small, str(tmp_path)).collect()
+    assert {r.event_date: r.trips for r in report} == {r[0]: r[1] for r in kept.groupBy("event_date").count().collect()}
+    assert all(r.files_after == 1 <= r.files_before for r in report) and any(r.files_before > 1 for r in report)
+    assert_same_rows(spark_rows(A.read_archive(spark, path)), spark_rows(kept))
+    assert A.merge_dates(spark, path) == []
+    # A stream goes on appending to merged dates, and large dates keep several files.
+    A.append_batch(kept.filter("VendorID = 1"), path, 3)
+    assert A.read_archive(spark, path).count() == kept.count() + kept.filter("VendorID = 1").count()
+    assert A.merge_dates(spark, path, max_bytes=1) == []
+
+
+def test_pages_follow_the_last_row_seen(spark, sf_small):
+    from meterline.sources.trips import next_trips, take_trips
+
+    records = P.trip_records(spark, sf_small).filter("source_file LIKE '%07%'").limit(60).cache()
+    records = records.unionByName(records.limit(9)).unionByName(records.limit(5).withColumn("tpep_dropoff_datetime", F.lit(None).cast("timestamp")))
+    everything = list(map(str, take_trips(records, 1000).collect()))
+    page = take_trips(records, 25).collect()
+    read = list(page)
+    while len(page) == 25:
+        seen = sum(str(r) == str(read[-1]) for r in read)
+        page = next_trips(records, read[-1], 25, seen).collect()
+        read += page
+    assert list(map(str, read)) == everything and len(read) == 74

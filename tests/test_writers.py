@@ -202,3 +202,15 @@ def test_archive_write_spreads_one_busy_date_over_tasks(spark, sf_small):
     files = [f for f in _files(path) if "event_date=2025-08-02" in f]
     assert len(files) > 1
     assert A.read_archive(spark, path).count() == kept.count()
+
+
+def test_zone_lookup_reads_a_headed_csv(spark, tmp_path):
+    from meterline.sources.zones import read_zones
+
+    path = tmp_path / "zones.csv"
+    path.write_text('"LocationID","Borough","Zone","service_zone"\n1,"EWR"," Newark  Airport ","EWR"\n2,"Queens","Jamaica Bay, East","Boro Zone"\n265,,"Outside",\n')
+    expected = [(1, "EWR", " Newark  Airport ", "EWR"), (2, "Queens", "Jamaica Bay, East", "Boro Zone"), (265, None, "Outside", None)]
+    for infer in (False, True):
+        zones = read_zones(spark, str(path), infer=infer)
+        assert [tuple(r) for r in zones.orderBy("location_id").collect()] == expected
+        assert dict(zones.dtypes)["location_id"] == "int"
