@@ -347,19 +347,24 @@ REPLAYED_TABLES = SP.STREAM_TABLES[:6]
 
 
 def replay_history(
-    spark: SparkSession, tables_dir: str, root: str | None = None, slice_seconds: int = SP.WEEK_SECONDS
+    spark: SparkSession,
+    tables_dir: str,
+    root: str | None = None,
+    slice_seconds: int = SP.WEEK_SECONDS,
+    tables: list[str] | None = None,
 ) -> DataFrame:
     """Replay the topic's history slice by slice through the stream tables.
 
     A trip is left out where its window had passed the watermark that the
     earlier slices set. With ``root``, a replay that was stopped goes on with
-    its first unfinished slice. Returns the tables' rows after the last slice.
+    its first unfinished slice; all replays on a ``root`` have the same tables.
+    Returns the tables' rows after the last slice.
     """
     use_utc(spark)
     messages = P.messages(spark, tables_dir)
     root = root or run_folder(spark, "replay")
     bounds = SP.slice_bounds(messages, slice_seconds)
-    out = SP.replay_slices(spark, messages, P.zones(spark, tables_dir), REPLAYED_TABLES, root, bounds)
+    out = SP.replay_slices(spark, messages, P.zones(spark, tables_dir), tables or REPLAYED_TABLES, root, bounds)
     return _tables_as_rows(spark, out, RESULT_COLUMNS)
 
 
@@ -395,12 +400,12 @@ def merge_trip_archive(spark: SparkSession, tables_dir: str, root: str | None =
 def repair_late_windows(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Correct the zone windows that lost late trips in the stream.
 
-    Replays the topic into the stream tables and the archive under ``root``
+    Replays the topic into the zone table and the archive under ``root``
     (both go on from earlier runs), then replaces each 30-minute zone window
     that misses archived trips. Returns the repaired windows.
     """
     root = root or run_folder(spark, "repair")
-    replay_history(spark, tables_dir, root)
+    replay_history(spark, tables_dir, root, tables=["zone_performance_30m"])
     A.run_archive(spark, table_path(tables_dir, "trip_messages"), P.zones(spark, tables_dir), root)
     table = SP.open_table(spark, root, "zone_performance_30m")
     return L.repair_late_windows(table, A.read_archive(spark, f"{root}/archive"))

@@ -147,7 +147,10 @@ def read_archive(
     Only the folders of matching dates are listed for files and read.
     """
     path = path.rstrip("/")
-    return _read_folders(spark, path, _live_folders(spark, path, archived_dates(spark, path, start, end)))
+    rows = _read_folders(spark, path, _live_folders(spark, path, archived_dates(spark, path, start, end)))
+    for bound, within in ((start, F.col("event_date") >= F.lit(start)), (end, F.col("event_date") <= F.lit(end))):
+        rows = rows if bound is None else rows.filter(within)
+    return rows
 
 
 def _live_folders(spark: SparkSession, path: str, days: list[str]) -> list[str]:
