@@ -20,7 +20,7 @@ from meterline.tables import read_table
 
 BLOCK_ROWS = 512
 #: Blocks that one task holds at a time, while the queries pass by.
-SHELF_BLOCKS = 64
+SHELF_BLOCKS = 32
 QUANTISED = 256
 
 
@@ -112,7 +112,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
             yield pd.DataFrame(found, columns=["query_id", "id", "score"]).astype("int64")
 
     shelf = ["width", "shelf"]
-    found = rows.repartition(*shelf).sortWithinPartitions(*shelf, "asks").mapInPandas(search, "query_id long, id long, score long")
+    # A number of its own: Spark would join small partitions, but each is much work.
+    found = rows.repartition(shelves, *shelf).sortWithinPartitions(*shelf, "asks").mapInPandas(search, "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
