@@ -33,13 +33,16 @@ STRING_BYTES = 200
 #: Bytes of an anchor, a power of two up to half of the string.
 ANCHOR_BYTES = 64
 #: Text in one chunk, and in the corpus for each range of ranks that one task sorts.
+#: Longer texts are cut, so chunks stay below twice this size.
 CHUNK_BYTES, RANGE_BYTES = 4_000_000, 8_000_000
 LEAST_RANGES = 128
-#: Low bits of an anchor's rank that give way to its place; no text may be longer.
+#: Low bits of an anchor's rank that give way to its place in the chunk.
 PLACE_BITS = 28
 
 REPEATED, SORT_STRINGS = 1, 2
 
+RESULT = ["doc_id", "n_bytes", "removed", "kept"]
+
 
 def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Rank of two strings, one after the other, from their ranks."""
@@ -155,38 +158,65 @@ def _answers(returned: pd.DataFrame) -> np.ndarray:
     return np.concatenate(parts) if parts else np.empty(0, dtype=np.uint64)
 
 
+def _spans(gone: np.ndarray) -> np.ndarray:
+    """Start and end of each run of marked bytes."""
+    return np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
+
+
+def _cut(text: np.ndarray, gone: np.ndarray) -> tuple[list, bytes]:
+    """The runs of marked bytes, and the text without them."""
+    return _spans(gone).tolist(), text[~gone].tobytes()
+
+
 def without_repeats(docs: DataFrame, length: int = STRING_BYTES) -> DataFrame:
     """Every text's UTF-8 bytes without those in strings of ``length`` bytes that start anywhere else too.
 
     Returns doc_id, n_bytes, removed (array of [start, end) in bytes) and kept
     (binary; a cut can split a character). Strings never cross texts, overlap
     counts, and all copies go, the first one too. Null and empty texts are
-    empty, shorter ones stay whole, and repeated rows repeat each other.
+    empty, shorter ones stay whole, and repeated rows repeat each other. Long
+    texts are searched in pieces, each with the strings that start in it.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def gathered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task, made, ids, texts, size = TaskContext.get().partitionId(), 0, [], [], 0
-        pack = lambda: pd.DataFrame({
-            "chunk": [(task << 32) + made], "doc_ids": [ids], "sizes": [[len(t) for t in texts]],
-            "data": [zstandard.ZstdCompressor(3).compress(b"".join(texts))],
-        })
+
+        def pack(ids, texts, whole=None, at=None) -> pd.DataFrame:
+            return pd.DataFrame({
+                "chunk": [(task << 32) + 2 * made + (whole is not None)], "doc_ids": [ids], "sizes": [[len(t) for t in texts]],
+                "data": [zstandard.ZstdCompressor(3).compress(b"".join(texts))],
+                "whole": pd.array([whole], dtype="Int64"), "at": pd.array([at], dtype="Int64"),
+            })
+
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
-                ids.append(None if pd.isna(doc_id) else doc_id)
-                texts.append((text or "").encode())
-                size += len(texts[-1])
+                doc_id, text = None if pd.isna(doc_id) else doc_id, (text or "").encode()
+                if len(text) > CHUNK_BYTES + length:
+                    whole = (task << 32) + made
+                    for at in range(0, len(text) - length + 1, CHUNK_BYTES):
+                        yield pack([doc_id], [text[at : at + CHUNK_BYTES + length - 1]], whole, at)
+                        made += 1
+                    continue
+                ids.append(doc_id)
+                texts.append(text)
+                size += len(text)
                 if size >= CHUNK_BYTES:
-                    yield pack()
+                    yield pack(ids, texts)
                     made, ids, texts, size = made + 1, [], [], 0
         if ids:
-            yield pack()
+            yield pack(ids, texts)
 
     chunks = stored(
-        text_table(docs).mapInPandas(gathered, f"chunk long, doc_ids array<{kind}>, sizes array<long>, data binary"), "chunks"
+        text_table(docs).mapInPandas(
+            gathered, f"chunk long, doc_ids array<{kind}>, sizes array<long>, data binary, whole long, at long"
+        ),
+        "chunks",
     )
-    total = chunks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
-    bits = max(LEAST_RANGES, total // RANGE_BYTES).bit_length()
+    total, pieces = chunks.agg(
+        F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)), F.count("whole")
+    ).first()
+    bits = max(LEAST_RANGES, (total or 0) // RANGE_BYTES).bit_length()
 
     def opened(row) -> ChunkStrings:
         return ChunkStrings(zstandard.ZstdDecompressor().decompress(row.data), np.asarray(row.sizes, dtype=np.int64), length)
@@ -213,8 +243,7 @@ def without_repeats(docs: DataFrame, length: int = STRING_BYTES) -> DataFrame:
             "keys": [squeeze_sorted(keys[a:b], bits) for _, a, b in parts], "counts": [squeeze(counts[a:b]) for _, a, b in parts],
         })
 
-    def kept(chunk: pd.DataFrame, returned: pd.DataFrame) -> pd.DataFrame:
-        row = next(chunk.itertuples())
+    def covered(row, returned: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         own = opened(row)
         codes = _answers(returned[returned["step"] == 0])
         places = own.places(own.first[codes & SORT_STRINGS > 0])
@@ -228,14 +257,33 @@ def without_repeats(docs: DataFrame, length: int = STRING_BYTES) -> DataFrame:
             places = places[single[back] > 0]
             np.add.at(cover, places, 1)
             np.add.at(cover, places + length, -1)
-        gone = np.cumsum(cover[:-1]) > 0
+        return own.text, np.cumsum(cover[:-1]) > 0
+
+    def kept(chunk: pd.DataFrame, returned: pd.DataFrame) -> pd.DataFrame:
+        row = next(chunk.itertuples())
+        text, gone = covered(row, returned)
         rows, at = [], 0
         for doc_id, size in zip(row.doc_ids, row.sizes):
-            out = gone[at : at + size]
-            edges = np.flatnonzero(np.diff(out, prepend=False, append=False)).reshape(-1, 2)
-            rows.append((doc_id, size, edges.tolist(), own.text[at : at + size][~out].tobytes()))
+            rows.append((doc_id, size, *_cut(text[at : at + size], gone[at : at + size])))
             at += size
-        return pd.DataFrame(rows, columns=["doc_id", "n_bytes", "removed", "kept"]).astype({"doc_id": object})
+        return pd.DataFrame(rows, columns=RESULT).astype({"doc_id": object})
+
+    def piece(chunk: pd.DataFrame, returned: pd.DataFrame) -> pd.DataFrame:
+        row = next(chunk.itertuples())
+        text, gone = covered(row, returned)
+        return pd.DataFrame({
+            "whole": [row.whole], "at": [row.at], "doc_id": pd.Series([row.doc_ids[0]], dtype=object),
+            "text": [text.tobytes()], "spans": [_spans(gone).tolist()],
+        })
+
+    def joined(parts: pd.DataFrame) -> pd.DataFrame:
+        size = max(at + len(text) for at, text in zip(parts["at"], parts["text"]))
+        text, gone = np.empty(size, dtype=np.uint8), np.zeros(size, dtype=bool)
+        for part in parts.itertuples():
+            text[part.at : part.at + len(part.text)] = np.frombuffer(part.text, dtype=np.uint8)
+            for start, end in part.spans:
+                gone[part.at + start : part.at + end] = True
+        return pd.DataFrame([(parts["doc_id"].iloc[0], size, *_cut(text, gone))], columns=RESULT).astype({"doc_id": object})
 
     answer = "chunk long, range long, n long, answer binary"
     by_chunk = chunks.groupBy("chunk")
@@ -244,9 +292,16 @@ def without_repeats(docs: DataFrame, length: int = STRING_BYTES) -> DataFrame:
     sent = by_chunk.cogroup(first.groupBy("chunk")).applyInPandas(strings, "chunk long, range long, n long, keys binary, counts binary")
     second = stored(sent.groupBy("range").applyInPandas(_judge_strings, answer), "strings")
     answers = first.withColumn("step", F.lit(0)).union(second.withColumn("step", F.lit(1)))
-    return by_chunk.cogroup(answers.groupBy("chunk")).applyInPandas(
-        kept, f"doc_id {kind}, n_bytes long, removed array<array<long>>, kept binary"
+    result = f"doc_id {kind}, n_bytes long, removed array<array<long>>, kept binary"
+    if not pieces:
+        return by_chunk.cogroup(answers.groupBy("chunk")).applyInPandas(kept, result)
+    # Chunks of pieces have odd numbers, which tells their answers apart.
+    judged = lambda which: chunks.filter(which).groupBy("chunk").cogroup(answers.filter(which).groupBy("chunk"))
+    parts = judged("chunk % 2 = 1").applyInPandas(
+        piece, f"whole long, at long, doc_id {kind}, text binary, spans array<array<long>>"
     )
+    short = judged("chunk % 2 = 0").applyInPandas(kept, result)
+    return short.union(parts.groupBy("whole").applyInPandas(joined, result))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

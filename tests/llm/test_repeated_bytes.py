@@ -57,5 +57,19 @@ def test_documents(spark, sf_small):
     assert [found[k] for k in sorted(found)] == plain_removal(texts, 200)
 
 
+@pytest.mark.parametrize("shift", [0, 1, 198, 199, 200, 350])
+def test_repeats_across_the_pieces_of_long_texts(spark, monkeypatch, shift):
+    """Invented texts, cut every 1,000 bytes, that share passages on both sides of a cut."""
+    monkeypatch.setattr(R, "CHUNK_BYTES", 1000)
+    rng = random.Random(shift)
+    text = lambda n: "".join(rng.choices("abcdefgh é", k=n))
+    shared = text(420)
+    texts = [text(700 + shift) + shared + text(2100), shared, text(5) + shared[:210], "w" * 3400, text(1199), text(1200), text(1201)]
+    rows = R.without_repeats(docs(spark, texts, [0, 1, None, 3, 4, 5, 6])).collect()
+    found = {r.doc_id: bytes(r.kept) for r in rows}
+    assert [found[k] for k in (0, 1, None, 3, 4, 5, 6)] == plain_removal(texts, 200)
+    assert {r.doc_id: r.n_bytes for r in rows}[0] == len(texts[0].encode())
+
+
 def test_no_documents(spark):
     assert R.without_repeats(docs(spark, [])).count() == 0
