@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from meterline import rules as R
 from meterline.operators import demand as D
+from meterline.operators import fares
 from meterline.operators import metrics as M
 from meterline.operators import serving as S
 from meterline.operators import summaries as Q
@@ -31,6 +32,7 @@ from meterline.plans import trips as P
 from meterline.schemas import METRIC_FEED_SCHEMA
 from meterline.session import run_folder, use_utc
 from meterline.sources import archive as A
+from meterline.sources import backup
 from meterline.sources import messages as MS
 from meterline.sources import trips as TS
 from meterline.sources import uploads as U
@@ -433,6 +435,32 @@ def ingest_uploads_to_metrics(spark: SparkSession, tables_dir: str, root: str |
     return SP.refresh_tables(spark, sources, P.zones(spark, tables_dir), [table], root)[table].current(spark)
 
 
+def back_up_topic(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Save every record of the topic outside the broker, and restore the topic from that copy.
+
+    With ``root``, a later run adds only new records.
+    """
+    use_utc(spark)
+    root = root or run_folder(spark, "backup")
+    backup.back_up_topic(spark, table_path(tables_dir, "trip_messages"), root)
+    return backup.restore_topic(spark, root)
+
+
+def trip_files_to_dashboard(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Take the monthly trip files through topic, stream and result tables to the dashboard's charts.
+
+    The files' trips become a topic under ``root`` from which all result
+    tables are kept. Running again on the same files adds no trip.
+    """
+    use_utc(spark)
+    root = root or run_folder(spark, "dashboard")
+    publish_trip_messages(spark, tables_dir, root)
+    topic = f"{root}/topic/publish_id=*"
+    tables = SP.refresh_tables(spark, topic, P.zones(spark, tables_dir), list(M.RESULT_TABLES), root)
+    payments = Q.payment_distribution(SP.read_kept_trips(spark, root))
+    return S.dashboard_points(lambda name: tables[name].current(spark), payments)
+
+
 # ---------------------------------------------------------------- batch over trips
 
 
@@ -453,6 +481,11 @@ def zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.zone_demand_forecast(P.file_trips_enriched(spark, tables_dir))
 
 
+def unusual_trip_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trip's fare beside what such a trip cost on other days."""
+    return fares.unusual_trip_fares(P.file_trips_enriched(spark, tables_dir))
+
+
 def recompute_daily_from_trip_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """One-day per-zone table recomputed from the monthly trip files.
 

@@ -228,6 +228,11 @@ def start_kept_trips(
     return _trigger(writer, trigger).start(), reader
 
 
+def read_kept_trips(spark: SparkSession, root: str) -> DataFrame:
+    """All trips that the pipeline under ``root`` has decoded and kept."""
+    return spark.read.parquet(f"{root}/trips")
+
+
 def start_pipeline(
     spark: SparkSession,
     source: str | list[str],
