@@ -1,9 +1,9 @@
-"""Score texts with an interpolated bigram language model of the corpus itself.
+"""Score texts with an interpolated trigram language model of the corpus itself.
 
-A token's probability mixes the maximum-likelihood estimates of its bigram and
-its unigram with a uniform one. The weights depend on how often the context
-was seen and are learnt by expectation-maximisation on texts that were left
-out of the counts.
+A token's probability mixes the maximum-likelihood estimates of its trigram,
+its bigram and its unigram with a uniform one. The weights depend on how often
+the longest known context was seen and are learnt by expectation-maximisation
+on texts that were left out of the counts.
 
 Texts are kept in chunks of numbered tokens. A chunk sends each distinct
 n-gram once, in sorted arrays cut by ranges of a 64-bit hash, to the task that
@@ -29,14 +29,17 @@ from meterline.llm.storage import stored, text_table
 from meterline.tables import read_table
 
 #: Tokens of whole texts that make up one chunk, and n-grams that one task adds up.
-CHUNK_TOKENS, RANGE_KEYS = 1_000_000, 500_000
+CHUNK_TOKENS, RANGE_KEYS = 600_000, 500_000
 LEAST_RANGES = 128
 #: How texts take part: only scored, counted, or left out of the counts that weights are learnt with.
 SCORED, COUNTED, TUNING = 0, 1, 2
 #: One in so many learning texts serves to learn the weights.
 TUNING_SHARE = 16
 #: Estimates are told apart in steps of this power of two when weights are learnt.
-STEPS_PER_OCTAVE, NEVER = 4, 10_000
+STEPS_PER_OCTAVE, NEVER = 2, 10_000
+ESTIMATES = ["triple", "pair", "word"]
+#: Contexts of one word have the classes below this, contexts of two words those from it on.
+TWO_WORDS = 65
 EM_ROUNDS = 100
 HELD_OUT_OF, HELD_OUT = 7, 2
 
@@ -83,27 +86,57 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield closed(role)
 
 
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Hash of two n-grams, one after the other, from their hashes."""
+    mixed = (left * np.uint64(0x9E3779B97F4A7C15)) ^ (right * np.uint64(0xC2B2AE3D27D4EB4F))
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return mixed ^ (mixed >> np.uint64(32))
+
+
 class ChunkKeys:
-    """Distinct n-grams of a chunk: first its words (odd hashes), then its bigrams (even)."""
+    """Distinct n-grams of a chunk: its words (odd hashes), and its bigrams and trigrams (even).
+
+    ``spare`` is how many bits the longer n-grams' hashes can do without in a
+    corpus of this size, so that about one in a million meets another.
+    """
 
-    def __init__(self, tokens: bytes, words: bytes, n_tokens: int):
+    def __init__(self, tokens: bytes, words: bytes, n_tokens: int, spare: int):
         self.tokens = restore(tokens, n_tokens).astype(np.int64)
         word = np.frombuffer(words, dtype=np.uint64)
         self.before = np.concatenate(([0], self.tokens[:-1]))
-        mixed = (word[self.before] * np.uint64(0x9E3779B97F4A7C15)) ^ (word[self.tokens] * np.uint64(0xC2B2AE3D27D4EB4F))
-        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-        pairs, self.pair, n = np.unique((mixed ^ (mixed >> np.uint64(32))) & ~np.uint64(1), return_inverse=True, return_counts=True)
-        self.n_words = len(word)
-        keys = np.concatenate((word, pairs))
-        self.order = np.argsort(keys)
-        self.keys = keys[self.order]
-        self.counts = np.concatenate((np.bincount(self.tokens, minlength=len(word)), n))[self.order]
-
-    def corpus_counts(self, returned: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token, the corpus counts of its bigram, its context and itself."""
-        counts = np.empty(len(self.keys))
-        counts[self.order] = returned
-        return counts[self.n_words + self.pair], counts[self.before], counts[self.tokens]
+        # A text's first word has the end as its context, whatever came before.
+        earlier = np.where(self.before == 0, 0, np.concatenate(([0], self.before[:-1])))
+        short = lambda keys: (keys >> np.uint64(spare)) & ~np.uint64(1)
+        pairs, self.pair, n_pairs = np.unique(
+            short(_joined(word[self.before], word[self.tokens])), return_inverse=True, return_counts=True
+        )
+        triples, self.triple, n_triples = np.unique(
+            short(_joined(_joined(word[earlier], word[self.before]), word[self.tokens])), return_inverse=True, return_counts=True
+        )
+        self.triple += len(pairs)
+        longer = np.concatenate((pairs, triples))
+        self.word_order, self.longer_order, self.spare = np.argsort(word), np.argsort(longer), spare
+        self.words, self.longer = word[self.word_order], longer[self.longer_order]
+        self.word_counts = np.bincount(self.tokens, minlength=len(word))[self.word_order]
+        self.longer_counts = np.concatenate((n_pairs, n_triples))[self.longer_order]
+
+    def ranges(self, bits: int) -> pd.DataFrame:
+        """The n-grams by range of their hashes; there are fewer ranges of words, numbered first."""
+        few, rows = max(1, bits - 3), []
+        for k, a, b in ranges_of(self.words, few):
+            rows.append((k, b - a, squeeze_sorted(self.words[a:b], few), squeeze(self.word_counts[a:b])))
+        shift = np.uint64(self.spare)
+        for k, a, b in ranges_of(self.longer << shift, bits):
+            rows.append(((1 << few) + k, b - a, squeeze_sorted(self.longer[a:b], bits + self.spare), squeeze(self.longer_counts[a:b])))
+        return pd.DataFrame(rows, columns=["range", "n", "keys", "counts"])
+
+    def corpus_counts(self, returned: np.ndarray) -> dict[str, np.ndarray]:
+        """For each token, the corpus counts of its trigram, bigram and itself, and of the contexts of two and one words."""
+        words, longer = np.empty(len(self.words)), np.empty(len(self.longer))
+        words[self.word_order], longer[self.longer_order] = returned[: len(words)], returned[len(words) :]
+        pair, context = longer[self.pair], words[self.before]
+        before_pair = np.where(self.before == 0, context, np.concatenate(([0], pair[:-1])))
+        return {"triple": longer[self.triple], "pair": pair, "word": words[self.tokens], "two": before_pair, "one": context}
 
 
 def _add_up(arrived: pd.DataFrame) -> pd.DataFrame:
@@ -131,19 +164,37 @@ def _returned(counts: pd.DataFrame, column: str) -> np.ndarray:
     return np.concatenate([restore(c, n) for c, n in zip(counts[column], counts["n"])]).astype(np.float64)
 
 
-def context_class(count: np.ndarray) -> np.ndarray:
-    """Contexts seen about equally often share weights: 0, 1, 2-3, 4-7 times and so on."""
-    return np.where(count > 0, np.floor(np.log2(np.maximum(count, 1))) + 1, 0).astype(np.int64)
+def context_class(two: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """The class of a token's context, from the counts of the two words and of the one word before it.
+
+    Contexts seen about equally often share weights: once, 2-3, 4-7 times and
+    so on. Where the two words never met, the last one decides; 0 if it is new too.
+    """
+    octave = lambda count: np.floor(np.log2(np.maximum(count, 1))).astype(np.int64)
+    return np.where(two > 0, TWO_WORDS + octave(two), np.where(one > 0, 1 + octave(one), 0))
+
+
+def estimates_of(counts: dict[str, np.ndarray], total: int) -> np.ndarray:
+    """Maximum-likelihood estimates of each token by trigram, bigram and unigram."""
+    return np.stack([
+        counts["triple"] / np.maximum(counts["two"], 1), counts["pair"] / np.maximum(counts["one"], 1), counts["word"] / max(total, 1)
+    ], axis=1)
+
+
+def steps_of(estimates: np.ndarray) -> np.ndarray:
+    """Their base-2 logarithms in whole steps, or NEVER."""
+    logs = np.log2(np.where(estimates > 0, estimates, 1.0))
+    return np.where(estimates > 0, np.round(STEPS_PER_OCTAVE * logs), NEVER)
 
 
 def learn_weights(events: pd.DataFrame, uniform: float) -> np.ndarray:
-    """Weights (bigram, unigram, uniform) by context class from (context, pair, word, n).
+    """Weights (trigram, bigram, unigram, uniform) by context class from (context, triple, pair, word, n).
 
-    ``pair`` and ``word`` are the estimates' base-2 logarithms in steps, or NEVER.
-    Classes with few events lean on the weights of all contexts.
+    The estimates are base-2 logarithms in steps, or NEVER. Classes with few
+    events lean on the weights of all contexts.
     """
     estimates = np.stack([
-        *(np.where(events[c] == NEVER, 0.0, 2.0 ** (events[c] / STEPS_PER_OCTAVE)) for c in ("pair", "word")),
+        *(np.where(events[c] == NEVER, 0.0, 2.0 ** (events[c] / STEPS_PER_OCTAVE)) for c in ESTIMATES),
         np.full(len(events), uniform),
     ], axis=1)
 
@@ -156,14 +207,15 @@ def learn_weights(events: pd.DataFrame, uniform: float) -> np.ndarray:
             weights /= weights.sum()
         return weights
 
-    start = np.array([0.4, 0.4, 0.2])
-    overall = maximise(np.arange(len(events)), start, np.full(3, 0.1)) if len(events) else start
-    table = np.tile(overall, (65, 1))
+    start = np.array([0.3, 0.3, 0.2, 0.2])
+    overall = maximise(np.arange(len(events)), start, np.full(4, 0.1)) if len(events) else start
+    table = np.tile(overall, (2 * TWO_WORDS, 1))
     context = events["context"].to_numpy()
     for c in np.unique(context):
         table[c] = maximise(np.flatnonzero(context == c), overall, 10 * overall)
-    table[0] = [0, *(table[0, 1:] / table[0, 1:].sum())]
-    return table
+    # Contexts that never occurred have no estimate to give weight to.
+    table[:TWO_WORDS, 0] = table[0, 1] = 0
+    return table / table.sum(axis=1, keepdims=True)
 
 
 def score_texts(docs: DataFrame, learning: str = "learning") -> DataFrame:
@@ -187,17 +239,12 @@ def score_texts(docs: DataFrame, learning: str = "learning") -> DataFrame:
     )
     tokens = {r["role"]: r["n"] for r in chunks.groupBy("role").agg(F.sum("n_tokens").alias("n")).collect()}
     bits = max(LEAST_RANGES, sum(tokens.values()) // RANGE_KEYS).bit_length()
+    spare = max(0, 64 - 20 - max(20, sum(tokens.values()).bit_length()))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                own = ChunkKeys(row.tokens, row.words, row.n_tokens)
-                parts = ranges_of(own.keys, bits)
-                yield pd.DataFrame({
-                    "range": [k for k, _, _ in parts], "chunk": row.chunk, "role": row.role, "n": [b - a for _, a, b in parts],
-                    "keys": [squeeze_sorted(own.keys[a:b], bits) for _, a, b in parts],
-                    "counts": [squeeze(own.counts[a:b]) for _, a, b in parts],
-                })
+                yield ChunkKeys(row.tokens, row.words, row.n_tokens, spare).ranges(bits).assign(chunk=row.chunk, role=row.role)
 
     sent = chunks.select("chunk", "role", "tokens", "words", "n_tokens").mapInPandas(
         cut, "range long, chunk long, role int, n long, keys binary, counts binary"
@@ -215,24 +262,24 @@ def score_texts(docs: DataFrame, learning: str = "learning") -> DataFrame:
 
     def events(chunk: pd.DataFrame, returned: pd.DataFrame) -> pd.DataFrame:
         row = next(chunk.itertuples())
-        pair, context, word = ChunkKeys(row.tokens, row.words, row.n_tokens).corpus_counts(_returned(returned, "kept"))
-        step = lambda part, whole: np.where(part > 0, np.round(STEPS_PER_OCTAVE * np.log2(np.maximum(part, 1) / np.maximum(whole, 1))), NEVER)
-        found = pd.DataFrame({"context": context_class(context), "pair": step(pair, context), "word": step(word, kept_tokens)})
+        counts = ChunkKeys(row.tokens, row.words, row.n_tokens, spare).corpus_counts(_returned(returned, "kept"))
+        found = pd.DataFrame(steps_of(estimates_of(counts, kept_tokens)), columns=ESTIMATES)
+        found.insert(0, "context", context_class(counts["two"], counts["one"]))
         return found.astype("int64").value_counts().rename("n").reset_index()
 
     by_chunk = lambda df: df.groupBy("chunk")
     seen = (
         by_chunk(chunks.filter(F.col("role") == TUNING)).cogroup(by_chunk(counts.filter(F.col("role") == TUNING)))
-        .applyInPandas(events, "context long, pair long, word long, n long")
-        .groupBy("context", "pair", "word").agg(F.sum("n").alias("n"))
+        .applyInPandas(events, "context long, triple long, pair long, word long, n long")
+        .groupBy("context", *ESTIMATES).agg(F.sum("n").alias("n"))
     )
-    weights = learn_weights(seen.toPandas(), uniform) if train_tokens else np.tile([0.0, 0.0, 1.0], (65, 1))
+    weights = learn_weights(seen.toPandas(), uniform) if train_tokens else np.tile([0.0, 0.0, 0.0, 1.0], (2 * TWO_WORDS, 1))
 
     def scores(chunk: pd.DataFrame, returned: pd.DataFrame) -> pd.DataFrame:
         row = next(chunk.itertuples())
-        pair, context, word = ChunkKeys(row.tokens, row.words, row.n_tokens).corpus_counts(_returned(returned, "learnt"))
-        w = weights[context_class(context)]
-        p = w[:, 0] * pair / np.maximum(context, 1) + w[:, 1] * word / max(train_tokens, 1) + w[:, 2] * uniform
+        counts = ChunkKeys(row.tokens, row.words, row.n_tokens, spare).corpus_counts(_returned(returned, "learnt"))
+        w, word = weights[context_class(counts["two"], counts["one"])], counts["word"]
+        p = (w[:, :3] * estimates_of(counts, train_tokens)).sum(axis=1) + w[:, 3] * uniform
         starts = np.cumsum(row.lengths) - row.lengths
         return pd.DataFrame({
             "doc_id": pd.Series(list(row.doc_ids), dtype=object), "n_tokens": row.lengths,

@@ -5,6 +5,7 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +38,47 @@ def test_counts_and_unigram_scores(spark, monkeypatch, chunk):
         assert rows[k].base_score == pytest.approx(sum(log10((counts[w] + 1) / (total + distinct + 1)) for w in tokens))
 
 
+@pytest.mark.parametrize("chunk", [2_000_000, 50])
+def test_scores_match_plain_counts(spark, monkeypatch, chunk):
+    """Invented texts over a few words, scored from n-grams that are counted one by one."""
+    monkeypatch.setattr(L, "CHUNK_TOKENS", chunk)
+    texts = [" ".join(random.Random(k).choices("abcdefgh", [9, 5, 3, 2, 2, 1, 1, 1], k=k % 12)) for k in range(300)] + [None, "new a b"]
+    frame = docs(spark, texts)
+    share = F.pmod(F.xxhash64("text"), F.lit(L.TUNING_SHARE))
+    tuning = {r.doc_id for r in frame.filter(share == 0).collect()}
+    learnt = [k for k in range(len(texts)) if k % 5]
+
+    def counted(ids):
+        """Counts by n-gram; a text begins after two ends."""
+        found, contexts = Counter(), Counter()
+        for k in ids:
+            words = [L.END, L.END, *L.tokens_of(texts[k])]
+            for at in range(2, len(words)):
+                for first in range(at - 2, at + 1):
+                    found[tuple(words[first : at + 1])] += 1
+                    contexts[tuple(words[first:at])] += 1
+        return found, contexts
+
+    def estimates(text, found, contexts):
+        words = [L.END, L.END, *L.tokens_of(text)]
+        for at in range(2, len(words)):
+            grams = [tuple(words[first : at + 1]) for first in range(at - 2, at + 1)]
+            yield [found[g] / max(1, contexts[g[:-1]]) for g in grams], [contexts[g[:-1]] for g in grams[:2]]
+
+    group = lambda two, one: int(L.context_class(np.array([two]), np.array([one]))[0])
+    every = counted(learnt)
+    uniform = 1 / (len([g for g in every[0] if len(g) == 1]) + 1)
+    kept, events = counted([k for k in learnt if k not in tuning]), Counter()
+    for k in set(learnt) & tuning:
+        for p, seen in estimates(texts[k], *kept):
+            events[group(*seen), *map(int, L.steps_of(np.array(p)))] += 1
+    weights = L.learn_weights(pd.DataFrame([(*e, n) for e, n in events.items()], columns=["context", *L.ESTIMATES, "n"]), uniform)
+    rows = scored(frame, "doc_id % 5 > 0")
+    for k, text in enumerate(texts):
+        p = [weights[group(*seen)] @ [*known, uniform] for known, seen in estimates(text, *every)]
+        assert rows[k].score == pytest.approx(sum(map(log10, p)), rel=1e-6)
+
+
 def test_a_learnt_order_of_words_beats_word_counts(spark):
     rng = random.Random(8)
     follows = {f"w{a}": [f"w{rng.randrange(60)}" for _ in range(2)] for a in range(60)}
