@@ -31,6 +31,9 @@ from meterline.tables import read_table
 #: Tokens of whole texts that make up one chunk, and n-grams that one task adds up.
 CHUNK_TOKENS, RANGE_KEYS = 600_000, 500_000
 LEAST_RANGES = 128
+#: Hashes of bigrams and trigrams are so many bits longer than the corpus needs, so
+#: one n-gram in about 8,000 shares its count with another. Words keep all 64 bits.
+EXTRA_BITS = 13
 #: How texts take part: only scored, counted, or left out of the counts that weights are learnt with.
 SCORED, COUNTED, TUNING = 0, 1, 2
 #: One in so many learning texts serves to learn the weights.
@@ -97,7 +100,7 @@ class ChunkKeys:
     """Distinct n-grams of a chunk: its words (odd hashes), and its bigrams and trigrams (even).
 
     ``spare`` is how many bits the longer n-grams' hashes can do without in a
-    corpus of this size, so that about one in a million meets another.
+    corpus of this size (see ``EXTRA_BITS``).
     """
 
     def __init__(self, tokens: bytes, words: bytes, n_tokens: int, spare: int):
@@ -239,7 +242,7 @@ def score_texts(docs: DataFrame, learning: str = "learning") -> DataFrame:
     )
     tokens = {r["role"]: r["n"] for r in chunks.groupBy("role").agg(F.sum("n_tokens").alias("n")).collect()}
     bits = max(LEAST_RANGES, sum(tokens.values()) // RANGE_KEYS).bit_length()
-    spare = max(0, 64 - 20 - max(20, sum(tokens.values()).bit_length()))
+    spare = max(0, 64 - EXTRA_BITS - max(20, sum(tokens.values()).bit_length()))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
