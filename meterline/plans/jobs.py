@@ -450,7 +450,7 @@ def trip_files_to_dashboard(spark: SparkSession, tables_dir: str, root: str | No
     """Take the monthly trip files through topic, stream and result tables to the dashboard's charts.
 
     The files' trips become a topic under ``root`` from which all result
-    tables are kept. Running again on the same files adds no trip.
+    tables are kept. Running again adds no trip; other files need another ``root``.
     """
     use_utc(spark)
     root = root or run_folder(spark, "dashboard")
