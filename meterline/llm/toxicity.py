@@ -124,20 +124,23 @@ def _chosen(df: DataFrame, most: int) -> tuple[DataFrame, int]:
     return (df if n <= most else df.filter(F.pmod(F.xxhash64("doc_id"), F.lit(n)) < most)), n
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, max_toxic: int = MAX_TOXIC, max_unlabelled: int = MAX_UNLABELLED
+) -> ToxicityModel:
     """Fit a model on ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0/1 or null).
 
     All of ``docs`` count as unlabelled. Without a toxic text, every score is
-    near zero. Rows without an id or text don't take part.
+    near zero. Rows without an id or text don't take part. Of larger corpora,
+    about ``max_toxic`` toxic texts and ``max_unlabelled`` others are fitted.
     """
     docs = text_table(docs).filter("doc_id is not null and text is not null")
     known = labels.filter("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = known.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
     if not share:
         return ToxicityModel({}, -5.0)
-    toxic, _ = _chosen(known.filter("toxic = 1").select("doc_id"), MAX_TOXIC)
-    # About MAX_TOXIC ids at most: small enough for every executor.
-    unlabelled, _ = _chosen(docs, MAX_UNLABELLED)
+    toxic, _ = _chosen(known.filter("toxic = 1").select("doc_id"), max_toxic)
+    # About ``max_toxic`` ids at most: small enough for every executor.
+    unlabelled, _ = _chosen(docs, max_unlabelled)
     sample = stored(
         docs.join(F.broadcast(toxic), "doc_id", "left_semi").select(F.lit(True).alias("toxic"), "text")
         .union(unlabelled.select(F.lit(False), "text")),
