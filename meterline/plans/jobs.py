@@ -651,8 +651,7 @@ def publish_trip_messages(spark: SparkSession, tables_dir: str, root: str | None
     time, appended to a topic folder in arrival order; returns the topic."""
     use_utc(spark)
     topic = f"{root}/topic" if root else run_folder(spark, "topic")
-    prepared = P.month_trips(spark, tables_dir)
-    MS.publish_messages(MS.trip_messages_from_records(prepared), topic, publish_id="trip-files")
+    MS.publish_records(P.month_trips(spark, tables_dir), topic, publish_id="trip-files")
     return MS.read_published(spark, topic)
 
 

@@ -179,20 +179,37 @@ def encode_trips(trips: DataFrame, *, timestamp_format: str = "yyyy-MM-dd HH:mm:
     return trips.withColumns({"key": F.encode(key, "UTF-8"), "value": F.encode(value, "UTF-8")})
 
 
+def _stamped(records: DataFrame) -> DataFrame:
+    """Trip-file rows with the time at which the broker receives them."""
+    return records.withColumn(
+        "_arrival", arrival_time("tpep_dropoff_datetime", "store_and_fwd_flag", list(records.columns))
+    )
+
+
+def _encoded_records(stamped: DataFrame, timestamp_format: str) -> DataFrame:
+    renamed = [F.col(lower).alias(name) for lower, name in zip(RECORD_FIELD_NAMES, TRIP_FIELD_NAMES)]
+    encoded = encode_trips(stamped.select(*renamed, "_arrival"), timestamp_format=timestamp_format)
+    return encoded.select("key", "value", F.col("_arrival").alias("timestamp"))
+
+
 def trip_messages_from_records(records: DataFrame, *, timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
     """Keyed JSON messages for trip-file rows, stamped with their arrival.
 
     One message per row, repeats included; the delay of a stored-and-
     forwarded trip is a hash of the row's own values.
     """
-    seeds = list(records.columns)
-    stamped = records.withColumn(
-        "_arrival", arrival_time("tpep_dropoff_datetime", "store_and_fwd_flag", seeds)
-    )
-    renamed = [F.col(lower).alias(name) for lower, name in zip(RECORD_FIELD_NAMES, TRIP_FIELD_NAMES)]
-    trips = stamped.select(*renamed, "_arrival")
-    encoded = encode_trips(trips, timestamp_format=timestamp_format)
-    return encoded.select("key", "value", F.col("_arrival").alias("timestamp"))
+    return _encoded_records(_stamped(records), timestamp_format)
+
+
+def _in_order(df: DataFrame, time: str) -> DataFrame:
+    order = spread_key(df, time)
+    return df.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _append_once(ordered: DataFrame, target: str, publish_id: str) -> None:
+    folder = f"{target.rstrip('/')}/publish_id={publish_id}"
+    if not path_exists(ordered.sparkSession, f"{folder}/_SUCCESS"):
+        ordered.write.mode("overwrite").parquet(folder)
 
 
 def publish_messages(
@@ -213,16 +230,19 @@ def publish_messages(
     if kafka_options is not None:
         out.write.format("kafka").options(**kafka_options).option("topic", target).save()
         return
-    folder = f"{target.rstrip('/')}/publish_id={publish_id}"
-    if path_exists(out.sparkSession, f"{folder}/_SUCCESS"):
-        return
-    order = spread_key(out, "timestamp")
-    (
-        out.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .write.mode("overwrite")
-        .parquet(folder)
-    )
+    _append_once(_in_order(out, "timestamp"), target, publish_id)
+
+
+def publish_records(records: DataFrame, target: str, *, publish_id: str) -> None:
+    """Append the messages of trip-file rows to the topic folder, as
+    ``publish_messages`` does.
+
+    The rows are put in arrival order before they are encoded: sampling for
+    the ranges then reads trips only, and trips are smaller to shuffle than
+    their JSON.
+    """
+    ordered = _in_order(_stamped(records), "_arrival")
+    _append_once(_encoded_records(ordered, "yyyy-MM-dd HH:mm:ss"), target, publish_id)
 
 
 # Reasons a message is set aside, in the order they are tested.

@@ -72,7 +72,14 @@ def test_published_topic_holds_each_message_once(spark, sf_small):
     back = MS.read_published(spark, topic)
     assert back.count() == prepared.count()
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, messages.collect()))
-    assert jobs.publish_trip_messages(spark, sf_small).count() == prepared.count()
+    assert sorted(map(tuple, jobs.publish_trip_messages(spark, sf_small).collect())) == sorted(map(tuple, messages.collect()))
+
+
+def test_records_are_published_in_arrival_order(spark, sf_small, tmp_path):
+    MS.publish_records(P.month_trips(spark, sf_small), str(tmp_path), publish_id="one")
+    files = sorted((tmp_path / "publish_id=one").glob("part-*"))
+    times = [r.timestamp for f in files for r in spark.read.parquet(str(f)).collect()]
+    assert len(times) > 0 and times == sorted(times)
 
 
 def test_backfill_slices_job_writes_every_message_in_its_slice(spark, sf_small):
