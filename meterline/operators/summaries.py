@@ -11,6 +11,7 @@ from meterline.operators.enrich import with_duration
 from meterline.schemas import TRIP_FIELD_NAMES
 from meterline.session import checkpoint_dir
 from meterline.sources.messages import any_field_set
+from meterline.tables import stored
 
 
 def peak_by_zone(trips: DataFrame) -> DataFrame:
@@ -206,11 +207,15 @@ def arrivals_with_lateness(
     checkpoint_dir(spark)
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     w = F.window("event_time", grain)
-    pairs = trips.groupBy(
-        F.unix_micros("kafka_timestamp").alias("arrival_us"),
-        w.start.alias("window_start"),
-        F.unix_micros(w.end).alias("end_us"),
-    ).agg(F.count(F.lit(1)).alias("trips"), F.max(F.unix_micros("event_time")).alias("event_us"))
+    # Stored, so that the trips are read and decoded once for the two uses below.
+    pairs = stored(
+        trips.groupBy(
+            F.unix_micros("kafka_timestamp").alias("arrival_us"),
+            w.start.alias("window_start"),
+            F.unix_micros(w.end).alias("end_us"),
+        ).agg(F.count(F.lit(1)).alias("trips"), F.max(F.unix_micros("event_time")).alias("event_us")),
+        "arrivals",
+    )
     instants = pairs.groupBy("arrival_us").agg(F.max("event_us").alias("event_us"))
     ranged = instants.repartitionByRange(n, "arrival_us").withColumn("part", F.spark_partition_id())
     # Pin the partition assignment so both uses below see the same ranges.

@@ -75,6 +75,19 @@ def test_trips_in_progress_matches_brute_force(spark, sf_small):
     assert np.array_equal(got.trips_in_progress.values[order], expected)
 
 
+def test_trips_in_progress_on_odd_trips(spark):
+    """Made-up trips: on the marks, between two marks, backwards, and without times."""
+    rows = [("08:05:00", "08:10:00"), ("08:06:00", "08:07:00"), ("08:21:00", "08:02:00"), (None, "08:59:00"), (None, None)]
+    at = lambda c: F.to_timestamp(F.concat(F.lit("2024-01-01 "), c))
+    trips = spark.createDataFrame(rows, "p string, d string").select(
+        at(F.col("p")).alias("tpep_pickup_datetime"), at(F.col("d")).alias("tpep_dropoff_datetime")
+    )
+    counts = lambda t: {r.m: r.n for r in TR.trips_in_progress(t).select(
+        F.date_format("bucket_start", "HH:mm").alias("m"), F.col("trips_in_progress").alias("n")).collect()}
+    assert counts(trips.filter("tpep_pickup_datetime is not null")) == {"08:00": 0, "08:05": 1, "08:10": 0, "08:15": 0, "08:20": 0}
+    assert counts(trips.filter("tpep_pickup_datetime is null and tpep_dropoff_datetime is null")) == {}
+
+
 def test_repeated_trip_messages_matches_brute_force(spark, sf_medium):
     parsed = MS.parse_trips(P.messages(spark, sf_medium), keep=["partition", "offset"]).toPandas()
     fields = list(parsed.columns[:20])
