@@ -209,3 +209,17 @@ def test_pages_follow_the_last_row_seen(spark, sf_small):
         page = next_trips(records, read[-1], 25, seen).collect()
         read += page
     assert list(map(str, read)) == everything and len(read) == 74
+
+
+def test_a_day_of_arrivals_is_archived_without_reading_the_others(spark, sf_small, monkeypatch, capsys):
+    class Seen(Exception):
+        pass
+
+    def show(batch, path, number):
+        batch.explain()
+        raise Seen
+
+    monkeypatch.setattr(A, "append_batch", show)
+    with pytest.raises(Seen):
+        jobs.merge_trip_archive(spark, sf_small)
+    assert "PartitionFilters: [isnotnull(slice" in capsys.readouterr().out
