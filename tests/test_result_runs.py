@@ -223,3 +223,11 @@ def test_a_day_of_arrivals_is_archived_without_reading_the_others(spark, sf_smal
     with pytest.raises(Seen):
         jobs.merge_trip_archive(spark, sf_small)
     assert "PartitionFilters: [isnotnull(slice" in capsys.readouterr().out
+
+
+def test_a_replay_starts_each_stream_once(spark, sf_small, tmp_path, monkeypatch):
+    started = []
+    start = SP.start_aggregate
+    monkeypatch.setattr(SP, "start_aggregate", lambda *a, **k: started.append(start(*a, **k)) or started[-1])
+    jobs.replay_history(spark, sf_small, str(tmp_path), SLICE, ["global_kpis_1h", "peak_analysis_30m"])
+    assert len(started) == 2 and not any(query.isActive for query in started)

@@ -211,3 +211,18 @@ def test_compact_result_tables_reads_one_snapshot(spark, sf_small):
     assert row.rows_before >= row.rows_after
     # The replay may drop late trips, so the stream table can hold fewer windows.
     assert 0 < row.rows_after <= current
+
+
+def test_state_partitions_follow_the_cores_not_the_shuffles(spark, sf_small, tmp_path):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        for table, most in (("zone_performance_1d", cores), ("global_kpis_1d", cores // 4)):
+            trips = SP.enriched_stream(spark, f"{sf_small}/trip_messages.parquet", P.zones(spark, sf_small))
+            query, _ = SP.start_result_table(trips, table, str(tmp_path), trigger={"availableNow": True})
+            SP.await_all([query])
+            assert query.recentProgress[0].stateOperators[0].numShufflePartitions == most
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
