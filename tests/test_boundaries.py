@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline import rules as R
@@ -123,3 +124,16 @@ def test_base_trip_measures(spark, zones):
     assert r.pickup_weekday == 2 and r.pickup_hour == 8 and r.is_weekend is False
     legacy = enrich_trips(single, zones, R.LEGACY).collect()[0]
     assert legacy.distance_category == "Medium (2-10m)"
+
+
+def test_a_file_name_without_a_real_month_keeps_no_trip(spark):
+    from meterline.sources.trips import filter_month
+
+    # File names made up for the test; 2025-99 looks like a month but isn't one.
+    rows = [(name, drop) for name in ("trips_2025-08", "trips_2025-99", "trips") for drop in (
+        "2025-07-31 23:59:59.999999", "2025-08-01 00:00:00", "2025-08-31 23:59:59.999999", "2025-09-01 00:00:00", None
+    )]
+    trips = spark.createDataFrame(rows, "source_file string, drop string")
+    trips = trips.select("source_file", F.col("drop").cast("timestamp").alias("tpep_dropoff_datetime"))
+    kept = [(r.source_file, r.month, r.tpep_dropoff_datetime.day) for r in filter_month(trips).collect()]
+    assert sorted(kept) == [("trips_2025-08", "2025-08", 1), ("trips_2025-08", "2025-08", 31)]
