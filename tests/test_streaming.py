@@ -118,6 +118,18 @@ def test_resume_in_parts_matches_rule(spark, sf_small):
     assert sum(got.values()) > 0.9 * sum(full.values())
 
 
+def test_replayed_slices_can_be_decoded_by_many_tasks(spark, sf_small, tmp_path, monkeypatch):
+    monkeypatch.setattr(SP, "SLICE_FILE_ROWS", 50)
+    messages = P.messages(spark, sf_small)
+    bounds = SP.part_bounds(messages, 1)
+    before = spark.conf.get("spark.sql.files.minPartitionNum", None)
+    SP.replay_slices(spark, messages, P.zones(spark, sf_small), ["global_kpis_30m"], str(tmp_path), bounds)
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) == before
+    files = spark.read.parquet(f"{tmp_path}/topic").groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in files) == messages.count()
+    assert max(r["count"] for r in files) <= 50
+
+
 def test_repeated_batch_id_changes_nothing(spark):
     path = tempfile.mkdtemp(prefix="run-keyed-")
     df = spark.createDataFrame([("a", 1, 10), ("b", 1, 20)], "k string, w int, v int")
