@@ -41,6 +41,18 @@ def test_folders_stay_bounded_over_many_batches(spark, tmp_path, monkeypatch):
     assert rows_of(table.current(spark)) == [("a", 40), ("b", 12)]
 
 
+def test_archive_decodes_messages_once(spark, sf_small, tmp_path, monkeypatch):
+    append, kept_in_between = A.append_batch, []
+
+    def watched(enriched, path, batch_id):
+        kept_in_between.append(enriched.storageLevel.useDisk)
+        append(enriched, path, batch_id)
+
+    monkeypatch.setattr(A, "append_batch", watched)
+    A.run_archive(spark, table_path(sf_small, "trip_messages"), P.zones(spark, sf_small), str(tmp_path))
+    assert kept_in_between and all(kept_in_between)
+
+
 def test_archive_takes_streams_and_rebuilds(spark, sf_small, tmp_path):
     kept = P.kept_trips(spark, sf_small)
     day = kept.groupBy("event_date").count().orderBy(F.desc("count")).first()["event_date"]
