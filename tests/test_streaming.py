@@ -238,3 +238,15 @@ def test_state_partitions_follow_the_cores_not_the_shuffles(spark, sf_small, tmp
         assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def test_a_replay_stores_only_what_its_tables_read(spark, sf_small, tmp_path):
+    messages, zones = P.messages(spark, sf_small), P.zones(spark, sf_small)
+    tables = ["zone_performance_1h", "payment_analysis_30m"]
+    out = SP.replay_slices(spark, messages, zones, tables, str(tmp_path), SP.part_bounds(messages, 1))
+    trips = spark.read.parquet(f"{tmp_path}/trips")
+    assert set(trips.columns) <= set(M.TRIP_COLUMNS)
+    kept = P.kept_trips(spark, sf_small)
+    assert trips.count() == kept.count()
+    for table in tables:
+        assert_same_rows(spark_rows(out[table].current(spark)), spark_rows(M.result_table(kept, table)))
