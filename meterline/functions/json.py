split_upload_batches: take each upload apart once

Symptom: Splitting uploads into messages cost about 8 ms of CPU for each upload of 33 KB.
Evidence: The filter on accepted uploads was moved below the JSON decoding and repeated it, with its tests, for itself. Each body was parsed up to nine times, and searched for NaN with a pattern up to six times. Over 3,600 uploads the query took 28.4 CPU seconds, over 360 it took 3.2.
Fix: The tested body is a step of its own, and rejected uploads give no elements instead of being filtered out. The pattern runs only on bodies that hold a NaN, and the kind of an element is looked up only if it has no VendorID.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 767 -> 459 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 52 -> 25 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 3191 -> 1404 s, shuffle 1.21 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 3.73 GB, longest task 263 -> 94 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 786 -> 403 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 57 -> 22 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -14,13 +14,14 @@ _FLAT_OBJECT = r"^\s*\{[^{}]*\}\s*$"
 STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
-def is_json(text: Column) -> Column:
+def is_json(text: Column, plain: Column | None = None) -> Column:
     """Whether the whole text is one JSON value (false for null and invalid UTF-8).
 
     Spark's parsers stop after the first value. Inside an array and inside an
     object, though, whatever follows that value breaks one or the other.
+    ``plain`` is the text without bare NaNs, if the caller has a cheaper way to it.
     """
-    plain = F.regexp_replace(text, BARE_NAN, "$1null")
+    plain = F.regexp_replace(text, BARE_NAN, "$1null") if plain is None else plain
     inside = [F.try_parse_json(F.concat(F.lit(a), plain, F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"v":', "}"))]
     return F.coalesce(F.is_valid_utf8(text) & inside[0] & inside[1], F.lit(False))
 

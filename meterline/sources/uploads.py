@@ -23,12 +23,17 @@ def _elements(uploads: DataFrame) -> DataFrame:
     written). A ``/trip`` body is wrapped into a one-element array; a body
     that does not parse as the endpoint requires gives null arrays."""
     payload = F.col("payload")
-    numbers = F.when(payload.contains("NaN"), F.regexp_replace(payload, BARE_NAN, f"$1{_NAN_NUMBER}")).otherwise(payload)
-    whole = F.when(is_json(payload), numbers)
-    body = F.when(F.col("endpoint") == TRIP_ENDPOINT, F.concat(F.lit("["), whole, F.lit("]"))).otherwise(whole)
-    as_variant = F.from_json(body, "array<variant>")
-    as_text = F.from_json(body, "array<string>")
-    df = uploads.withColumn("_elems", as_variant).withColumn("_texts", as_text)
+
+    def without_nan(instead: str) -> Column:
+        # Few bodies hold a NaN, and looking for the word costs less than the pattern.
+        return F.when(payload.contains("NaN"), F.regexp_replace(payload, BARE_NAN, f"$1{instead}")).otherwise(payload)
+
+    whole = F.when(is_json(payload, without_nan("null")), without_nan(_NAN_NUMBER))
+    single = F.concat(F.lit("["), whole, F.lit("]"))
+    body = F.when(F.col("endpoint") == TRIP_ENDPOINT, single).when(F.col("endpoint") == TRIPS_ENDPOINT, whole)
+    # Steps of their own, so that a body is tested once and taken apart once for each kind of array.
+    df = uploads.withColumn("_body", body)
+    df = df.withColumns({"_elems": F.from_json("_body", "array<variant>"), "_texts": F.from_json("_body", "array<string>")})
     single_object = (F.size("_elems") == 1) & F.expr("schema_of_variant(_elems[0]) LIKE 'OBJECT%'")
     ok = (
         F.when(F.col("endpoint") == TRIPS_ENDPOINT, F.col("_elems").isNotNull())
@@ -57,23 +62,24 @@ def split_batches(uploads: DataFrame) -> DataFrame:
     (``None`` for JSON null, empty when absent or the element is not an
     object); value = the element as JSON text, unknown fields kept.
     """
-    df = _elements(uploads).filter(F.col("_accepted"))
-    exploded = df.select(
+    elements = F.arrays_zip(F.col("_elems").alias("v"), F.col("_texts").alias("t"))
+    # Rejected bodies have no elements here. A filter on them would be moved below the
+    # decoding and repeat it for its own test.
+    exploded = _elements(uploads).select(
         "upload_id",
         "received_at",
-        F.posexplode(F.arrays_zip(F.col("_elems").alias("v"), F.col("_texts").alias("t"))).alias(
-            "element_index", "e"
-        ),
+        F.posexplode(F.when(F.col("_accepted"), elements)).alias("element_index", "e"),
     )
     elem = F.col("e.v")
     raw = F.col("e.t")
-    kind = F.expr("schema_of_variant(e.v)")
+    # Only an object can have a VendorID; the kind of all others costs more to find.
     vendor = F.expr("variant_get(e.v, '$.VendorID')")
+    kind = F.expr("schema_of_variant(e.v)")
     # Strings and nulls lose their JSON form in the raw text column; the
     # variant renders them back.
-    value = F.when(kind.isin("STRING", "VOID"), F.to_json(elem)).otherwise(raw)
+    value = F.when(vendor.isNull() & kind.isin("STRING", "VOID"), F.to_json(elem)).otherwise(raw)
     key = (
-        F.when(~kind.startswith("OBJECT") | vendor.isNull(), F.lit(""))
+        F.when(vendor.isNull(), F.lit(""))
         .when(F.expr("is_variant_null(variant_get(e.v, '$.VendorID'))"), F.lit("None"))
         .otherwise(F.get_json_object(raw, "$.VendorID"))
     )

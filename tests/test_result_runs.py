@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 import pytest
@@ -164,6 +165,24 @@ def test_uploads_count_with_all_other_trips(spark, sf_small, tmp_path):
         assert_same_rows(spark_rows(got), spark_rows(expected))
 
 
+def test_an_upload_is_taken_apart_once(spark, capsys):
+    # Made-up bodies with elements of every kind.
+    elements = """[{"VendorID": 2, "a": {"b": [1]}}, {"VendorID": null}, {"VendorID": "x"}, {"vendorid": 1}, {}, null, "{\\"VendorID\\": 3}", 7, [1]]"""
+    bodies = [("/trips", elements), ("/trip", '{"VendorID": 1.0}'), ("/trip", "[1]"), ("/trips", "{}"), ("/trips", "[]"), ("/trips", "[1"), ("/other", "[1]"), (None, "[1]"), ("/trips", None)]
+    uploads = spark.createDataFrame(
+        [(n, datetime(2025, 8, 1), "h", *body) for n, body in enumerate(bodies)],
+        "upload_id long, received_at timestamp, client_host string, endpoint string, payload string",
+    )
+    split = U.split_batches(uploads)
+    rows = split.orderBy("upload_id", "element_index").collect()
+    assert [(r.upload_id, r.element_index) for r in rows] == [(0, n) for n in range(9)] + [(1, 0)]
+    assert [r.key.decode() for r in rows] == ["2", "None", "x", "", "", "", "", "", "", "1.0"]
+    assert [json.loads(r.value) for r in rows] == [*json.loads(elements), {"VendorID": 1.0}]
+    split.explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert plan.count("from_json(") == 2
+
+
 def test_bare_nan_in_an_upload_stays_a_number(spark):
     # A body made up for the test, with a NaN that JSON itself doesn't have.
     body = '[{"VendorID":1,"tip_amount":NaN,"x":[NaN, NaN],"note":"a: NaN, b"},{"VendorID":NaN,"tip_amount":"NaN"}]'
