@@ -41,6 +41,18 @@ def test_folders_stay_bounded_over_many_batches(spark, tmp_path, monkeypatch):
     assert rows_of(table.current(spark)) == [("a", 40), ("b", 12)]
 
 
+def test_a_table_with_one_write_is_read_without_grouping(spark, tmp_path, capsys):
+    rows = spark.createDataFrame([("a", 1), (None, 2)], "k string, v long")
+    table = SP.keyed_table_for(rows, f"{tmp_path}/t", ["k"])
+    table.write_batch(rows, 0)
+    table.current(spark).explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    assert rows_of(table.current(spark)) == [("a", 1), (None, 2)]
+    # A second write changes the row without a key, which stays one row.
+    table.write_batch(rows.filter("k IS NULL").withColumn("v", F.lit(3)), 1)
+    assert rows_of(table.current(spark)) == [("a", 1), (None, 3)]
+
+
 def test_archive_decodes_messages_once(spark, sf_small, tmp_path, monkeypatch):
     append, kept_in_between = A.append_batch, []
 
