@@ -250,3 +250,29 @@ def test_a_replay_starts_each_stream_once(spark, sf_small, tmp_path, monkeypatch
     monkeypatch.setattr(SP, "start_aggregate", lambda *a, **k: started.append(start(*a, **k)) or started[-1])
     jobs.replay_history(spark, sf_small, str(tmp_path), SLICE, ["global_kpis_1h", "peak_analysis_30m"])
     assert len(started) == 2 and not any(query.isActive for query in started)
+
+
+def test_a_replay_reads_the_messages_once_for_all_slices(spark, sf_small, tmp_path, monkeypatch):
+    # Four equally long slices, of which the third has no messages.
+    hours = [(h * 3600, (h + 1) * 3600) for h in range(4)]
+    seconds = F.element_at(F.array(*map(F.lit, (0.0, 3599.999999, 3600.0, 10800.0))), (F.col("offset") % 4 + 1).cast("int"))
+    messages = P.messages(spark, sf_small).withColumn("timestamp", seconds.cast("timestamp"))
+    messages.write.parquet(f"{tmp_path}/messages")
+    messages = spark.read.parquet(f"{tmp_path}/messages")
+    written, fed = [], []
+    write, start = SP._write_slices, SP.start_kept_trips
+    monkeypatch.setattr(SP, "_write_slices", lambda *a: written.append(a[2]) or write(*a))
+    monkeypatch.setattr(SP, "start_kept_trips", lambda *a, **k: fed.append(a[1][-7:]) or start(*a, **k))
+    tables, zones, root = ["global_kpis_1h"], P.zones(spark, sf_small), f"{tmp_path}/root"
+    out = SP.replay_slices(spark, messages, zones, tables, root, hours, watermark=None)
+    assert written == [hours] and len(fed) == 4
+    sliced = spark.read.parquet(f"{root}/topic").groupBy("slice").agg(F.min("timestamp"), F.max("timestamp"), F.count("*"))
+    expected = messages.groupBy((F.floor(F.unix_seconds("timestamp") / 3600) * 3600).alias("slice"))
+    expected = expected.agg(F.min("timestamp"), F.max("timestamp"), F.count("*"))
+    assert sorted(map(tuple, sliced.collect())) == sorted(map(tuple, expected.collect()))
+    trips = sum(r.total_trips for r in out["global_kpis_1h"].current(spark).collect())
+    assert trips == P.kept_trips(spark, sf_small).count()
+    # Going on only looks at the last slice again, and adds nothing.
+    again = SP.replay_slices(spark, messages, zones, tables, root, hours, watermark=None)
+    assert len(written) == 1 and len(fed) == 5
+    assert sum(r.total_trips for r in again["global_kpis_1h"].current(spark).collect()) == trips
